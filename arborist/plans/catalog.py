@@ -289,3 +289,246 @@ def load_catalog_state(spark: SparkSession, location: str) -> DataFrame:
             ).select(F.lit(table).alias("table_name"), "row_count", "null_refs", "unknown_refs")
         )
     return reduce(lambda a, b: a.unionByName(b), parts)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating
+# what the jobs above return with their default parameters.
+
+
+def _below_sql(node_name: str) -> str:
+    return f"""
+WITH RECURSIVE node AS (SELECT Id FROM catalog_concept WHERE UiDisplayName = '{node_name}'),
+below(Id, level) AS (
+  SELECT c.Id, 1 FROM catalog_concept c WHERE c.ParentId IN (SELECT Id FROM node)
+  UNION
+  SELECT c.Id, b.level + 1 FROM catalog_concept c JOIN below b ON c.ParentId = b.Id
+)"""
+
+
+DESCENDANTS_SQL = _below_sql(DELETE_NODE) + "\nSELECT Id, CAST(min(level) AS INTEGER) AS level FROM below GROUP BY Id"
+
+DESCENDANT_COUNT_SQL = _below_sql("Diagnoses") + """
+SELECT (SELECT Id FROM node) AS node_id, count(DISTINCT Id) AS descendant_count FROM below
+"""
+
+_LINEAGE_SQL = """
+WITH RECURSIVE ids AS (SELECT Id FROM catalog_concept),
+tops AS (
+  SELECT Id, RootId, ParentId IS NOT NULL AS broken, UiDisplayName FROM catalog_concept
+  WHERE ParentId IS NULL OR ParentId NOT IN (SELECT Id FROM ids)
+),
+walk(Id, top_id, broken, top_is_root, depth, names) AS (
+  SELECT Id, Id, broken, (NOT broken AND RootId = Id), 0, [coalesce(UiDisplayName, '')] FROM tops
+  UNION ALL
+  SELECT c.Id, w.top_id, w.broken, w.top_is_root, w.depth + 1, list_append(w.names, coalesce(c.UiDisplayName, ''))
+  FROM catalog_concept c JOIN walk w ON c.ParentId = w.Id
+  WHERE c.ParentId IS NOT NULL AND c.Id NOT IN (SELECT Id FROM tops)
+)"""
+
+CATALOG_PATHS_SQL = _LINEAGE_SQL + """
+SELECT Id, top_id AS root_id, CAST(depth AS INTEGER) AS depth, array_to_string(names, ' > ') AS path
+FROM walk WHERE top_is_root
+"""
+
+ROOT_MISMATCH_SQL = _LINEAGE_SQL + """
+SELECT c.Id, c.RootId, CASE WHEN NOT w.broken THEN w.top_id END AS reached_root, w.broken
+FROM catalog_concept c JOIN walk w ON w.Id = c.Id
+WHERE (CASE WHEN NOT w.broken THEN w.top_id END) IS DISTINCT FROM c.RootId
+"""
+
+SUBTREE_SIZES_SQL = """
+WITH RECURSIVE up(Id, ancestor, distance) AS (
+  SELECT c.Id, c.ParentId, 1 FROM catalog_concept c
+  WHERE c.ParentId IN (SELECT Id FROM catalog_concept)
+  UNION ALL
+  SELECT u.Id, p.ParentId, u.distance + 1 FROM up u JOIN catalog_concept p ON p.Id = u.ancestor
+  WHERE p.ParentId IN (SELECT Id FROM catalog_concept)
+),
+sizes AS (SELECT ancestor AS Id, count(DISTINCT Id) AS n, max(distance) AS h FROM up GROUP BY 1)
+SELECT c.Id, coalesce(s.n, 0) AS descendant_count, CAST(coalesce(s.h, 0) AS INTEGER) AS height
+FROM catalog_concept c LEFT JOIN sizes s ON s.Id = c.Id
+"""
+
+ORPHANS_SQL = """
+SELECT Id, ParentId, ExternalId FROM catalog_concept
+WHERE ParentId IS NOT NULL AND ParentId NOT IN (SELECT Id FROM catalog_concept)
+"""
+
+UNLINKED_ROWS_SQL = """
+WITH imported AS (SELECT * FROM catalog_concept WHERE ExternalParentId IS NOT NULL),
+unlinked AS (
+  SELECT u.*, EXISTS (SELECT 1 FROM catalog_concept o WHERE o.ExternalId = u.ExternalParentId AND o.Id <> u.Id)
+           AS linkable
+  FROM imported u WHERE u.ParentId IS NULL
+)
+SELECT u.AddDateTime AS add_time, count(*) AS unlinked_rows,
+       (SELECT count(*) FROM imported i WHERE i.AddDateTime IS NOT DISTINCT FROM u.AddDateTime) AS imported_rows,
+       count(*) FILTER (WHERE linkable) AS linkable_rows
+FROM unlinked u GROUP BY u.AddDateTime
+"""
+
+DUPLICATE_EXTERNAL_IDS_SQL = """
+WITH keyed AS (SELECT * FROM catalog_concept WHERE ExternalId IS NOT NULL),
+same_parent AS (SELECT ExternalId, max(n) AS m FROM (
+  SELECT ExternalId, ExternalParentId, count(*) AS n FROM keyed GROUP BY 1, 2) GROUP BY 1)
+SELECT k.ExternalId, count(*) AS row_count, count(DISTINCT k.ExternalParentId) AS parent_keys,
+       count(DISTINCT k.AddDateTime) AS add_times,
+       CASE WHEN max(s.m) >= 2 THEN 'reimport' ELSE 'multi_parent' END AS kind
+FROM keyed k JOIN same_parent s ON s.ExternalId = k.ExternalId
+GROUP BY k.ExternalId HAVING count(*) >= 2
+"""
+
+_REFERENCES_SQL = """
+refs AS (
+  SELECT 'panel_filter' AS table_name, 'ConceptId' AS column_name, ConceptId AS ref FROM panel_filter
+  UNION ALL SELECT 'query_concept_dependency', 'DependsOn', DependsOn FROM query_concept_dependency
+  UNION ALL SELECT 'concept_constraint', 'ConceptId', ConceptId FROM concept_constraint
+  UNION ALL SELECT 'concept_specialization_group', 'ConceptId', ConceptId FROM concept_specialization_group
+  UNION ALL SELECT 'concept_tokenized_index', 'ConceptId', ConceptId FROM concept_tokenized_index
+  UNION ALL SELECT 'concept_forward_index', 'ConceptId', ConceptId FROM concept_forward_index
+  UNION ALL SELECT 'concept_forward_index', 'RootId', RootId FROM concept_forward_index
+)"""
+
+DANGLING_REFERENCES_SQL = "WITH" + _REFERENCES_SQL + """
+SELECT table_name, column_name, ref AS reference_id, count(*) AS row_count FROM refs
+WHERE ref IS NOT NULL AND ref NOT IN (SELECT Id FROM catalog_concept)
+GROUP BY 1, 2, 3
+"""
+
+CATALOG_STATE_SQL = """
+WITH ids AS (SELECT Id FROM catalog_concept),
+single AS (
+  SELECT 'catalog_concept' AS table_name, ParentId AS ref FROM catalog_concept
+  UNION ALL SELECT 'panel_filter', ConceptId FROM panel_filter
+  UNION ALL SELECT 'query_concept_dependency', DependsOn FROM query_concept_dependency
+  UNION ALL SELECT 'concept_constraint', ConceptId FROM concept_constraint
+  UNION ALL SELECT 'concept_specialization_group', ConceptId FROM concept_specialization_group
+  UNION ALL SELECT 'concept_tokenized_index', ConceptId FROM concept_tokenized_index
+)
+SELECT table_name, count(*) AS row_count, count(*) FILTER (WHERE ref IS NULL) AS null_refs,
+       count(*) FILTER (WHERE ref IS NOT NULL AND ref NOT IN (SELECT Id FROM ids)) AS unknown_refs
+FROM single GROUP BY table_name
+UNION ALL
+SELECT 'concept_forward_index', count(*),
+       count(*) FILTER (WHERE ConceptId IS NULL AND RootId IS NULL),
+       count(*) FILTER (WHERE (ConceptId IS NOT NULL AND ConceptId NOT IN (SELECT Id FROM ids))
+                           OR (RootId IS NOT NULL AND RootId NOT IN (SELECT Id FROM ids)))
+FROM concept_forward_index
+"""
+
+
+def _state_change_sql(removed_cte: str) -> str:
+    return f"""
+WITH RECURSIVE {removed_cte},
+per_table AS (
+  SELECT 'catalog_concept' AS table_name, count(*) AS rows_before,
+         count(*) FILTER (WHERE Id IN (SELECT Id FROM removed)) AS rows_removed FROM catalog_concept
+  UNION ALL SELECT 'panel_filter', count(*), count(*) FILTER (WHERE ConceptId IN (SELECT Id FROM removed))
+  FROM panel_filter
+  UNION ALL SELECT 'query_concept_dependency', count(*), count(*) FILTER (WHERE DependsOn IN (SELECT Id FROM removed))
+  FROM query_concept_dependency
+  UNION ALL SELECT 'concept_constraint', count(*), count(*) FILTER (WHERE ConceptId IN (SELECT Id FROM removed))
+  FROM concept_constraint
+  UNION ALL SELECT 'concept_specialization_group', count(*),
+         count(*) FILTER (WHERE ConceptId IN (SELECT Id FROM removed)) FROM concept_specialization_group
+  UNION ALL SELECT 'concept_tokenized_index', count(*),
+         count(*) FILTER (WHERE ConceptId IN (SELECT Id FROM removed)) FROM concept_tokenized_index
+  UNION ALL SELECT 'concept_forward_index', count(*),
+         count(*) FILTER (WHERE ConceptId IN (SELECT Id FROM removed) OR RootId IN (SELECT Id FROM removed))
+  FROM concept_forward_index
+)
+SELECT table_name, rows_before, rows_removed, rows_before - rows_removed AS rows_after FROM per_table
+"""
+
+
+DELETE_CHILDREN_SQL = _state_change_sql(f"""
+node AS (SELECT Id FROM catalog_concept WHERE UiDisplayName = '{DELETE_NODE}'),
+removed(Id) AS (
+  SELECT c.Id FROM catalog_concept c WHERE c.ParentId IN (SELECT Id FROM node)
+  UNION
+  SELECT c.Id FROM catalog_concept c JOIN removed r ON c.ParentId = r.Id
+)""")
+
+PRUNE_ORPHANS_SQL = _state_change_sql("""
+removed(Id) AS (
+  SELECT Id FROM catalog_concept WHERE ParentId IS NOT NULL AND ParentId NOT IN (SELECT Id FROM catalog_concept)
+  UNION
+  SELECT c.Id FROM catalog_concept c JOIN removed r ON c.ParentId = r.Id
+)""")
+
+EXPORTED_SUBTREE_SQL = """
+WITH RECURSIVE sub(Id) AS (
+  SELECT Id FROM catalog_concept WHERE UiDisplayName = 'Chronic conditions'
+  UNION
+  SELECT c.Id FROM catalog_concept c JOIN sub s ON c.ParentId = s.Id
+)
+SELECT * FROM catalog_concept WHERE Id IN (SELECT Id FROM sub)
+"""
+
+DELETE_IMPACT_SQL = """
+WITH RECURSIVE nodes AS (
+  SELECT Id AS node_id FROM catalog_concept WHERE ExternalParentId IS NULL AND ExternalId IS NULL
+),
+below(node_id, Id) AS (
+  SELECT n.node_id, c.Id FROM nodes n JOIN catalog_concept c ON c.ParentId = n.node_id
+  UNION
+  SELECT b.node_id, c.Id FROM below b JOIN catalog_concept c ON c.ParentId = b.Id
+),
+single AS (
+  SELECT ConceptId AS ref FROM panel_filter
+  UNION ALL SELECT DependsOn FROM query_concept_dependency
+  UNION ALL SELECT ConceptId FROM concept_constraint
+  UNION ALL SELECT ConceptId FROM concept_specialization_group
+  UNION ALL SELECT ConceptId FROM concept_tokenized_index
+),
+hits AS (
+  SELECT b.node_id, count(*) AS n FROM single s JOIN below b ON b.Id = s.ref GROUP BY 1
+  UNION ALL
+  SELECT n.node_id, count(*) FROM concept_forward_index f JOIN nodes n
+    ON EXISTS (SELECT 1 FROM below b WHERE b.node_id = n.node_id AND (b.Id = f.ConceptId OR b.Id = f.RootId))
+  GROUP BY 1
+)
+SELECT n.node_id,
+       (SELECT count(*) FROM below b WHERE b.node_id = n.node_id) AS descendant_count,
+       CAST(coalesce((SELECT sum(h.n) FROM hits h WHERE h.node_id = n.node_id), 0) AS BIGINT) AS dependent_rows
+FROM nodes n
+"""
+
+RELINKED_CATALOG_SQL = """
+WITH targets AS (SELECT * FROM catalog_concept WHERE ParentId IS NULL AND ExternalParentId IS NOT NULL),
+choice AS (
+  SELECT t.Id,
+         arg_min(c.Id, struct_pack(same := NOT coalesce(c.AddDateTime = t.AddDateTime, FALSE),
+                                   late := c.AddDateTime IS NULL, t := c.AddDateTime, id := c.Id)) AS parent
+  FROM targets t JOIN catalog_concept c ON c.ExternalId = t.ExternalParentId AND c.Id <> t.Id
+  GROUP BY t.Id
+)
+SELECT c.Id, coalesce(ch.parent, c.ParentId) AS ParentId, c.RootId, c.ExternalId, c.ExternalParentId, c.IsParent,
+       c.SqlSetId, c.SqlSetWhere, c.UiDisplayName, c.UiDisplayText, c.AddDateTime, c.ContentLastUpdateDateTime
+FROM catalog_concept c LEFT JOIN choice ch ON ch.Id = c.Id
+"""
+
+LABEL_CHANGES_SQL = """
+WITH keyed AS (
+  SELECT Id, UiDisplayName, TRY_CAST(regexp_extract(ExternalId, '^OMOP:([0-9]+):(.*)$', 1) AS BIGINT) AS concept_id
+  FROM catalog_concept
+)
+SELECT k.Id, k.concept_id, k.UiDisplayName AS old_name,
+       CASE WHEN regexp_matches(v.concept_name, '[0-9A-Za-z]') THEN v.concept_name ELSE v.concept_code END AS new_name
+FROM keyed k JOIN vocab_concept v ON v.concept_id = k.concept_id
+WHERE k.UiDisplayName IS DISTINCT FROM
+      CASE WHEN regexp_matches(v.concept_name, '[0-9A-Za-z]') THEN v.concept_name ELSE v.concept_code END
+"""
+
+STALE_CONCEPTS_SQL = """
+WITH keyed AS (
+  SELECT Id, TRY_CAST(regexp_extract(ExternalId, '^OMOP:([0-9]+):(.*)$', 1) AS BIGINT) AS concept_id,
+         regexp_extract(ExternalId, '^OMOP:([0-9]+):(.*)$', 2) AS code
+  FROM catalog_concept WHERE regexp_matches(ExternalId, '^OMOP:([0-9]+):(.*)$')
+)
+SELECT k.Id, k.concept_id,
+       CASE WHEN v.concept_id IS NULL THEN 'missing' ELSE v.invalid_reason END AS status,
+       v.concept_id IS NOT NULL AND k.code IS DISTINCT FROM v.concept_code AS code_changed
+FROM keyed k LEFT JOIN vocab_concept v ON v.concept_id = k.concept_id
+WHERE v.concept_id IS NULL OR v.invalid_reason IS NOT NULL
+"""

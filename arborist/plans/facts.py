@@ -344,3 +344,125 @@ def evaluate_catalog_predicates(spark: SparkSession, location: str) -> DataFrame
         "ancestor_concept_id", "person_id"
     ).distinct()
     return targets.join(under, targets["concept_id"] == under["ancestor_concept_id"]).select("Id", "person_id")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating
+# what the jobs above return with their default parameters.
+
+SELECTED_FACTS_SQL = """
+SELECT * FROM condition_occurrence f
+WHERE EXISTS (SELECT 1 FROM vocab_ancestor a WHERE a.ancestor_concept_id = 10001
+              AND a.descendant_concept_id = f.condition_concept_id)
+"""
+
+_UNDER_CTE = """
+pairs AS (SELECT DISTINCT ancestor_concept_id, descendant_concept_id FROM vocab_ancestor),
+under AS (
+  SELECT p.ancestor_concept_id, f.* FROM condition_occurrence f
+  JOIN pairs p ON p.descendant_concept_id = f.condition_concept_id
+)"""
+
+ROLLUP_COUNTS_SQL = "WITH" + _UNDER_CTE + """
+SELECT ancestor_concept_id AS concept_id, count(DISTINCT person_id) AS person_count,
+       count(DISTINCT condition_occurrence_id) AS occurrence_count, count(*) AS row_count
+FROM under GROUP BY 1
+"""
+
+CATALOG_PATIENT_COUNTS_SQL = "WITH" + _UNDER_CTE + """,
+nodes AS (
+  SELECT Id, TRY_CAST(regexp_extract(ExternalId, '^OMOP:([0-9]+):(.*)$', 1) AS BIGINT) AS concept_id
+  FROM catalog_concept WHERE regexp_matches(ExternalId, '^OMOP:([0-9]+):(.*)$')
+),
+counts AS (
+  SELECT ancestor_concept_id, count(DISTINCT person_id) AS p, count(DISTINCT condition_occurrence_id) AS o
+  FROM under GROUP BY 1
+)
+SELECT n.Id, n.concept_id, coalesce(c.p, 0) AS person_count, coalesce(c.o, 0) AS fact_count
+FROM nodes n LEFT JOIN counts c ON c.ancestor_concept_id = n.concept_id
+WHERE n.concept_id IS NOT NULL
+"""
+
+FIRST_DIAGNOSIS_SQL = "WITH" + _UNDER_CTE + """
+SELECT person_id, min(condition_start_date) AS first_date, max(condition_start_date) AS last_date,
+       count(DISTINCT condition_occurrence_id) AS occurrences
+FROM under WHERE ancestor_concept_id = 10010 GROUP BY 1
+"""
+
+YEARLY_PREVALENCE_SQL = "WITH" + _UNDER_CTE + """
+SELECT ancestor_concept_id AS concept_id, CAST(year(condition_start_date) AS INTEGER) AS year,
+       count(DISTINCT person_id) AS person_count, count(DISTINCT condition_occurrence_id) AS occurrence_count
+FROM under WHERE ancestor_concept_id BETWEEN 10001 AND 10008 GROUP BY 1, 2
+"""
+
+TOP_CONCEPTS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY person_count DESC, concept_id) AS INTEGER) AS rank, concept_id, person_count
+FROM (SELECT condition_concept_id AS concept_id, count(DISTINCT person_id) AS person_count
+      FROM condition_occurrence WHERE condition_concept_id <> 0 GROUP BY 1)
+ORDER BY rank LIMIT 20
+"""
+
+CO_OCCURRENCE_SQL = "WITH" + _UNDER_CTE + """,
+has AS (SELECT DISTINCT person_id, ancestor_concept_id AS category FROM under
+        WHERE ancestor_concept_id BETWEEN 10001 AND 10008)
+SELECT a.category AS category_a, b.category AS category_b, count(*) AS person_count
+FROM has a JOIN has b ON a.person_id = b.person_id AND a.category < b.category
+GROUP BY 1, 2
+"""
+
+LATEST_DELIVERIES_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY condition_occurrence_id
+                               ORDER BY loaded_at DESC, condition_end_date DESC NULLS LAST) AS rn
+  FROM condition_occurrence
+) WHERE rn = 1
+"""
+
+LATE_ARRIVALS_SQL = """
+SELECT CAST(date_trunc('month', loaded_at) AS DATE) AS arrival_month, count(*) AS all_rows,
+       count(*) FILTER (WHERE date_diff('day', condition_start_date, CAST(loaded_at AS DATE)) > 30) AS late_rows,
+       CAST(max(date_diff('day', condition_start_date, CAST(loaded_at AS DATE))) AS INTEGER) AS max_lag_days
+FROM condition_occurrence GROUP BY 1
+"""
+
+UNMAPPED_SOURCE_VALUES_SQL = """
+SELECT upper(trim(condition_source_value)) AS source_value, count(*) AS row_count,
+       count(DISTINCT condition_occurrence_id) AS occurrence_count, count(DISTINCT person_id) AS person_count
+FROM condition_occurrence WHERE condition_concept_id = 0 GROUP BY 1
+"""
+
+UNKNOWN_CONCEPT_FACTS_SQL = """
+SELECT condition_concept_id, count(*) AS row_count, count(DISTINCT person_id) AS person_count,
+       min(loaded_at) AS first_loaded_at
+FROM condition_occurrence
+WHERE condition_concept_id <> 0 AND condition_concept_id NOT IN (SELECT concept_id FROM vocab_concept)
+GROUP BY 1
+"""
+
+OUTSIDE_DOMAIN_SQL = """
+SELECT f.condition_concept_id,
+       CASE WHEN v.invalid_reason IS NOT NULL THEN 'invalid'
+            WHEN v.standard_concept IS DISTINCT FROM 'S' THEN 'non_standard'
+            WHEN lower(trim(v.domain_id)) IS DISTINCT FROM 'condition' THEN 'other_domain' END AS reason,
+       count(*) AS row_count
+FROM condition_occurrence f JOIN vocab_concept v ON v.concept_id = f.condition_concept_id
+GROUP BY 1, 2 HAVING reason IS NOT NULL
+"""
+
+INVALID_DATES_SQL = """
+SELECT DISTINCT condition_occurrence_id, loaded_at, person_id, condition_start_date, condition_end_date,
+       CAST(date_diff('day', condition_end_date, condition_start_date) AS INTEGER) AS days_before
+FROM condition_occurrence WHERE condition_end_date < condition_start_date
+"""
+
+REMAPPED_FACTS_SQL = """
+WITH mapping AS (
+  SELECT DISTINCT r.concept_id_1 AS src, r.concept_id_2 AS dst FROM vocab_relationship r
+  JOIN vocab_concept t ON t.concept_id = r.concept_id_2 AND t.standard_concept = 'S'
+  WHERE lower(rtrim(r.relationship_id)) = 'maps to' AND r.invalid_reason IS NULL
+)
+SELECT f.condition_occurrence_id, f.loaded_at, f.condition_concept_id AS original_concept_id,
+       m.dst AS mapped_concept_id
+FROM condition_occurrence f
+JOIN vocab_concept v ON v.concept_id = f.condition_concept_id AND v.standard_concept IS NULL
+LEFT JOIN mapping m ON m.src = f.condition_concept_id
+"""

@@ -302,3 +302,158 @@ __all__ = [
     "resume_import",
     "validate_import_request",
 ]
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating
+# what the jobs above return with their default parameters.
+
+_SUBSUMES_CTE = """
+ids AS (SELECT concept_id FROM vocab_concept),
+sub AS (
+  SELECT DISTINCT concept_id_1 AS parent, concept_id_2 AS child
+  FROM vocab_relationship
+  WHERE lower(rtrim(relationship_id)) = 'subsumes'
+    AND concept_id_1 IN (SELECT concept_id FROM ids)
+    AND concept_id_2 IN (SELECT concept_id FROM ids)
+)"""
+
+
+def _reached_edges_sql(root: int, child_filter: str = "TRUE") -> str:
+    return f"""
+WITH RECURSIVE {_SUBSUMES_CTE},
+allowed AS (
+  SELECT s.parent, s.child FROM sub s JOIN vocab_concept c ON c.concept_id = s.child WHERE {child_filter}
+),
+reach(node) AS (
+  SELECT CAST({root} AS BIGINT)
+  UNION
+  SELECT a.child FROM allowed a JOIN reach r ON a.parent = r.node
+),
+edges AS (SELECT a.parent, a.child FROM allowed a WHERE a.parent IN (SELECT node FROM reach)),
+labelled AS (
+  SELECT e.parent AS parent_concept_id, p.concept_name AS parent_concept_name,
+         p.concept_code AS parent_concept_code, e.child AS child_concept_id,
+         c.concept_name AS child_concept_name, c.concept_code AS child_concept_code,
+         e.child IN (SELECT parent FROM edges) AS is_parent
+  FROM edges e
+  JOIN vocab_concept p ON p.concept_id = e.parent
+  JOIN vocab_concept c ON c.concept_id = e.child
+),
+numbered AS (
+  SELECT row_number() OVER (ORDER BY parent_concept_name, parent_concept_id,
+                                     child_concept_name, child_concept_id) AS row_id, *
+  FROM labelled
+)"""
+
+
+REACHABLE_EDGES_SQL = _reached_edges_sql(IMPORT_ROOT) + "\nSELECT * FROM numbered"
+
+REACHABLE_EDGES_FILTERED_SQL = _reached_edges_sql(
+    10001,
+    "lower(rtrim(c.domain_id)) IN ('condition') AND lower(rtrim(c.concept_class_id)) IN ('disorder', 'finding')",
+) + "\nSELECT * FROM numbered"
+
+HIERARCHY_EDGES_SQL = f"""
+WITH {_SUBSUMES_CTE}
+SELECT s.parent AS parent_concept_id, p.concept_name AS parent_concept_name,
+       p.concept_code AS parent_concept_code, s.child AS child_concept_id,
+       c.concept_name AS child_concept_name, c.concept_code AS child_concept_code
+FROM sub s
+JOIN vocab_concept p ON p.concept_id = s.parent
+JOIN vocab_concept c ON c.concept_id = s.child
+"""
+
+FILTERED_CONCEPTS_SQL = """
+SELECT concept_id FROM vocab_concept
+WHERE lower(rtrim(domain_id)) IN ('condition', 'observation')
+  AND lower(rtrim(concept_class_id)) IN ('disorder', 'finding')
+"""
+
+CATALOG_ROOT_SQL = """
+SELECT Id AS node_id, RootId AS root_id, SqlSetId AS sql_set_id
+FROM catalog_concept WHERE UiDisplayName = 'Chronic circulatory conditions' AND RootId IS NOT NULL
+"""
+
+VOCABULARY_ROOT_SQL = """
+SELECT concept_id, concept_code, 'OMOP:' || CAST(concept_id AS VARCHAR) || ':' || concept_code AS external_id
+FROM vocab_concept WHERE concept_id = 10010
+"""
+
+CONCEPT_LABELS_SQL = """
+SELECT concept_id,
+       'OMOP:' || CAST(concept_id AS VARCHAR) || ':' || concept_code AS external_id,
+       CASE WHEN regexp_matches(concept_name, '[0-9A-Za-z]') THEN concept_name ELSE concept_code END AS display_name,
+       'Has ' || CASE WHEN regexp_matches(concept_name, '[0-9A-Za-z]') THEN concept_name ELSE concept_code END
+         AS display_text
+FROM vocab_concept
+"""
+
+IMPORT_SUMMARY_SQL = _reached_edges_sql(IMPORT_ROOT) + """
+SELECT count(*) AS edges_found, count(*) AS rows_added,
+       count(DISTINCT child_concept_id) AS distinct_concepts,
+       count(*) FILTER (WHERE is_parent) AS parent_rows, count(*) AS links_set
+FROM numbered
+"""
+
+IMPORT_DIFF_SQL = _reached_edges_sql(10001) + """,
+held AS (
+  SELECT ExternalId, ExternalParentId, count(*) AS n FROM catalog_concept
+  WHERE ExternalId IS NOT NULL AND ExternalParentId IS NOT NULL GROUP BY 1, 2
+)
+SELECT e.parent_concept_id, e.child_concept_id, coalesce(h.n, 0) AS existing_rows,
+       CASE WHEN coalesce(h.n, 0) > 0 THEN 'present' ELSE 'new' END AS status
+FROM numbered e
+LEFT JOIN held h
+  ON h.ExternalId = 'OMOP:' || CAST(e.child_concept_id AS VARCHAR) || ':' || e.child_concept_code
+ AND h.ExternalParentId = 'OMOP:' || CAST(e.parent_concept_id AS VARCHAR) || ':' || e.parent_concept_code
+"""
+
+
+def imported_catalog_sql(
+    catalog: str = "catalog_concept",
+    node_name: str = IMPORT_NODE,
+    root: int = IMPORT_ROOT,
+    run_id: str = "r1",
+    as_of: str = "2026-01-01 00:00:00",
+) -> str:
+    """The catalog after an import, in SQL: stamped node, labelled and linked new rows."""
+    return _reached_edges_sql(root) + f""",
+node AS (SELECT Id, RootId, SqlSetId FROM {catalog} WHERE UiDisplayName = '{node_name}'),
+hashed AS (
+  SELECT n.*, md5('{run_id}:' || CAST(parent_concept_id AS VARCHAR) || ':' || CAST(child_concept_id AS VARCHAR)) AS h
+  FROM numbered n
+),
+new_rows AS (
+  SELECT row_id, parent_concept_id, child_concept_id,
+         substr(h, 1, 8) || '-' || substr(h, 9, 4) || '-' || substr(h, 13, 4) || '-' || substr(h, 17, 4)
+           || '-' || substr(h, 21, 12) AS Id,
+         'OMOP:' || CAST(child_concept_id AS VARCHAR) || ':' || child_concept_code AS ExternalId,
+         'OMOP:' || CAST(parent_concept_id AS VARCHAR) || ':' || parent_concept_code AS ExternalParentId,
+         is_parent AS IsParent,
+         'EXISTS (SELECT 1 FROM concept_ancestor ca WHERE ca.descendant_concept_id = @.condition_concept_id'
+           || ' AND ca.ancestor_concept_id = ' || CAST(child_concept_id AS VARCHAR) || ')' AS SqlSetWhere,
+         CASE WHEN regexp_matches(child_concept_name, '[0-9A-Za-z]') THEN child_concept_name
+              ELSE child_concept_code END AS UiDisplayName
+  FROM hashed
+),
+first_copy AS (SELECT child_concept_id AS concept, arg_min(Id, row_id) AS first_id FROM new_rows GROUP BY 1),
+root_key AS (SELECT 'OMOP:' || CAST(concept_id AS VARCHAR) || ':' || concept_code AS k FROM vocab_concept
+             WHERE concept_id = {root})
+SELECT c.Id, c.ParentId, c.RootId,
+       CASE WHEN c.Id = (SELECT Id FROM node) THEN (SELECT k FROM root_key) ELSE c.ExternalId END AS ExternalId,
+       c.ExternalParentId,
+       CASE WHEN c.Id = (SELECT Id FROM node) THEN TRUE ELSE c.IsParent END AS IsParent,
+       c.SqlSetId, c.SqlSetWhere, c.UiDisplayName, c.UiDisplayText, c.AddDateTime, c.ContentLastUpdateDateTime
+FROM {catalog} c
+UNION ALL
+SELECT r.Id,
+       CASE WHEN r.parent_concept_id = {root} THEN (SELECT Id FROM node) ELSE f.first_id END AS ParentId,
+       (SELECT RootId FROM node) AS RootId, r.ExternalId, r.ExternalParentId, r.IsParent,
+       (SELECT SqlSetId FROM node) AS SqlSetId, r.SqlSetWhere, r.UiDisplayName,
+       'Has ' || r.UiDisplayName AS UiDisplayText,
+       CAST('{as_of}' AS TIMESTAMP) AS AddDateTime, CAST('{as_of}' AS TIMESTAMP) AS ContentLastUpdateDateTime
+FROM new_rows r LEFT JOIN first_copy f ON f.concept = r.parent_concept_id
+"""
+
+
+IMPORTED_CATALOG_SQL = imported_catalog_sql()

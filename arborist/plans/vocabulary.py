@@ -267,3 +267,146 @@ def merge_vocabulary_release(
     output = output or fresh_location(spark, "vocabulary-release")
     write_tables({**result.tables, "vocab_concept_history": result.concept_history}, output)
     return result.changes
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating
+# what the jobs above return with their default parameters.
+
+_SUBSUMES_CTE = """
+ids AS (SELECT concept_id FROM vocab_concept),
+sub AS (
+  SELECT DISTINCT concept_id_1 AS parent, concept_id_2 AS child FROM vocab_relationship
+  WHERE lower(rtrim(relationship_id)) = 'subsumes'
+    AND concept_id_1 IN (SELECT concept_id FROM ids) AND concept_id_2 IN (SELECT concept_id FROM ids)
+)"""
+
+_DERIVED_CLOSURE_CTE = _SUBSUMES_CTE + """,
+paths(a, d, lvl) AS (
+  SELECT parent, child, 1 FROM sub
+  UNION
+  SELECT p.a, s.child, p.lvl + 1 FROM paths p JOIN sub s ON s.parent = p.d
+),
+derived AS (
+  SELECT a AS ancestor_concept_id, d AS descendant_concept_id,
+         CAST(min(lvl) AS INTEGER) AS min_levels_of_separation, CAST(max(lvl) AS INTEGER) AS max_levels_of_separation
+  FROM paths GROUP BY 1, 2
+  UNION ALL
+  SELECT concept_id, concept_id, 0, 0 FROM vocab_concept
+)"""
+
+DERIVED_CLOSURE_SQL = "WITH RECURSIVE" + _DERIVED_CLOSURE_CTE + "\nSELECT * FROM derived"
+
+CLOSURE_DISCREPANCIES_SQL = "WITH RECURSIVE" + _DERIVED_CLOSURE_CTE + """,
+standard AS (SELECT concept_id FROM vocab_concept WHERE standard_concept IN ('S', 'C')),
+shipped AS (
+  SELECT ancestor_concept_id, descendant_concept_id, min(min_levels_of_separation) AS s_min,
+         max(max_levels_of_separation) AS s_max
+  FROM vocab_ancestor GROUP BY 1, 2
+),
+d AS (SELECT * FROM derived WHERE ancestor_concept_id IN (SELECT concept_id FROM standard)
+        AND descendant_concept_id IN (SELECT concept_id FROM standard)),
+s AS (SELECT * FROM shipped WHERE ancestor_concept_id IN (SELECT concept_id FROM standard)
+        AND descendant_concept_id IN (SELECT concept_id FROM standard)),
+j AS (
+  SELECT coalesce(d.ancestor_concept_id, s.ancestor_concept_id) AS ancestor_concept_id,
+         coalesce(d.descendant_concept_id, s.descendant_concept_id) AS descendant_concept_id,
+         CASE WHEN s.ancestor_concept_id IS NULL THEN 'derived_only'
+              WHEN d.ancestor_concept_id IS NULL THEN 'shipped_only'
+              WHEN d.min_levels_of_separation <> s.s_min OR d.max_levels_of_separation <> s.s_max
+                THEN 'levels_differ' END AS kind
+  FROM d FULL OUTER JOIN s
+    ON d.ancestor_concept_id = s.ancestor_concept_id AND d.descendant_concept_id = s.descendant_concept_id
+)
+SELECT * FROM j WHERE kind IS NOT NULL
+"""
+
+_REACH_CTE = _SUBSUMES_CTE + """,
+reach(a, d) AS (
+  SELECT parent, child FROM sub
+  UNION
+  SELECT r.a, s.child FROM reach r JOIN sub s ON s.parent = r.d
+)"""
+
+HIERARCHY_CYCLES_SQL = "WITH RECURSIVE" + _REACH_CTE + """
+SELECT r.a AS concept_id, count(*) AS cycle_size
+FROM reach r JOIN reach back ON back.a = r.d AND back.d = r.a
+WHERE r.a IN (SELECT a FROM reach WHERE a = d)
+GROUP BY r.a
+"""
+
+DESCENDANT_COUNTS_SQL = "WITH RECURSIVE" + _REACH_CTE + """
+SELECT c.concept_id,
+       (SELECT count(*) FROM sub s WHERE s.parent = c.concept_id) AS child_count,
+       (SELECT count(*) FROM reach r WHERE r.a = c.concept_id) AS descendant_count
+FROM vocab_concept c
+"""
+
+CONCEPT_DEPTHS_SQL = "WITH RECURSIVE" + _SUBSUMES_CTE + """,
+depth(node, lvl) AS (
+  SELECT child, 1 FROM sub WHERE parent = 10000
+  UNION
+  SELECT s.child, d.lvl + 1 FROM depth d JOIN sub s ON s.parent = d.node
+)
+SELECT node AS concept_id, CAST(min(lvl) AS INTEGER) AS min_depth, CAST(max(lvl) AS INTEGER) AS max_depth,
+       max(lvl) > 101 AS too_deep
+FROM depth GROUP BY node
+"""
+
+MEANINGLESS_NAMES_SQL = """
+SELECT concept_id, concept_name, concept_code, CAST(length(concept_name) AS INTEGER) AS name_length
+FROM vocab_concept WHERE NOT coalesce(regexp_matches(concept_name, '[0-9A-Za-z]'), FALSE)
+"""
+
+DANGLING_RELATIONSHIPS_SQL = """
+SELECT concept_id_1, concept_id_2, relationship_id,
+       CASE WHEN concept_id_1 NOT IN (SELECT concept_id FROM vocab_concept)
+             AND concept_id_2 NOT IN (SELECT concept_id FROM vocab_concept) THEN 'both'
+            WHEN concept_id_1 NOT IN (SELECT concept_id FROM vocab_concept) THEN '1' ELSE '2' END AS missing_end,
+       count(*) AS row_count
+FROM vocab_relationship
+WHERE concept_id_1 NOT IN (SELECT concept_id FROM vocab_concept)
+   OR concept_id_2 NOT IN (SELECT concept_id FROM vocab_concept)
+GROUP BY 1, 2, 3
+"""
+
+MISSING_REVERSE_SQL = """
+WITH ids AS (SELECT concept_id FROM vocab_concept),
+known AS (SELECT * FROM vocab_relationship
+          WHERE concept_id_1 IN (SELECT concept_id FROM ids) AND concept_id_2 IN (SELECT concept_id FROM ids)),
+s AS (SELECT DISTINCT concept_id_1 AS p, concept_id_2 AS c FROM known WHERE lower(rtrim(relationship_id)) = 'subsumes'),
+i AS (SELECT DISTINCT concept_id_2 AS p, concept_id_1 AS c FROM known WHERE lower(rtrim(relationship_id)) = 'is a')
+SELECT p AS parent_concept_id, c AS child_concept_id, 'is_a' AS missing FROM (SELECT * FROM s EXCEPT SELECT * FROM i)
+UNION ALL
+SELECT p, c, 'subsumes' FROM (SELECT * FROM i EXCEPT SELECT * FROM s)
+"""
+
+SOURCE_TO_STANDARD_SQL = """
+SELECT DISTINCT r.concept_id_1 AS source_concept_id, r.concept_id_2 AS standard_concept_id, t.domain_id AS target_domain
+FROM vocab_relationship r
+JOIN vocab_concept s ON s.concept_id = r.concept_id_1 AND s.standard_concept IS NULL
+JOIN vocab_concept t ON t.concept_id = r.concept_id_2 AND t.standard_concept = 'S'
+WHERE lower(rtrim(r.relationship_id)) = 'maps to' AND r.invalid_reason IS NULL
+"""
+
+LOADED_VOCABULARY_SQL = """
+WITH ids AS (SELECT concept_id FROM vocab_concept),
+rel_bad AS (SELECT count(*) AS n FROM vocab_relationship
+            WHERE concept_id_1 NOT IN (SELECT concept_id FROM ids) OR concept_id_2 NOT IN (SELECT concept_id FROM ids)),
+rel_good AS (SELECT count(*) AS n FROM (SELECT DISTINCT * FROM vocab_relationship
+            WHERE concept_id_1 IN (SELECT concept_id FROM ids) AND concept_id_2 IN (SELECT concept_id FROM ids))),
+anc_bad AS (SELECT count(*) AS n FROM vocab_ancestor
+            WHERE ancestor_concept_id NOT IN (SELECT concept_id FROM ids)
+               OR descendant_concept_id NOT IN (SELECT concept_id FROM ids)),
+anc_good AS (SELECT count(*) AS n FROM (SELECT DISTINCT * FROM vocab_ancestor
+            WHERE ancestor_concept_id IN (SELECT concept_id FROM ids)
+              AND descendant_concept_id IN (SELECT concept_id FROM ids)))
+SELECT 'vocab_concept' AS table_name, count(*) AS rows_read, count(*) AS rows_written,
+       CAST(0 AS BIGINT) AS rows_quarantined, CAST(0 AS BIGINT) AS repeats_dropped FROM vocab_concept
+UNION ALL
+SELECT 'vocab_relationship', (SELECT count(*) FROM vocab_relationship), (SELECT n FROM rel_good),
+       (SELECT n FROM rel_bad),
+       (SELECT count(*) FROM vocab_relationship) - (SELECT n FROM rel_good) - (SELECT n FROM rel_bad)
+UNION ALL
+SELECT 'vocab_ancestor', (SELECT count(*) FROM vocab_ancestor), (SELECT n FROM anc_good), (SELECT n FROM anc_bad),
+       (SELECT count(*) FROM vocab_ancestor) - (SELECT n FROM anc_good) - (SELECT n FROM anc_bad)
+"""
