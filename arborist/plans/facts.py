@@ -411,8 +411,13 @@ GROUP BY 1, 2
 
 LATEST_DELIVERIES_SQL = """
 SELECT * EXCLUDE (rn) FROM (
-  SELECT *, row_number() OVER (PARTITION BY condition_occurrence_id
-                               ORDER BY loaded_at DESC, condition_end_date DESC NULLS LAST) AS rn
+  SELECT *, row_number() OVER (
+    PARTITION BY condition_occurrence_id
+    ORDER BY loaded_at DESC, condition_end_date DESC NULLS LAST, person_id DESC NULLS LAST,
+             condition_concept_id DESC NULLS LAST, condition_start_date DESC NULLS LAST,
+             condition_start_datetime DESC NULLS LAST, condition_type_concept_id DESC NULLS LAST,
+             visit_occurrence_id DESC NULLS LAST, condition_source_value DESC NULLS LAST,
+             condition_source_concept_id DESC NULLS LAST) AS rn
   FROM condition_occurrence
 ) WHERE rn = 1
 """

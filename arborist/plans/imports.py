@@ -440,9 +440,11 @@ first_copy AS (SELECT child_concept_id AS concept, arg_min(Id, row_id) AS first_
 root_key AS (SELECT 'OMOP:' || CAST(concept_id AS VARCHAR) || ':' || concept_code AS k FROM vocab_concept
              WHERE concept_id = {root})
 SELECT c.Id, c.ParentId, c.RootId,
-       CASE WHEN c.Id = (SELECT Id FROM node) THEN (SELECT k FROM root_key) ELSE c.ExternalId END AS ExternalId,
+       CASE WHEN c.Id = (SELECT Id FROM node) AND EXISTS (SELECT 1 FROM numbered)
+            THEN (SELECT k FROM root_key) ELSE c.ExternalId END AS ExternalId,
        c.ExternalParentId,
-       CASE WHEN c.Id = (SELECT Id FROM node) THEN TRUE ELSE c.IsParent END AS IsParent,
+       CASE WHEN c.Id = (SELECT Id FROM node) AND EXISTS (SELECT 1 FROM numbered)
+            THEN TRUE ELSE c.IsParent END AS IsParent,
        c.SqlSetId, c.SqlSetWhere, c.UiDisplayName, c.UiDisplayText, c.AddDateTime, c.ContentLastUpdateDateTime
 FROM {catalog} c
 UNION ALL
