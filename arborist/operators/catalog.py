@@ -14,13 +14,16 @@ into one task, and targets never pair with every candidate of a key.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arborist.errors import HierarchyError
 from arborist.functions.labels import display_name, external_code, external_concept_id
+from arborist.operators.graph import LEVELS_PER_JOB
 from arborist.operators.pruning import subtree_ids
-from arborist.session import materialize, store_counted
+from arborist.session import materialize, store_level_counts
 
 PATH_SEPARATOR = " > "
 
@@ -69,23 +72,33 @@ def lineage(catalog: DataFrame) -> DataFrame:
         F.col("ParentId").alias("_parent"), F.col("Id").alias("_child"), F.col("UiDisplayName").alias("_name")
     )
     parts = []
-    frontier, n = store_counted(frontier)
-    while n:
-        parts.append(frontier)
-        nxt = frontier.join(children, frontier["Id"] == children["_parent"]).select(
-            F.col("_child").alias("Id"),
-            "top_id",
-            "top_broken",
-            "top_is_root",
-            (F.col("depth") + 1).alias("depth"),
-            F.concat("ancestors", F.array(F.col("Id"))).alias("ancestors"),
-            F.concat("names", F.array(F.coalesce("_name", F.lit("")))).alias("names"),
-        )
-        frontier, n = store_counted(nxt)
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    reached = result.count()
+    depth = -1
+    reached = 0
+    while True:
+        batch, current = [], frontier
+        for i in range(LEVELS_PER_JOB):
+            if depth >= 0 or i > 0:
+                current = current.join(children, current["Id"] == children["_parent"]).select(
+                    F.col("_child").alias("Id"),
+                    "top_id",
+                    "top_broken",
+                    "top_is_root",
+                    (F.col("depth") + 1).alias("depth"),
+                    F.concat("ancestors", F.array(F.col("Id"))).alias("ancestors"),
+                    F.concat("names", F.array(F.coalesce("_name", F.lit("")))).alias("names"),
+                )
+            batch.append(current)
+        stored, counts = store_level_counts(reduce(lambda a, b: a.unionByName(b), batch), level="depth")
+        present = sorted(k for k, (n, _) in counts.items() if n)
+        reached += sum(n for n, _ in counts.values())
+        if not present:
+            break
+        parts.append(stored)
+        depth = present[-1]
+        if len(present) < LEVELS_PER_JOB:
+            break
+        frontier = stored.filter(F.col("depth") == depth)
+    result = reduce(lambda a, b: a.unionByName(b), parts) if parts else frontier.limit(0)
     total = catalog.count()
     if reached != total:
         raise HierarchyError(

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arborist.errors import HierarchyError
-from arborist.session import materialize, store_counted
+from arborist.session import materialize, store_counted, store_level_counts
 
 # Recursion allowed below the starting level by the source database's default:
 # 100 recursions after the anchor, so paths of up to 101 edges.
@@ -31,6 +31,9 @@ MAX_DEPTH = 101
 # Without a depth limit, how often (in levels) a walk checks for cycles.
 _CYCLE_CHECK_EVERY = 16
 
+# Levels a walk expands per Spark job.
+LEVELS_PER_JOB = 4
+
 
 class _Frontiers:
     """The stored levels of a walk; each level is checkpointed as it is found."""
@@ -53,12 +56,17 @@ class _Frontiers:
         self.parts = []
 
 
+def _union(parts: list[DataFrame]) -> DataFrame:
+    return reduce(lambda a, b: a.unionByName(b), parts)
+
+
 @dataclass(frozen=True)
 class LevelWalk:
     """Nodes reached by a walk, with every level at which each was reached.
 
     ``levels`` has columns ``node`` and ``level`` (1 for the start's children).
-    A node of a DAG appears once per distinct path length that reaches it.
+    A node of a DAG appears at every path length that reaches it, possibly
+    more than once per level.
     ``depth`` is the number of non-empty levels, the longest path's length.
     """
 
@@ -76,6 +84,7 @@ def walk_levels(
     *,
     max_depth: int | None = MAX_DEPTH,
     what: str = "hierarchy",
+    levels_per_job: int = LEVELS_PER_JOB,
 ) -> LevelWalk:
     """Walk ``edges`` (``parent`` -> ``child``) down from the ``start`` nodes.
 
@@ -84,38 +93,44 @@ def walk_levels(
     With ``max_depth=None`` the walk goes as deep as the graph does and
     raises only when the levels outnumber the distinct nodes seen, which
     proves a cycle.
+
+    Levels are not deduplicated: the next level is a semi-join from the
+    edge side, which yields each edge at most once however often a node
+    repeats, so a level never exceeds the edge count and needs no shuffle.
+    Several levels are expanded per Spark job, so a batch costs one job and
+    one checkpoint instead of one per level.  ``levels`` may repeat a
+    (node, level) pair; users aggregate or semi-join it.
     """
     e = edges.select("parent", F.col("child").alias("node"))
     start = start.select("node").distinct()
     frontier = start
-    levels = _Frontiers()
+    parts: list[DataFrame] = []
     level = 0
-    try:
-        while True:
-            step = (
-                e.join(frontier.select(F.col("node").alias("parent")), "parent", "left_semi")
-                .select("node")
-                .distinct()
-                .withColumn("level", F.lit(level + 1))
+    while True:
+        batch, current = [], frontier
+        for i in range(levels_per_job):
+            current = e.join(
+                current.select(F.col("node").alias("parent")), "parent", "left_semi"
+            ).select("node")
+            batch.append(current.withColumn("level", F.lit(level + i + 1)))
+        stored, counts = store_level_counts(_union(batch))
+        present = sorted(k for k, (n, _) in counts.items() if n)
+        if not present:
+            break
+        parts.append(stored)
+        level = present[-1]
+        if max_depth is not None and level > max_depth:
+            raise HierarchyError(
+                f"{what}: a path is longer than {max_depth} edges or reaches a cycle"
             )
-            frontier, n = levels.add(step)
-            if n == 0:
-                break
-            level += 1
-            if max_depth is not None and level > max_depth:
-                raise HierarchyError(
-                    f"{what}: a path is longer than {max_depth} edges or reaches a cycle"
-                )
-            if max_depth is None and level % _CYCLE_CHECK_EVERY == 0:
-                seen = start.unionByName(levels.union().select("node")).distinct().count()
-                if level > seen - 1:
-                    raise HierarchyError(f"{what}: a cycle is reachable from the start")
-        union = levels.union()
-        result = union if union is not None else start.limit(0).withColumn(
-            "level", F.lit(None).cast("int")
-        )
-    finally:
-        levels.release()
+        if len(present) < levels_per_job:
+            break
+        frontier = stored.filter(F.col("level") == level).select("node")
+        if max_depth is None and level % _CYCLE_CHECK_EVERY < levels_per_job and level > _CYCLE_CHECK_EVERY:
+            seen = start.unionByName(_union(parts).select("node")).distinct().count()
+            if level > seen - 1:
+                raise HierarchyError(f"{what}: a cycle is reachable from the start")
+    result = _union(parts) if parts else start.limit(0).withColumn("level", F.lit(None).cast("int"))
     return LevelWalk(levels=result, depth=level)
 
 
@@ -147,43 +162,52 @@ def reached_edges(edges: DataFrame, start: DataFrame, walk: LevelWalk) -> DataFr
     return edges.join(parents.withColumnRenamed("node", "parent"), "parent", "left_semi")
 
 
-def path_length_closure(edges: DataFrame) -> DataFrame:
+def path_length_closure(edges: DataFrame, *, levels_per_job: int = LEVELS_PER_JOB) -> DataFrame:
     """Every (ancestor, descendant) pair joined by a path of one or more edges.
 
     Columns ``ancestor``, ``descendant``, ``min_levels`` and ``max_levels``, the
     fewest and most edges on such a path.  Level ``k`` holds the distinct pairs
     with a path of exactly ``k`` edges; a pair ``(c, c)`` at any level is a
-    cycle and raises ``HierarchyError``, so the walk always ends.
+    cycle and raises ``HierarchyError``, so the walk always ends.  Several
+    levels are computed per Spark job, as in :func:`walk_levels`.
     """
     e = materialize(edges.select("parent", "child").distinct())
-    levels = _Frontiers()
-    frontier = e.select(F.col("parent").alias("ancestor"), F.col("child").alias("descendant"), F.lit(1).alias("level"))
-    level = 1
-    try:
-        while True:
-            frontier, n = levels.add(frontier)
-            if n == 0:
-                break
-            if not frontier.filter(F.col("ancestor") == F.col("descendant")).isEmpty():
-                raise HierarchyError("closure: a concept reaches itself through the hierarchy")
-            level += 1
-            frontier = (
-                frontier.join(e, frontier["descendant"] == e["parent"])
-                .select("ancestor", F.col("child").alias("descendant"))
-                .distinct()
-                .withColumn("level", F.lit(level))
-            )
-        union = levels.union()
-        if union is None:
-            return e.limit(0).select(
-                F.col("parent").alias("ancestor"), F.col("child").alias("descendant"),
-                F.lit(0).alias("min_levels"), F.lit(0).alias("max_levels"),
-            )
-        return union.groupBy("ancestor", "descendant").agg(
-            F.min("level").alias("min_levels"), F.max("level").alias("max_levels")
+    frontier = e.select(F.col("parent").alias("ancestor"), F.col("child").alias("descendant"))
+    parts: list[DataFrame] = []
+    level = 0
+    first = True
+    while True:
+        batch, current = [], frontier
+        for i in range(levels_per_job):
+            if not (first and i == 0):
+                current = (
+                    current.join(e, current["descendant"] == e["parent"])
+                    .select("ancestor", F.col("child").alias("descendant"))
+                    .distinct()
+                )
+            batch.append(current.withColumn("level", F.lit(level + i + 1)))
+        first = False
+        stored, counts = store_level_counts(
+            _union(batch), flag=F.col("ancestor") == F.col("descendant")
+        )
+        if any(loops for _, loops in counts.values()):
+            raise HierarchyError("closure: a concept reaches itself through the hierarchy")
+        present = sorted(k for k, (n, _) in counts.items() if n)
+        if not present:
+            break
+        parts.append(stored)
+        level = present[-1]
+        if len(present) < levels_per_job:
+            break
+        frontier = stored.filter(F.col("level") == level).select("ancestor", "descendant")
+    if not parts:
+        return e.limit(0).select(
+            F.col("parent").alias("ancestor"), F.col("child").alias("descendant"),
+            F.lit(0).alias("min_levels"), F.lit(0).alias("max_levels"),
         )
-    finally:
-        levels.release()
+    return _union(parts).groupBy("ancestor", "descendant").agg(
+        F.min("level").alias("min_levels"), F.max("level").alias("max_levels")
+    )
 
 
 def reachability(edges: DataFrame) -> DataFrame:

@@ -12,7 +12,8 @@ import tempfile
 import uuid
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 OUTPUT_DIR_CONF = "spark.arborist.outputDir"
 
@@ -70,6 +71,27 @@ def store_counted(df: DataFrame) -> tuple[DataFrame, int]:
     return stored, n
 
 
+def store_level_counts(
+    df: DataFrame, level: str = "level", flag: Column | None = None
+) -> tuple[DataFrame, dict[int, tuple[int, int]]]:
+    """Store a batch of walk levels and return, per level, its rows and flagged rows.
+
+    Like :func:`store_counted`, for several levels computed in one job; the
+    counts come back as one small row per level.  ``flag`` is a boolean
+    column whose true rows are counted separately (0 when omitted).
+    """
+    checkpoint_root(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    flagged = F.count(F.when(flag, 1)) if flag is not None else F.lit(0)
+    counts = {
+        r[0]: (r[1], r[2])
+        for r in cached.groupBy(level).agg(F.count(F.lit(1)), flagged).collect()
+    }
+    stored = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return stored, counts
+
+
 def fresh_location(spark: SparkSession, label: str) -> str:
     """A folder name that no run has used yet, for a job's written output.
 
