@@ -313,18 +313,43 @@ def source_value_model(facts: DataFrame) -> DataFrame:
     )
 
 
-def predict_unmapped_concepts(spark: SparkSession, location: str) -> DataFrame:
-    """Propose a concept for each fact coded 0, from what its source code usually maps to."""
-    facts = _facts(spark, location)
-    model = source_value_model(facts)
+def propose_concepts(facts: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Propose a concept for each fact coded 0.
+
+    First choice: the standard concept its source concept maps to in the
+    vocabulary (``method`` 'vocabulary', the smallest target when there are
+    several).  Otherwise the concept that mapped facts with the same
+    normalised source code carry most often (``method`` 'learned', with its
+    ``support`` and ``confidence``).  Facts with neither get no row.
+    """
     unmapped = facts.filter(F.col("condition_concept_id") == 0).select(
-        "condition_occurrence_id", "loaded_at", F.upper(F.trim("condition_source_value")).alias("source_value")
+        "condition_occurrence_id", "loaded_at", "condition_source_concept_id",
+        F.upper(F.trim("condition_source_value")).alias("source_value"),
     )
-    return unmapped.join(model, "source_value").select(
-        "condition_occurrence_id", "loaded_at", "source_value", "proposed_concept_id", "support", "confidence"
+    by_vocabulary = mapping.groupBy(F.col("source").alias("condition_source_concept_id")).agg(
+        F.min("target").alias("_vocab")
+    )
+    model = source_value_model(facts)
+    joined = unmapped.join(by_vocabulary, "condition_source_concept_id", "left").join(model, "source_value", "left")
+    use_vocab = F.col("_vocab").isNotNull()
+    return joined.filter(use_vocab | F.col("proposed_concept_id").isNotNull()).select(
+        "condition_occurrence_id",
+        "loaded_at",
+        "source_value",
+        F.when(use_vocab, F.col("_vocab")).otherwise(F.col("proposed_concept_id")).alias("proposed_concept_id"),
+        F.when(use_vocab, F.lit("vocabulary")).otherwise(F.lit("learned")).alias("method"),
+        F.when(use_vocab, F.lit(None)).otherwise(F.col("support")).cast("bigint").alias("support"),
+        F.when(use_vocab, F.lit(None)).otherwise(F.col("confidence")).cast("double").alias("confidence"),
     )
 
 
+def predict_unmapped_concepts(spark: SparkSession, location: str) -> DataFrame:
+    """Propose a concept for each fact coded 0, from the vocabulary or from mapped facts."""
+    concept = read_table(spark, location, "vocab_concept")
+    relationship = read_table(spark, location, "vocab_relationship")
+    return propose_concepts(_facts(spark, location), standard_mappings(concept, relationship))
+
+
 def evaluate_catalog_predicates(spark: SparkSession, location: str) -> DataFrame:
     """Patients each catalog row's stored membership predicate selects.
 
