@@ -157,10 +157,11 @@ def stage_edges(
         F.col("concept_id").alias("node")
     )
     walk = walk_levels(pairs, start, max_depth=max_depth, what=f"import from {root_concept_id}")
-    reached = materialize(flag_parents(label_edges(reached_edges(pairs, start, walk), concept)))
+    reached = flag_parents(label_edges(reached_edges(pairs, start, walk), concept))
+    numbered = number_rows(reached, list(STAGING_ORDER))
     if check_labels:
-        require_complete_edges(reached)
-    return number_rows(reached, list(STAGING_ORDER))
+        require_complete_edges(numbered)
+    return numbered
 
 
 def concept_rows(

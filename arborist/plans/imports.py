@@ -197,12 +197,18 @@ def validate_import_request(
     root_ok = not concept.filter(F.col("concept_id") == root_concept_id).isEmpty()
     pairs = materialize(vocabulary.subsumes_edges(concept, relationship, domains, classes))
     start = concept.filter(F.col("concept_id") == root_concept_id).select(F.col("concept_id").alias("node"))
-    reached = graph.reachable_nodes(pairs, start)
-    edges = materialize(
-        pairs.join(start.unionByName(reached).withColumnRenamed("node", "parent"), "parent", "left_semi")
-    )
-    has_cycle = not graph.cyclic_core(edges).isEmpty()
-    max_depth = None if has_cycle else graph.walk_levels(edges, start, max_depth=None).depth
+    try:
+        # the common case: an acyclic subtree within the depth limit, answered by one walk
+        walk = graph.walk_levels(pairs, start)
+        edges = materialize(graph.reached_edges(pairs, start, walk))
+        has_cycle, max_depth = False, walk.depth
+    except HierarchyError:
+        reached = graph.reachable_nodes(pairs, start)
+        edges = materialize(
+            pairs.join(start.unionByName(reached).withColumnRenamed("node", "parent"), "parent", "left_semi")
+        )
+        has_cycle = not graph.cyclic_core(edges).isEmpty()
+        max_depth = None if has_cycle else graph.walk_levels(edges, start, max_depth=None).depth
     labelled = vocabulary.label_edges(edges, concept)
     null_labels = labelled.filter(
         F.greatest(*[F.col(c).isNull() for c in vocabulary.EDGE_COLUMNS])
