@@ -16,26 +16,31 @@ from arborist.sources.tables import read_table, write_tables
 from arborist.streaming import facts as streams
 
 
-def _paths(spark: SparkSession, source: str, state: str | None, output: str | None, label: str) -> streams.StreamPaths:
+def _paths(
+    spark: SparkSession, source: str, state: str | None, output: str | None, label: str, files_per_batch: int
+) -> streams.StreamPaths:
     return streams.StreamPaths(
         source=source,
         checkpoint=state or fresh_location(spark, f"{label}-state"),
         output=output or fresh_location(spark, f"{label}-output"),
+        files_per_batch=files_per_batch,
     )
 
 
 def stream_concept_counts(
-    spark: SparkSession, source: str, *, state: str | None = None, output: str | None = None
+    spark: SparkSession, source: str, *, state: str | None = None, output: str | None = None,
+    files_per_batch: int = 16,
 ) -> DataFrame:
     """Running occurrence and delivery counts per concept."""
-    return streams.stream_concept_counts(spark, _paths(spark, source, state, output, "concept-counts"))
+    return streams.stream_concept_counts(spark, _paths(spark, source, state, output, "concept-counts", files_per_batch))
 
 
 def stream_daily_fact_counts(
-    spark: SparkSession, source: str, *, state: str | None = None, output: str | None = None
+    spark: SparkSession, source: str, *, state: str | None = None, output: str | None = None,
+    files_per_batch: int = 16,
 ) -> DataFrame:
     """Occurrences per event day from deliveries arriving within 30 days, and dropped ones."""
-    return streams.stream_daily_fact_counts(spark, _paths(spark, source, state, output, "daily-counts"))
+    return streams.stream_daily_fact_counts(spark, _paths(spark, source, state, output, "daily-counts", files_per_batch))
 
 
 def stream_cohort_membership(
@@ -46,11 +51,12 @@ def stream_cohort_membership(
     concept_id: int = 10010,
     state: str | None = None,
     output: str | None = None,
+    files_per_batch: int = 16,
 ) -> DataFrame:
     """Patients entering the cohort of facts under ``concept_id``, with entry date and time."""
     ancestor = read_table(spark, vocabulary_location, "vocab_ancestor")
     return streams.stream_cohort_membership(
-        spark, _paths(spark, source, state, output, "cohort"), ancestor, concept_id
+        spark, _paths(spark, source, state, output, "cohort", files_per_batch), ancestor, concept_id
     )
 
 
@@ -61,6 +67,7 @@ def ingest_condition_facts(
     state: str | None = None,
     output: str | None = None,
     tables: str | None = None,
+    files_per_batch: int = 16,
 ) -> DataFrame:
     """Upsert arriving deliveries into the fact table and quarantine impossible rows.
 
@@ -68,7 +75,7 @@ def ingest_condition_facts(
     (with a reason) as one new version in ``tables`` and returns the fact
     table.
     """
-    paths = _paths(spark, source, state, output, "ingest")
+    paths = _paths(spark, source, state, output, "ingest", files_per_batch)
     facts, quarantine = streams.ingest_condition_facts(spark, paths)
     written = write_tables(
         {"condition_occurrence": facts, "condition_occurrence_quarantine": quarantine},

@@ -37,6 +37,7 @@ class StreamPaths:
     source: str
     checkpoint: str
     output: str
+    files_per_batch: int = 16
 
     def sink(self, name: str) -> str:
         return f"{self.output.rstrip('/')}/{name}"
@@ -45,7 +46,7 @@ class StreamPaths:
         return f"{self.checkpoint.rstrip('/')}/{name}"
 
 
-def fact_stream(spark: SparkSession, source: str, *, files_per_batch: int = 1) -> DataFrame:
+def fact_stream(spark: SparkSession, source: str, *, files_per_batch: int = 16) -> DataFrame:
     """The delivery folder as a stream with the declared fact schema, oldest files first."""
     return (
         spark.readStream.schema(CONDITION_OCCURRENCE)
@@ -61,16 +62,22 @@ def _changelog_writer(path: str):
     return write
 
 
-def run_to_end(stream: DataFrame, sink: str, checkpoint: str, *, mode: str = "update") -> None:
-    """Run a streaming query over everything available now, writing its changelog."""
-    query = (
+def run_to_end(*queries: tuple[DataFrame, str, str], mode: str = "update") -> None:
+    """Run streaming queries over everything available now, writing their changelogs.
+
+    Each query is ``(stream, sink, checkpoint)``; all are started before any
+    is awaited, so their micro-batches run side by side.
+    """
+    started = [
         stream.writeStream.outputMode(mode)
         .foreachBatch(_changelog_writer(sink))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
-    )
-    query.awaitTermination()
+        for stream, sink, checkpoint in queries
+    ]
+    for query in started:
+        query.awaitTermination()
 
 
 def current_state(spark: SparkSession, sink: str, keys: Sequence[str], schema: str) -> DataFrame:
@@ -100,15 +107,17 @@ def stream_concept_counts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 
     An occurrence re-delivered with another concept counts under each.
     """
-    facts = fact_stream(spark, paths.source)
+    facts = fact_stream(spark, paths.source, files_per_batch=paths.files_per_batch)
     occurrences = (
         facts.dropDuplicates(["condition_concept_id", "condition_occurrence_id"])
         .groupBy("condition_concept_id")
         .agg(F.count(F.lit(1)).alias("occurrence_count"))
     )
     rows = facts.groupBy("condition_concept_id").agg(F.count(F.lit(1)).alias("row_count"))
-    run_to_end(occurrences, paths.sink("occurrences"), paths.state("occurrences"))
-    run_to_end(rows, paths.sink("rows"), paths.state("rows"))
+    run_to_end(
+        (occurrences, paths.sink("occurrences"), paths.state("occurrences")),
+        (rows, paths.sink("rows"), paths.state("rows")),
+    )
     key = ["condition_concept_id"]
     occ = current_state(spark, paths.sink("occurrences"), key, "condition_concept_id bigint, occurrence_count bigint")
     cnt = current_state(spark, paths.sink("rows"), key, "condition_concept_id bigint, row_count bigint")
@@ -123,7 +132,7 @@ def stream_daily_fact_counts(spark: SparkSession, paths: StreamPaths) -> DataFra
     A delivery is accepted when it arrives before its start date plus 30
     days; later ones are dropped and counted per day.
     """
-    facts = fact_stream(spark, paths.source)
+    facts = fact_stream(spark, paths.source, files_per_batch=paths.files_per_batch)
     accepted = (
         facts.filter(_accepted())
         .dropDuplicates(["condition_start_date", "condition_occurrence_id"])
@@ -135,8 +144,10 @@ def stream_daily_fact_counts(spark: SparkSession, paths: StreamPaths) -> DataFra
         .groupBy(F.col("condition_start_date").alias("event_date"))
         .agg(F.count(F.lit(1)).alias("dropped_rows"))
     )
-    run_to_end(accepted, paths.sink("accepted"), paths.state("accepted"))
-    run_to_end(dropped, paths.sink("dropped"), paths.state("dropped"))
+    run_to_end(
+        (accepted, paths.sink("accepted"), paths.state("accepted")),
+        (dropped, paths.sink("dropped"), paths.state("dropped")),
+    )
     key = ["event_date"]
     acc = current_state(spark, paths.sink("accepted"), key, "event_date date, occurrence_count bigint")
     drp = current_state(spark, paths.sink("dropped"), key, "event_date date, dropped_rows bigint")
@@ -160,12 +171,12 @@ def stream_cohort_membership(
         .distinct()
     )
     entries = (
-        fact_stream(spark, paths.source)
+        fact_stream(spark, paths.source, files_per_batch=paths.files_per_batch)
         .join(codes, "condition_concept_id")
         .groupBy("person_id")
         .agg(F.min("condition_start_date").alias("entry_date"), F.min("loaded_at").alias("entered_at"))
     )
-    run_to_end(entries, paths.sink("entries"), paths.state("entries"))
+    run_to_end((entries, paths.sink("entries"), paths.state("entries")))
     return current_state(
         spark, paths.sink("entries"), ["person_id"], "person_id bigint, entry_date date, entered_at timestamp_ntz"
     )
@@ -183,12 +194,12 @@ def ingest_condition_facts(spark: SparkSession, paths: StreamPaths) -> tuple[Dat
     """
     rest = [c for c in FACT_COLUMNS if c not in ("condition_occurrence_id", "loaded_at", "condition_end_date")]
     winners = (
-        fact_stream(spark, paths.source)
+        fact_stream(spark, paths.source, files_per_batch=paths.files_per_batch)
         .groupBy("condition_occurrence_id")
         .agg(F.max(F.struct("loaded_at", "condition_end_date", *rest)).alias("_w"))
         .select("condition_occurrence_id", "_w.*")
     )
-    run_to_end(winners, paths.sink("winners"), paths.state("winners"))
+    run_to_end((winners, paths.sink("winners"), paths.state("winners")))
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in CONDITION_OCCURRENCE.fields)
     current = current_state(spark, paths.sink("winners"), ["condition_occurrence_id"], schema).select(*FACT_COLUMNS)
     invalid = F.col("condition_end_date") < F.col("condition_start_date")
