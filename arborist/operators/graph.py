@@ -31,8 +31,12 @@ MAX_DEPTH = 101
 # Without a depth limit, how often (in levels) a walk checks for cycles.
 _CYCLE_CHECK_EVERY = 16
 
-# Levels a walk expands per Spark job.
-LEVELS_PER_JOB = 4
+# Levels a node walk expands per Spark job; a level is one broadcast or
+# sort-merge semi-join, so a batch stays a short plan.
+LEVELS_PER_JOB = 8
+
+# Levels of (ancestor, descendant) pairs per job; each is deduplicated.
+PAIR_LEVELS_PER_JOB = 4
 
 
 class _Frontiers:
@@ -162,7 +166,7 @@ def reached_edges(edges: DataFrame, start: DataFrame, walk: LevelWalk) -> DataFr
     return edges.join(parents.withColumnRenamed("node", "parent"), "parent", "left_semi")
 
 
-def path_length_closure(edges: DataFrame, *, levels_per_job: int = LEVELS_PER_JOB) -> DataFrame:
+def path_length_closure(edges: DataFrame, *, levels_per_job: int = PAIR_LEVELS_PER_JOB) -> DataFrame:
     """Every (ancestor, descendant) pair joined by a path of one or more edges.
 
     Columns ``ancestor``, ``descendant``, ``min_levels`` and ``max_levels``, the

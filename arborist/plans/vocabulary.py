@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arborist.errors import HierarchyError
 from arborist.functions.labels import LETTER_OR_DIGIT
 from arborist.operators import graph, vocabulary
 from arborist.operators import release as release_ops
@@ -105,11 +106,13 @@ def concept_descendant_counts(spark: SparkSession, location: str) -> DataFrame:
     concept, relationship = _vocabulary(spark, location)
     pairs = materialize(vocabulary.subsumes_edges(concept, relationship))
     children = pairs.groupBy(F.col("parent").alias("concept_id")).agg(F.count(F.lit(1)).alias("child_count"))
-    below = (
-        graph.reachability(pairs)
-        .groupBy(F.col("ancestor").alias("concept_id"))
-        .agg(F.count(F.lit(1)).alias("descendant_count"))
-    )
+    try:
+        # acyclic: the batched closure walk; its pairs are distinct per ancestor
+        reach = graph.path_length_closure(pairs).select("ancestor", "descendant")
+    except HierarchyError:
+        # a cycle: the visited-set search, which ends on cycles and keeps (c, c)
+        reach = graph.reachability(pairs)
+    below = reach.groupBy(F.col("ancestor").alias("concept_id")).agg(F.count(F.lit(1)).alias("descendant_count"))
     return (
         concept.select("concept_id")
         .join(children, "concept_id", "left")
