@@ -2,7 +2,8 @@
 
 All are built from Spark's own functions, so they stay inside whole-stage
 code generation.  String concatenation uses ``concat``, which yields NULL when
-any part is NULL, as string ``+`` does in the source database.
+any part is NULL, as SQL string concatenation does (``concat_ws`` would skip
+NULL parts instead).
 """
 
 from __future__ import annotations

@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from arborist.errors import HierarchyError
 from arborist.session import materialize, store_counted, store_level_counts
 
-# Recursion allowed below the starting level by the source database's default:
-# 100 recursions after the anchor, so paths of up to 101 edges.
+# Longest path an import or delete accepts below its starting node: 100
+# recursions after the first level, so paths of up to 101 edges.
 MAX_DEPTH = 101
 
 # Without a depth limit, how often (in levels) a walk checks for cycles.
