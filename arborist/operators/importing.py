@@ -221,6 +221,25 @@ def link_parents(rows: DataFrame, node_id: str, root_concept_id: int) -> DataFra
     )
 
 
+def append_concepts(
+    edges: DataFrame,
+    node: CatalogNode,
+    root_concept_id: int,
+    display_prefix: str | None,
+    concept_column: str,
+    *,
+    run_id: str,
+    as_of: str | dt.datetime,
+) -> DataFrame:
+    """The catalog rows an import adds: one labelled, linked row per staged edge.
+
+    Each row inherits the node's ``RootId`` and ``SqlSetId``; both of its
+    timestamps get ``as_of``.  Columns are the catalog's.
+    """
+    rows = concept_rows(edges, node, display_prefix, concept_column, run_id=run_id, as_of=as_of)
+    return link_parents(rows, node.node_id, root_concept_id).select(*CATALOG_COLUMNS)
+
+
 def stamp_root(catalog: DataFrame, node_id: str, root_external_id: str | None) -> DataFrame:
     """Give the node the root's external key and mark it as a parent."""
     hit = F.col("Id") == F.lit(node_id)
@@ -265,12 +284,9 @@ def import_hierarchy(
     if edges.isEmpty():
         empty = catalog.limit(0)
         return ImportResult(catalog=catalog, edges=edges, new_rows=empty, stamped=False)
-    rows = link_parents(
-        concept_rows(edges, node, display_prefix, concept_column, run_id=run_id, as_of=as_of),
-        node.node_id,
-        root.concept_id,
+    new_rows = materialize(
+        append_concepts(edges, node, root.concept_id, display_prefix, concept_column, run_id=run_id, as_of=as_of)
     )
-    new_rows = materialize(rows.select(*CATALOG_COLUMNS))
     ids = new_rows.select("Id")
     if resume:
         kept = catalog.join(ids, "Id", "left_anti")

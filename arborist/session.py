@@ -56,29 +56,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return stored
 
 
-def store_counted(df: DataFrame) -> tuple[DataFrame, int]:
-    """Compute ``df`` once, store it in the checkpoint folder and count its rows.
-
-    For the levels of iterative walks: the count tells the loop whether to go
-    on, and the stored copy keeps the next level's plan flat.  A cached level
-    would carry its whole executed plan into the next one instead.
-    """
-    checkpoint_root(df.sparkSession)
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    n = cached.count()
-    stored = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return stored, n
-
-
 def store_level_counts(
     df: DataFrame, level: str = "level", flag: Column | None = None
 ) -> tuple[DataFrame, dict[int, tuple[int, int]]]:
     """Store a batch of walk levels and return, per level, its rows and flagged rows.
 
-    Like :func:`store_counted`, for several levels computed in one job; the
-    counts come back as one small row per level.  ``flag`` is a boolean
-    column whose true rows are counted separately (0 when omitted).
+    The batch is computed once (cached), counted per level, and stored in
+    the checkpoint folder, which keeps the next batch's plan flat; the cache
+    is dropped afterwards.  The counts come back as one small row per level.
+    ``flag`` is a boolean column whose true rows are counted separately (0
+    when omitted).
     """
     checkpoint_root(df.sparkSession)
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)

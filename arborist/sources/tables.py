@@ -45,15 +45,31 @@ def conform(df: DataFrame, name: str) -> DataFrame:
     return df.select(*cols)
 
 
-def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """Read one table of a data set folder and conform it to its declared schema."""
-    df = spark.read.parquet(table_path(location, name))
+def read_table(spark: SparkSession, location: str, name: str, format: str = "parquet") -> DataFrame:
+    """Read one table of a data set folder and conform it to its declared schema.
+
+    Parquet is read at ``<location>/<name>.parquet``.  Other formats are read
+    at ``<location>/<name>.<format>``: ORC with its own schema, JSON with the
+    declared schema, CSV by header names as text.  Nothing is inferred; the
+    declared columns are then cast by name.
+    """
+    if format == "parquet":
+        df = spark.read.parquet(table_path(location, name))
+        return conform(df, name) if name in SCHEMAS else df
+    reader = spark.read.format(format)
+    if format == "json" and name in SCHEMAS:
+        reader = reader.schema(SCHEMAS[name])
+    if format == "csv":
+        reader = reader.option("header", "true").option("inferSchema", "false")
+    df = reader.load(f"{location.rstrip('/')}/{name}.{format}")
     return conform(df, name) if name in SCHEMAS else df
 
 
-def read_tables(spark: SparkSession, location: str, names: Iterable[str]) -> dict[str, DataFrame]:
+def read_tables(
+    spark: SparkSession, location: str, names: Iterable[str], format: str = "parquet"
+) -> dict[str, DataFrame]:
     """Read several tables of one data set folder, by name."""
-    return {name: read_table(spark, location, name) for name in names}
+    return {name: read_table(spark, location, name, format) for name in names}
 
 
 def write_tables(tables: Mapping[str, DataFrame], location: str) -> dict[str, DataFrame]:

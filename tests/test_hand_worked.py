@@ -221,3 +221,18 @@ def test_hierarchy_edges_drop_dangling_and_repeats(small):
     assert {(x["parent_concept_id"], x["child_concept_id"]) for x in rows} == {
         (1, 2), (1, 3), (2, 4), (3, 4), (4, 5), (1, 6), (6, 7)
     }
+
+
+def test_tables_round_trip_in_other_formats(spark, small, tmp_path):
+    from arborist.sources.tables import read_table
+
+    concept = small[0]
+    for fmt in ("orc", "json", "csv"):
+        writer = concept.write.format(fmt)
+        if fmt == "csv":
+            writer = writer.option("header", "true")
+        writer.save(str(tmp_path / f"vocab_concept.{fmt}"))
+        back = read_table(spark, str(tmp_path), "vocab_concept", format=fmt)
+        assert sorted(tuple(r) for r in back.select(concept.columns).collect()) == sorted(
+            tuple(r) for r in concept.collect()
+        )
