@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from arborist.errors import HierarchyError
 from arborist.functions.labels import display_name, external_code, external_concept_id
-from arborist.operators.graph import LEVELS_PER_JOB
+from arborist.operators.graph import LEVELS_PER_JOB, batch_size
 from arborist.operators.pruning import subtree_ids
 from arborist.session import materialize, store_level_counts
 
@@ -74,9 +74,11 @@ def lineage(catalog: DataFrame) -> DataFrame:
     parts = []
     depth = -1
     reached = 0
+    last_rows = 0
     while True:
+        size = batch_size(last_rows, LEVELS_PER_JOB)
         batch, current = [], frontier
-        for i in range(LEVELS_PER_JOB):
+        for i in range(size):
             if depth >= 0 or i > 0:
                 current = current.join(children, current["Id"] == children["_parent"]).select(
                     F.col("_child").alias("Id"),
@@ -95,7 +97,8 @@ def lineage(catalog: DataFrame) -> DataFrame:
             break
         parts.append(stored)
         depth = present[-1]
-        if len(present) < LEVELS_PER_JOB:
+        last_rows = counts[depth][0]
+        if len(present) < size:
             break
         frontier = stored.filter(F.col("depth") == depth)
     result = reduce(lambda a, b: a.unionByName(b), parts) if parts else frontier.limit(0)

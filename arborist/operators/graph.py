@@ -38,6 +38,17 @@ LEVELS_PER_JOB = 8
 # Levels of (ancestor, descendant) pairs per job; each is deduplicated.
 PAIR_LEVELS_PER_JOB = 4
 
+# Inside a batch each level is computed about twice (for its own output and
+# to feed the next level).  That is cheaper than a job per level while levels
+# are small; once the last level holds more rows than this, walks go on one
+# level per job.
+BATCH_ROW_LIMIT = 1_000_000
+
+
+def batch_size(last_level_rows: int, levels_per_job: int) -> int:
+    """Levels to plan in the next job, given the size of the last level."""
+    return levels_per_job if last_level_rows <= BATCH_ROW_LIMIT else 1
+
 
 def _union(parts: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
@@ -89,9 +100,11 @@ def walk_levels(
     frontier = start
     parts: list[DataFrame] = []
     level = 0
+    last_rows = 0
     while True:
+        size = batch_size(last_rows, levels_per_job)
         batch, current = [], frontier
-        for i in range(levels_per_job):
+        for i in range(size):
             current = e.join(
                 current.select(F.col("node").alias("parent")), "parent", "left_semi"
             ).select("node")
@@ -102,14 +115,15 @@ def walk_levels(
             break
         parts.append(stored)
         level = present[-1]
+        last_rows = counts[level][0]
         if max_depth is not None and level > max_depth:
             raise HierarchyError(
                 f"{what}: a path is longer than {max_depth} edges or reaches a cycle"
             )
-        if len(present) < levels_per_job:
+        if len(present) < size:
             break
         frontier = stored.filter(F.col("level") == level).select("node")
-        if max_depth is None and level % _CYCLE_CHECK_EVERY < levels_per_job and level > _CYCLE_CHECK_EVERY:
+        if max_depth is None and level % _CYCLE_CHECK_EVERY < size and level > _CYCLE_CHECK_EVERY:
             seen = start.unionByName(_union(parts).select("node")).distinct().count()
             if level > seen - 1:
                 raise HierarchyError(f"{what}: a cycle is reachable from the start")
@@ -159,9 +173,11 @@ def path_length_closure(edges: DataFrame, *, levels_per_job: int = PAIR_LEVELS_P
     parts: list[DataFrame] = []
     level = 0
     first = True
+    last_rows = 0
     while True:
+        size = batch_size(last_rows, levels_per_job)
         batch, current = [], frontier
-        for i in range(levels_per_job):
+        for i in range(size):
             if not (first and i == 0):
                 current = (
                     current.join(e, current["descendant"] == e["parent"])
@@ -180,7 +196,8 @@ def path_length_closure(edges: DataFrame, *, levels_per_job: int = PAIR_LEVELS_P
             break
         parts.append(stored)
         level = present[-1]
-        if len(present) < levels_per_job:
+        last_rows = counts[level][0]
+        if len(present) < size:
             break
         frontier = stored.filter(F.col("level") == level).select("ancestor", "descendant")
     if not parts:
