@@ -127,10 +127,12 @@ def concept_co_occurrence(
 ) -> DataFrame:
     """Patients having conditions in both categories, for every pair of categories.
 
-    Each patient carries at most one row per category, so the self-join on
+    Facts are first reduced to distinct (concept, patient) pairs, so a hot
+    concept's repeated rows collapse map-side before any shuffle.  Each
+    patient then carries at most one row per category, so the self-join on
     patient yields at most (categories choose 2) rows per patient.
     """
-    facts = _facts(spark, location).select("condition_concept_id", "person_id")
+    facts = _facts(spark, location).select("condition_concept_id", "person_id").distinct()
     has = (
         membership.facts_under(facts, _ancestor(spark, location), _categories(spark, categories))
         .select("person_id", F.col("ancestor_concept_id").alias("category"))
