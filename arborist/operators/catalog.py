@@ -21,12 +21,16 @@ from pyspark.sql import functions as F
 
 from arborist.errors import HierarchyError
 from arborist.functions.labels import display_name, external_code, external_concept_id
-from arborist.operators.graph import LEVELS_PER_JOB, batch_size
+from arborist.operators.graph import batch_size
 from arborist.operators.pruning import subtree_ids
 from arborist.session import materialize, store_level_counts
 
 PATH_SEPARATOR = " > "
 
+# Levels of the top-down catalog walk per Spark job; rows carry arrays, so
+# batches are kept shorter than for plain node walks.
+LINEAGE_LEVELS_PER_JOB = 4
+
 
 def _catalog_ids(catalog: DataFrame) -> DataFrame:
     return catalog.select("Id").distinct()
@@ -76,7 +80,7 @@ def lineage(catalog: DataFrame) -> DataFrame:
     reached = 0
     last_rows = 0
     while True:
-        size = batch_size(last_rows, LEVELS_PER_JOB)
+        size = batch_size(last_rows, LINEAGE_LEVELS_PER_JOB)
         batch, current = [], frontier
         for i in range(size):
             if depth >= 0 or i > 0:
