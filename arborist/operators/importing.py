@@ -123,17 +123,37 @@ def flag_parents(edges: DataFrame) -> DataFrame:
     ).withColumn("is_parent", F.coalesce("is_parent", F.lit(False)))
 
 
+def _incomplete() -> Column:
+    return F.greatest(
+        *[F.col(c).isNull() for c in
+          ("parent_concept_id", "parent_concept_name", "parent_concept_code",
+           "child_concept_id", "child_concept_name", "child_concept_code")]
+    )
+
+
 def require_complete_edges(edges: DataFrame) -> None:
     """Raise when a staged edge lacks an id, name or code at either end."""
-    incomplete = edges.filter(
-        F.greatest(*[F.col(c).isNull() for c in
-                     ("parent_concept_id", "parent_concept_name", "parent_concept_code",
-                      "child_concept_id", "child_concept_name", "child_concept_code")])
-    )
-    if not incomplete.isEmpty():
+    if not edges.filter(_incomplete()).isEmpty():
         raise HierarchyError("a reached edge has a NULL id, name or code")
 
 
+def _staged(
+    concept: DataFrame,
+    relationship: DataFrame,
+    root_concept_id: int,
+    domains: str | None,
+    classes: str | None,
+    max_depth: int,
+) -> DataFrame:
+    pairs = materialize(subsumes_edges(concept, relationship, domains, classes))
+    start = concept.filter(F.col("concept_id") == root_concept_id).select(
+        F.col("concept_id").alias("node")
+    )
+    walk = walk_levels(pairs, start, max_depth=max_depth, what=f"import from {root_concept_id}")
+    reached = flag_parents(label_edges(reached_edges(pairs, start, walk), concept))
+    return number_rows(reached, list(STAGING_ORDER))
+
+
 def stage_edges(
     concept: DataFrame,
     relationship: DataFrame,
@@ -152,18 +172,32 @@ def stage_edges(
     Raises on a cycle, on a path of more than ``max_depth`` edges and, when
     ``check_labels``, on a missing name or code.
     """
-    pairs = materialize(subsumes_edges(concept, relationship, domains, classes))
-    start = concept.filter(F.col("concept_id") == root_concept_id).select(
-        F.col("concept_id").alias("node")
-    )
-    walk = walk_levels(pairs, start, max_depth=max_depth, what=f"import from {root_concept_id}")
-    reached = flag_parents(label_edges(reached_edges(pairs, start, walk), concept))
-    numbered = number_rows(reached, list(STAGING_ORDER))
+    numbered = _staged(concept, relationship, root_concept_id, domains, classes, max_depth)
     if check_labels:
         require_complete_edges(numbered)
     return numbered
 
 
+def stage_edges_counted(
+    concept: DataFrame,
+    relationship: DataFrame,
+    root_concept_id: int,
+    domains: str | None = "",
+    classes: str | None = "",
+    *,
+    max_depth: int = MAX_DEPTH,
+) -> tuple[DataFrame, int]:
+    """:func:`stage_edges` with its label check, and the number of staged edges.
+
+    The check and the count share one job over the stored, numbered edges.
+    """
+    numbered = _staged(concept, relationship, root_concept_id, domains, classes, max_depth)
+    stats = numbered.agg(F.count(F.lit(1)).alias("n"), F.count(F.when(_incomplete(), 1)).alias("bad")).first()
+    if stats["bad"]:
+        raise HierarchyError("a reached edge has a NULL id, name or code")
+    return numbered, stats["n"]
+
+
 def concept_rows(
     edges: DataFrame,
     node: CatalogNode,
@@ -280,8 +314,8 @@ def import_hierarchy(
     """
     node = resolve_catalog_root(catalog, node_id)
     root = resolve_vocabulary_root(concept, root_concept_id)
-    edges = stage_edges(concept, relationship, root.concept_id, domains, classes, max_depth=max_depth)
-    if edges.isEmpty():
+    edges, staged = stage_edges_counted(concept, relationship, root.concept_id, domains, classes, max_depth=max_depth)
+    if staged == 0:
         empty = catalog.limit(0)
         return ImportResult(catalog=catalog, edges=edges, new_rows=empty, stamped=False)
     new_rows = materialize(
