@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arborist.operators import catalog as ops
-from arborist.operators import importing, pruning
+from arborist.operators import importing, pruning, search_index
 from arborist.session import fresh_location, materialize
 from arborist.sources.schemas import CATALOG_STATE_TABLES, DEPENDENT_TABLES, reference_columns
 from arborist.sources.tables import read_table, read_tables, write_tables
@@ -532,3 +532,60 @@ SELECT k.Id, k.concept_id,
 FROM keyed k LEFT JOIN vocab_concept v ON v.concept_id = k.concept_id
 WHERE v.concept_id IS NULL OR v.invalid_reason IS NOT NULL
 """
+
+
+def rebuild_search_index(spark: SparkSession, location: str, *, output: str | None = None) -> DataFrame:
+    """Rebuild the tokenized and forward word indexes from current display texts.
+
+    Both indexes are written as one new version; the tokenized index is
+    returned.  Run after imports, label refreshes or deletes, which change
+    display texts without touching the indexes.
+    """
+    catalog = read_table(spark, location, "catalog_concept")
+    output = output or fresh_location(spark, "search-index")
+    written = write_tables(
+        {
+            "concept_tokenized_index": search_index.tokenized_index(catalog),
+            "concept_forward_index": search_index.forward_index(catalog),
+        },
+        output,
+    )
+    return written["concept_tokenized_index"]
+
+
+def search_index_drift(spark: SparkSession, location: str) -> DataFrame:
+    """Catalog rows whose tokenized index entry is missing or stale, and entries for no row."""
+    return search_index.index_drift(
+        read_table(spark, location, "catalog_concept"),
+        read_table(spark, location, "concept_tokenized_index"),
+    )
+
+
+_WORDS_SQL = (
+    "list_sort(list_distinct(list_filter(string_split_regex(lower(coalesce(UiDisplayText, '')), '\\s+'), "
+    "lambda w: w <> '')))"
+)
+
+REBUILT_TOKEN_INDEX_SQL = f"""
+SELECT Id AS ConceptId, array_to_string({_WORDS_SQL}, ' ') AS JoinedTokens
+FROM catalog_concept WHERE len({_WORDS_SQL}) > 0
+"""
+
+SEARCH_INDEX_DRIFT_SQL = f"""
+WITH cur AS (
+  SELECT Id AS ConceptId, array_to_string({_WORDS_SQL}, ' ') AS current_tokens
+  FROM catalog_concept WHERE len({_WORDS_SQL}) > 0
+),
+shipped AS (SELECT ConceptId, min(JoinedTokens) AS indexed_tokens FROM concept_tokenized_index GROUP BY 1),
+j AS (
+  SELECT coalesce(s.ConceptId, c.ConceptId) AS ConceptId, s.indexed_tokens, c.current_tokens
+  FROM shipped s FULL OUTER JOIN cur c ON s.ConceptId = c.ConceptId
+),
+k AS (
+  SELECT j.*, CASE WHEN j.ConceptId NOT IN (SELECT Id FROM catalog_concept) THEN 'orphan'
+                   WHEN indexed_tokens IS NULL THEN 'missing'
+                   WHEN indexed_tokens IS DISTINCT FROM current_tokens THEN 'stale' END AS status
+  FROM j
+)
+SELECT ConceptId, status, indexed_tokens, current_tokens FROM k WHERE status IS NOT NULL
+"""

@@ -88,3 +88,28 @@ def test_root_mismatch_and_paths(spark):
     assert mismatch == {"B": ("R", False), "O": (None, True), "N": ("N", False)}
     paths = {r["Id"]: (r["root_id"], r["depth"], r["path"]) for r in ops.paths(df).collect()}
     assert paths == {"R": ("R", 0, "Root"), "A": ("R", 1, "Root > Alpha"), "B": ("R", 2, "Root > Alpha > B")}
+
+
+def test_word_indexes(spark):
+    from arborist.operators import search_index
+
+    rows = [
+        row("R", None, name="Has  Heart heart valve"),
+        row("A", "R", name="   "),
+        row("B", "R", name="Zeta alpha"),
+    ]
+    df = frame(spark, rows)
+    tokens = {r["ConceptId"]: r["JoinedTokens"] for r in search_index.tokenized_index(df).collect()}
+    assert tokens == {"R": "has heart valve", "B": "alpha zeta"}
+    forward = sorted((r["Word"], r["ConceptId"], r["RootId"]) for r in search_index.forward_index(df).collect())
+    assert forward == [
+        ("alpha", "B", "R"), ("has", "R", "R"), ("heart", "R", "R"), ("valve", "R", "R"), ("zeta", "B", "R")
+    ]
+    shipped = spark.createDataFrame(
+        [("R", "has heart valve"), ("B", "alpha"), ("GONE", "old")], "ConceptId string, JoinedTokens string"
+    )
+    drift = {r["ConceptId"]: r["status"] for r in search_index.index_drift(df, shipped).collect()}
+    assert drift == {"B": "stale", "GONE": "orphan"}
+    assert {r["ConceptId"]: r["status"] for r in search_index.index_drift(df, shipped.limit(0)).collect()} == {
+        "R": "missing", "B": "missing"
+    }

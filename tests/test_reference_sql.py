@@ -43,6 +43,8 @@ PAIRS = {
     "relink_unlinked_rows": (C.relink_unlinked_rows, C.RELINKED_CATALOG_SQL),
     "refresh_catalog_labels": (C.refresh_catalog_labels, C.LABEL_CHANGES_SQL),
     "deprecated_concepts_in_catalog": (C.deprecated_concepts_in_catalog, C.STALE_CONCEPTS_SQL),
+    "rebuild_search_index": (C.rebuild_search_index, C.REBUILT_TOKEN_INDEX_SQL),
+    "search_index_drift": (C.search_index_drift, C.SEARCH_INDEX_DRIFT_SQL),
     "ancestor_closure": (V.ancestor_closure, V.DERIVED_CLOSURE_SQL),
     "closure_discrepancies": (V.closure_discrepancies, V.CLOSURE_DISCREPANCIES_SQL),
     "hierarchy_cycles": (V.hierarchy_cycles, V.HIERARCHY_CYCLES_SQL),
