@@ -328,8 +328,9 @@ def import_hierarchy(
         if not catalog.join(ids, "Id", "left_semi").isEmpty():
             raise HierarchyError(f"run {run_id!r} was already imported; resume it or use a new run_id")
         kept = catalog
-    stamped = stamp_root(kept, node.node_id, root.external_id)
-    result = stamped.select(*CATALOG_COLUMNS).unionByName(new_rows)
+    stamped = stamp_root(kept, node.node_id, root.external_id).select(*catalog.columns)
+    # columns of the catalog beyond the declared ones pass through; new rows leave them NULL
+    result = stamped.unionByName(new_rows, allowMissingColumns=True)
     return ImportResult(catalog=result, edges=edges, new_rows=new_rows, stamped=True)
 
 

@@ -236,3 +236,10 @@ def test_tables_round_trip_in_other_formats(spark, small, tmp_path):
         assert sorted(tuple(r) for r in back.select(concept.columns).collect()) == sorted(
             tuple(r) for r in concept.collect()
         )
+
+
+def test_extra_catalog_columns_pass_through(small):
+    catalog = small[2].withColumn("Note", F.when(F.col("Id") == "top", F.lit("kept")))
+    result = run(small, catalog=catalog).catalog
+    notes = {r["Id"]: r["Note"] for r in result.collect()}
+    assert notes["top"] == "kept" and notes["node"] is None and len(notes) == 9
