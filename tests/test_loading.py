@@ -52,3 +52,19 @@ def test_catalog_load_rejects_bad_ids(spark, tmp_path, change):
     _copy(spark, data_dir("sf0.001"), str(tmp_path), names, edit)
     with pytest.raises(ValueError):
         C.load_catalog_state(spark, str(tmp_path))
+
+
+def test_delete_and_export_write_complete_versions(spark, tmp_path):
+    from arborist.sources.schemas import CATALOG_STATE_TABLES, DEPENDENT_TABLES
+    from arborist.sources.tables import written_tables
+
+    location = data_dir("sf0.01")
+    deleted = str(tmp_path / "deleted")
+    report = {r["table_name"]: r for r in C.delete_children(spark, location, output=deleted).collect()}
+    assert written_tables(spark, deleted) == sorted(CATALOG_STATE_TABLES)
+    for name, r in report.items():
+        assert r["rows_after"] == spark.read.parquet(os.path.join(deleted, f"{name}.parquet")).count()
+    exported = str(tmp_path / "exported")
+    rows = C.export_subtree(spark, location, output=exported).count()
+    assert written_tables(spark, exported) == sorted(("catalog_concept",) + DEPENDENT_TABLES)
+    assert rows > 0
