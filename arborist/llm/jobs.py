@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arborist.llm.decontamination import contamination
 from arborist.llm.line_dedup import remove_common_lines
 from arborist.llm.tables import read
 
@@ -13,3 +14,16 @@ def common_lines_removed(spark: SparkSession, location: str) -> DataFrame:
     """What stays of each document without the lines that ten or more documents share."""
     kept = remove_common_lines(read(spark, location, "documents"), min_documents=10)
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text"), 256).alias("kept_sha256"))
+
+
+def benchmark_contamination(spark: SparkSession, location: str) -> DataFrame:
+    """How many words of each document stand in 13-word passages of benchmark items, and of which items."""
+    found = contamination(read(spark, location, "documents"), read(spark, location, "benchmark"), width=13, one_word_in=20)
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
