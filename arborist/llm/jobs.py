@@ -2,12 +2,56 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arborist.llm.decontamination import contamination
+from arborist.llm.embedding_dedup import link_vectors
+from arborist.llm.jaccard_join import link_texts
+from arborist.llm.license_scan import scan_licenses
 from arborist.llm.line_dedup import remove_common_lines
+from arborist.llm.quality import train_quality
 from arborist.llm.tables import read
+from arborist.llm.toxicity import train_toxicity
+
+# From this chance on, a text counts as good or as toxic.
+LEAST_CHANCE = 0.3
+
+
+def _share_of_ids(parts: int, part: int) -> Column:
+    """Whether a document falls into one of ``parts`` equal shares, by its id alone."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(parts)) == part
+
+
+def _scored(documents: DataFrame, held_out: Column, score: Column) -> DataFrame:
+    scored = documents.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= LEAST_CHANCE).cast("int"))
+
+
+def quality_scores(spark: SparkSession, location: str) -> DataFrame:
+    """The chance that each document is of good quality; a fifth of the labels is held out of training."""
+    documents, held_out = read(spark, location, "documents"), _share_of_ids(5, 0)
+    model = train_quality(documents, read(spark, location, "labels").filter(~held_out))
+    return _scored(documents, held_out, model.score(F.col("text")))
+
+
+def toxicity_scores(spark: SparkSession, location: str) -> DataFrame:
+    """The chance that each document is toxic; a quarter of the labels is held out of training."""
+    documents, held_out = read(spark, location, "documents"), _share_of_ids(4, 2)
+    model = train_toxicity(documents, read(spark, location, "labels").filter(~held_out))
+    return _scored(documents, held_out, model.score(F.col("text")))
+
+
+def near_duplicate_texts(spark: SparkSession, location: str) -> DataFrame:
+    """Groups of documents whose 4-word shingles agree to 85 percent or more."""
+    linked = link_texts(read(spark, location, "documents"), words=4, percent=85)
+    return linked.select("doc_id", "n_shingles", "component_id")
+
+
+def near_duplicate_vectors(spark: SparkSession, location: str) -> DataFrame:
+    """Groups of embeddings with a cosine of 0.95 or more; the first of each group is kept."""
+    linked = link_vectors(read(spark, location, "embeddings").select("vec_id", "embedding"), threshold=0.95)
+    return linked.withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
 
 def common_lines_removed(spark: SparkSession, location: str) -> DataFrame:
@@ -27,3 +71,10 @@ def benchmark_contamination(spark: SparkSession, location: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def license_notices(spark: SparkSession, location: str) -> DataFrame:
+    """The licence phrases and notices that each document holds, with their places."""
+    found = scan_licenses(read(spark, location, "documents"))
+    lists = {c: F.array_join(c, ",") for c in ("base_labels", "labels")}
+    return found.withColumns(lists)

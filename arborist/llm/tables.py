@@ -48,3 +48,30 @@ def flat_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     if data is None:
         return np.zeros(0, np.uint8), offsets
     return np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
+
+
+def count_rows(cells: np.ndarray, width: int) -> pa.RecordBatch:
+    """The rows of a table of counts that hold anything, as ``part`` and ``cells``."""
+    rows = cells.reshape(-1, width)
+    used = np.flatnonzero(rows.any(1))
+    offsets = pa.array(np.arange(len(used) + 1) * width, pa.int32())
+    lists = pa.ListArray.from_arrays(offsets, pa.array(rows[used].ravel(), pa.int64()))
+    return pa.record_batch({"part": pa.array(used, pa.int32()), "cells": lists})
+
+
+def _add_rows(table: pa.Table) -> pa.Table:
+    lists = table.column("cells").combine_chunks()
+    total = lists.flatten().to_numpy().reshape(len(lists), -1).sum(0)
+    return pa.table({"part": table.column("part").slice(0, 1), "cells": pa.array([total], pa.list_(pa.int64()))})
+
+
+def total_counts(counts: DataFrame, size: int, width: int) -> np.ndarray:
+    """The sum of all tables of ``size`` counts whose rows ``counts`` holds (see :func:`count_rows`).
+
+    Rows are added up by Spark; the table that comes back has a fixed size.
+    """
+    rows = counts.groupBy("part").applyInArrow(_add_rows, "part int, cells array<long>").toArrow()
+    total = np.zeros((size // width, width), np.int64)
+    for part, cells in zip(rows.column("part").to_pylist(), rows.column("cells")):
+        total[part] = cells.values.to_numpy()
+    return total.ravel()
