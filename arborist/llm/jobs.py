@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,9 @@ from arborist.llm.embedding_dedup import link_vectors
 from arborist.llm.jaccard_join import link_texts
 from arborist.llm.license_scan import scan_licenses
 from arborist.llm.line_dedup import remove_common_lines
+from arborist.llm.piece_sampling import decode_pieces, sample_pieces
 from arborist.llm.quality import train_quality
+from arborist.llm.repeated_spans import remove_repeated_spans
 from arborist.llm.tables import read
 from arborist.llm.toxicity import train_toxicity
 
@@ -78,3 +82,25 @@ def license_notices(spark: SparkSession, location: str) -> DataFrame:
     found = scan_licenses(read(spark, location, "documents"))
     lists = {c: F.array_join(c, ",") for c in ("base_labels", "labels")}
     return found.withColumns(lists)
+
+
+def repeated_spans_removed(spark: SparkSession, location: str) -> DataFrame:
+    """What stays of each document without the 100-byte strings that already stood earlier."""
+    cut = remove_repeated_spans(read(spark, location, "documents"), length=100)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def sampled_segmentations(spark: SparkSession, location: str) -> DataFrame:
+    """Two different segmentations of each document, one per row, and whether they spell its text again."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    documents = read(spark, location, "documents").select("doc_id", "text")
+    sampled = sample_pieces(documents.withColumn("content", F.xxhash64("text")), model, count=2)
+    return sampled.select("doc_id", "content", F.posexplode("samples").alias("sample", "s")).select(
+        "doc_id",
+        "sample",
+        F.size("s.ids").alias("n_pieces"),
+        "s.ids",
+        "s.log_chance",
+        "s.log_inclusion",
+        (F.xxhash64(decode_pieces(model, F.col("s.ids"))) == F.col("content")).alias("spells_text"),
+    )

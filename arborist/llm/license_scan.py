@@ -60,7 +60,8 @@ def rare_word_index(documents: DataFrame, notices: tuple[Notice, ...], *, text:
     """The rarest words of each notice: ``word``, its ``offset`` and ``weight``, and what the notice asks for.
 
     ``weight`` is the word's share of the summed inverse document frequency of
-    the notice's posted words.  Frequencies are counted over all documents.
+    the notice's posted words.  Frequencies are counted over all documents;
+    words that no document holds are not posted.
     """
     spark = documents.sparkSession
     known = spark.range(1).select(
@@ -91,10 +92,10 @@ def rare_word_index(documents: DataFrame, notices: tuple[Notice, ...], *, text:
         .agg(F.count(F.lit(1)).alias("documents"))
     )
     total = documents.count()
-    idf = F.log((F.lit(total) + 2) / (F.coalesce("documents", F.lit(0)) + 1))
+    idf = F.log((F.lit(total) + 2) / (F.col("documents") + 1))
     by_rarity = Window.partitionBy("notice").orderBy(F.desc("idf"), "offset")
     return (
-        posted.join(used, "word", "left")
+        posted.join(used, "word")
         .withColumn("idf", idf)
         .withColumn("rank", F.row_number().over(by_rarity))
         .filter(F.col("rank") <= words_per_notice)
