@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from arborist.errors import HierarchyError
 from arborist.functions.labels import display_name, external_code, external_concept_id
-from arborist.operators.graph import batch_size
 from arborist.operators.pruning import subtree_ids
 from arborist.session import materialize, store_level_counts
 
@@ -78,11 +77,9 @@ def lineage(catalog: DataFrame) -> DataFrame:
     parts = []
     depth = -1
     reached = 0
-    last_rows = 0
     while True:
-        size = batch_size(last_rows, LINEAGE_LEVELS_PER_JOB)
         batch, current = [], frontier
-        for i in range(size):
+        for i in range(LINEAGE_LEVELS_PER_JOB):
             if depth >= 0 or i > 0:
                 current = current.join(children, current["Id"] == children["_parent"]).select(
                     F.col("_child").alias("Id"),
@@ -101,8 +98,7 @@ def lineage(catalog: DataFrame) -> DataFrame:
             break
         parts.append(stored)
         depth = present[-1]
-        last_rows = counts[depth][0]
-        if len(present) < size:
+        if len(present) < LINEAGE_LEVELS_PER_JOB:
             break
         frontier = stored.filter(F.col("depth") == depth)
     result = reduce(lambda a, b: a.unionByName(b), parts) if parts else frontier.limit(0)
@@ -285,7 +281,7 @@ def collapse_reimports(catalog: DataFrame) -> DataFrame:
     )
     kept = kept_ids.select(F.col("_kept_id").alias("Id"))
     redundant = imported.join(kept, "Id", "left_anti").select("Id")
-    below = subtree_ids(catalog, redundant, max_depth=None)
+    below = subtree_ids(catalog, redundant)
     removed = materialize(below.join(kept, "Id", "left_anti"))
     # Map a removed twin to the kept twin of its group, for relinking.
     twin_of = (

@@ -28,27 +28,13 @@ from arborist.session import materialize, store_level_counts
 # recursions after the first level, so paths of up to 101 edges.
 MAX_DEPTH = 101
 
-# Without a depth limit, how often (in levels) a walk checks for cycles.
-_CYCLE_CHECK_EVERY = 16
-
-# Levels a node walk expands per Spark job; a level is one broadcast or
-# sort-merge semi-join, so a batch stays a short plan.
+# Levels a node walk expands per Spark job, whatever their size; a level is
+# one broadcast or sort-merge semi-join, so a batch stays a short plan.
 LEVELS_PER_JOB = 8
 
 # Levels of (ancestor, descendant) pairs per job; each is deduplicated.
 PAIR_LEVELS_PER_JOB = 4
 
-# Inside a batch each level is computed about twice (for its own output and
-# to feed the next level).  That is cheaper than a job per level while levels
-# are small; once the last level holds more rows than this, walks go on one
-# level per job.
-BATCH_ROW_LIMIT = 1_000_000
-
-
-def batch_size(last_level_rows: int, levels_per_job: int) -> int:
-    """Levels to plan in the next job, given the size of the last level."""
-    return levels_per_job if last_level_rows <= BATCH_ROW_LIMIT else 1
-
 
 def _union(parts: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
@@ -84,9 +70,8 @@ def walk_levels(
 
     No visited set is kept: a frontier still alive past ``max_depth`` levels
     means a cycle or a path that is too long, and raises ``HierarchyError``.
-    With ``max_depth=None`` the walk goes as deep as the graph does and
-    raises only when the levels outnumber the distinct nodes seen, which
-    proves a cycle.
+    With ``max_depth=None`` the walk goes as deep as the graph does; the
+    edges it can reach are checked for a cycle first.
 
     Levels are not deduplicated: the next level is a semi-join from the
     edge side, which yields each edge at most once however often a node
@@ -98,13 +83,13 @@ def walk_levels(
     e = edges.select("parent", F.col("child").alias("node"))
     start = start.select("node").distinct()
     frontier = start
+    if max_depth is None and has_reachable_cycle(edges, start):
+        raise HierarchyError(f"{what}: a cycle is reachable from the start")
     parts: list[DataFrame] = []
     level = 0
-    last_rows = 0
     while True:
-        size = batch_size(last_rows, levels_per_job)
         batch, current = [], frontier
-        for i in range(size):
+        for i in range(levels_per_job):
             current = e.join(
                 current.select(F.col("node").alias("parent")), "parent", "left_semi"
             ).select("node")
@@ -115,18 +100,13 @@ def walk_levels(
             break
         parts.append(stored)
         level = present[-1]
-        last_rows = counts[level][0]
         if max_depth is not None and level > max_depth:
             raise HierarchyError(
                 f"{what}: a path is longer than {max_depth} edges or reaches a cycle"
             )
-        if len(present) < size:
+        if len(present) < levels_per_job:
             break
         frontier = stored.filter(F.col("level") == level).select("node")
-        if max_depth is None and level % _CYCLE_CHECK_EVERY < size and level > _CYCLE_CHECK_EVERY:
-            seen = start.unionByName(_union(parts).select("node")).distinct().count()
-            if level > seen - 1:
-                raise HierarchyError(f"{what}: a cycle is reachable from the start")
     result = _union(parts) if parts else start.limit(0).withColumn("level", F.lit(None).cast("int"))
     return LevelWalk(levels=result, depth=level)
 
@@ -153,6 +133,17 @@ def reachable_nodes(edges: DataFrame, start: DataFrame) -> DataFrame:
         frontier = step
 
 
+def has_reachable_cycle(edges: DataFrame, start: DataFrame) -> bool:
+    """Whether a walk from the ``start`` nodes can go round in a circle.
+
+    A visited set finds the reached edges, and only those are trimmed down to
+    their cycles, so the rest of the graph costs nothing.
+    """
+    nodes = start.select("node").unionByName(reachable_nodes(edges, start)).distinct()
+    reached = edges.join(nodes.withColumnRenamed("node", "parent"), "parent", "left_semi")
+    return not cyclic_core(reached).isEmpty()
+
+
 def reached_edges(edges: DataFrame, start: DataFrame, walk: LevelWalk) -> DataFrame:
     """The edges whose parent is a start node or a reached node."""
     parents = start.select("node").unionByName(walk.levels.select("node")).distinct()
@@ -173,11 +164,9 @@ def path_length_closure(edges: DataFrame, *, levels_per_job: int = PAIR_LEVELS_P
     parts: list[DataFrame] = []
     level = 0
     first = True
-    last_rows = 0
     while True:
-        size = batch_size(last_rows, levels_per_job)
         batch, current = [], frontier
-        for i in range(size):
+        for i in range(levels_per_job):
             if not (first and i == 0):
                 current = (
                     current.join(e, current["descendant"] == e["parent"])
@@ -196,8 +185,7 @@ def path_length_closure(edges: DataFrame, *, levels_per_job: int = PAIR_LEVELS_P
             break
         parts.append(stored)
         level = present[-1]
-        last_rows = counts[level][0]
-        if len(present) < size:
+        if len(present) < levels_per_job:
             break
         frontier = stored.filter(F.col("level") == level).select("ancestor", "descendant")
     if not parts:

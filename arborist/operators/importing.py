@@ -308,9 +308,8 @@ def import_hierarchy(
     comes back unchanged and the node is not stamped.
 
     Without ``resume``, new ids already present in the catalog are rejected.
-    With ``resume``, rows this run already wrote are replaced by their complete
-    form (label and link), rows it has not written are added, and every other
-    row is kept as it is, so the result equals one uninterrupted import.
+    With ``resume``, rows this run already wrote keep every value and only get
+    the parent link they lack; rows it has not written are added.
     """
     node = resolve_catalog_root(catalog, node_id)
     root = resolve_vocabulary_root(concept, root_concept_id)
@@ -323,7 +322,13 @@ def import_hierarchy(
     )
     ids = new_rows.select("Id")
     if resume:
-        kept = catalog.join(ids, "Id", "left_anti")
+        links = new_rows.select("Id", F.col("ParentId").alias("_link"))
+        new_rows = materialize(new_rows.join(catalog.select("Id"), "Id", "left_anti"))
+        kept = (
+            catalog.join(links, "Id", "left")
+            .withColumn("ParentId", F.coalesce("ParentId", "_link"))
+            .select(*catalog.columns)
+        )
     else:
         if not catalog.join(ids, "Id", "left_semi").isEmpty():
             raise HierarchyError(f"run {run_id!r} was already imported; resume it or use a new run_id")

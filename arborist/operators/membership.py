@@ -51,30 +51,39 @@ def facts_under(
     return facts.join(pairs, facts[concept_column] == pairs["descendant_concept_id"]).drop("descendant_concept_id")
 
 
-def rollup_counts(facts: DataFrame, ancestor: DataFrame, concepts: DataFrame | None = None) -> DataFrame:
+def rollup_counts(
+    facts: DataFrame, ancestor: DataFrame, concepts: DataFrame | None = None, by: tuple[str, ...] = ()
+) -> DataFrame:
     """Per ancestor with facts under it: distinct persons, distinct occurrences, rows.
 
-    Facts are first reduced per concept: distinct (concept, person) and
-    (concept, occurrence) pairs and a row count per concept.
+    ``by`` names further columns of ``facts`` to count by.  Persons are reduced
+    to distinct (concept, person) pairs, which carry the row counts, before they
+    meet the closure.  Nearly all occurrences are coded with one concept only;
+    they lie under an ancestor once and add up as plain counts per concept.  Only
+    occurrences coded with several concepts are copied to their ancestors and
+    counted as distinct.
     """
-    code = "condition_concept_id"
-    persons = facts.select(code, "person_id").distinct()
-    occurrences = facts.select(code, "condition_occurrence_id").distinct()
-    rows = facts.groupBy(code).agg(F.count(F.lit(1)).alias("_rows"))
-    p = facts_under(persons, ancestor, concepts).groupBy("ancestor_concept_id").agg(
-        F.countDistinct("person_id").alias("person_count")
-    )
-    o = facts_under(occurrences, ancestor, concepts).groupBy("ancestor_concept_id").agg(
-        F.countDistinct("condition_occurrence_id").alias("occurrence_count")
+    code, occurrence = "condition_concept_id", "condition_occurrence_id"
+    under = ["ancestor_concept_id", *by]
+    persons = facts.groupBy(code, *by, "person_id").agg(F.count(F.lit(1)).alias("_rows"))
+    counts = facts_under(persons, ancestor, concepts).groupBy(under).agg(
+        F.countDistinct("person_id").alias("person_count"), F.sum("_rows").cast("bigint").alias("row_count")
     )
-    r = facts_under(rows, ancestor, concepts).groupBy("ancestor_concept_id").agg(F.sum("_rows").alias("row_count"))
-    return (
-        p.join(o, "ancestor_concept_id")
-        .join(r, "ancestor_concept_id")
-        .select(
-            F.col("ancestor_concept_id").alias("concept_id"), "person_count", "occurrence_count",
-            F.col("row_count").cast("bigint").alias("row_count"),
+    coded = facts.groupBy(occurrence, *by).agg(F.min(code).alias(code), F.max(code).alias("_last"))
+    single = coded.filter(F.col(code) == F.col("_last")).groupBy(code, *by).agg(F.count(F.lit(1)).alias("_n"))
+    several = coded.filter(F.col(code) < F.col("_last")).select(occurrence).distinct()
+    several = facts.join(several, occurrence, "left_semi").groupBy(occurrence, *by).agg(F.collect_set(code).alias("_codes"))
+    several = several.filter(F.size("_codes") > 1).select(occurrence, *by, F.explode("_codes").alias(code))
+    occurrences = (
+        facts_under(single, ancestor, concepts).select(*under, "_n")
+        .unionByName(
+            facts_under(several, ancestor, concepts).select(*under, occurrence).distinct().select(*under, F.lit(1).cast("bigint").alias("_n"))
         )
+        .groupBy(under)
+        .agg(F.sum("_n").alias("occurrence_count"))
+    )
+    return counts.join(occurrences, under).select(
+        F.col("ancestor_concept_id").alias("concept_id"), *by, "person_count", "occurrence_count", "row_count"
     )
 
 

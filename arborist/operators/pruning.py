@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arborist.operators.graph import MAX_DEPTH, walk_levels
+from arborist.operators.graph import MAX_DEPTH, reachable_nodes, walk_levels
 from arborist.session import materialize
 from arborist.sources.schemas import REFERENCE_RULES
 
@@ -42,11 +42,14 @@ def descendants(catalog: DataFrame, node_id: str | None, *, max_depth: int = MAX
     return walk.levels.groupBy(F.col("node").alias("Id")).agg(F.min("level").cast("int").alias("level"))
 
 
-def subtree_ids(catalog: DataFrame, roots: DataFrame, *, max_depth: int = MAX_DEPTH) -> DataFrame:
-    """Distinct ids of the ``roots`` (column ``Id``) and of every row below them."""
+def subtree_ids(catalog: DataFrame, roots: DataFrame) -> DataFrame:
+    """Distinct ids of the ``roots`` (column ``Id``) and of every row below them.
+
+    Each row is visited once, so subtrees of any depth and ``ParentId`` cycles end.
+    """
     start = roots.select(F.col("Id").alias("node"))
-    walk = walk_levels(catalog_edges(catalog), start, max_depth=max_depth, what="catalog subtrees")
-    return start.unionByName(walk.levels.select("node")).distinct().withColumnRenamed("node", "Id")
+    below = reachable_nodes(catalog_edges(catalog), start)
+    return start.unionByName(below).distinct().withColumnRenamed("node", "Id")
 
 
 def count_descendants(catalog: DataFrame, node_id: str | None) -> DataFrame:

@@ -19,6 +19,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from arborist.session import materialize
+
 RELEASE_KEYS: dict[str, tuple[str, ...]] = {
     "vocab_concept": ("concept_id",),
     "vocab_relationship": ("concept_id_1", "concept_id_2", "relationship_id"),
@@ -68,16 +70,24 @@ def merge_table(current: DataFrame, release: DataFrame, keys: tuple[str, ...]) -
 
 
 def merge_release(
-    current: dict[str, DataFrame], release: dict[str, DataFrame], release_date: str | dt.date
+    current: dict[str, DataFrame],
+    release: dict[str, DataFrame],
+    release_date: str | dt.date,
+    earlier_history: DataFrame | None = None,
 ) -> MergeResult:
-    """Upsert the release tables into the current ones and record concept history."""
+    """Upsert the release tables into the current ones and record concept history.
+
+    ``earlier_history`` is the history that previous merges wrote; the new
+    history holds its rows too.  Each merged table is stored once and serves
+    the tables, the history and the report.
+    """
     date = F.lit(str(release_date)).cast("date")
     tables, changes = {}, []
     history = None
     for name, keys in RELEASE_KEYS.items():
         cur = current[name]
         values = [c for c in cur.columns if c not in keys]
-        merged = merge_table(cur, release[name], keys)
+        merged = materialize(merge_table(cur, release[name], keys))
         row = F.when(F.col("_new").isNotNull(), F.col("_new")).otherwise(F.col("_old"))
         tables[name] = merged.select(*keys, *[row[c].alias(c) for c in values]).select(*cur.columns)
         changes.append(merged.select(F.lit(name).alias("table_name"), "change"))
@@ -92,6 +102,8 @@ def merge_release(
                 date.alias("superseded_on"),
                 F.when(deprecated, "deprecated").otherwise("changed").alias("change"),
             ).select(*cur.columns, "superseded_on", "change")
+            if earlier_history is not None:
+                history = earlier_history.unionByName(history, allowMissingColumns=True)
     summary = (
         reduce(lambda a, b: a.unionByName(b), changes)
         .groupBy("table_name")

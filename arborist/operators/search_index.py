@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Words are separated by runs of whitespace.
-WORD_SEPARATOR = r"\s+"
+# Words are runs of letters and digits of any script.
+WORD_SEPARATOR = r"[^\p{L}\p{N}]+"
 
 
 def words(text: str | Column) -> Column:

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from arborist.operators import catalog as ops
 from arborist.operators import importing, pruning, search_index
+from arborist.operators.graph import reachable_nodes
+from arborist.operators.membership import catalog_concepts
 from arborist.session import fresh_location, materialize
 from arborist.sources.schemas import CATALOG_STATE_TABLES, DEPENDENT_TABLES, reference_columns
 from arborist.sources.tables import read_table, read_tables, write_tables
@@ -83,7 +85,7 @@ def prune_orphan_subtrees(spark: SparkSession, location: str, *, output: str | N
     """Remove rows whose parent no longer exists, everything below them, and their dependents."""
     tables = _state(spark, location)
     catalog = tables["catalog_concept"]
-    removed = materialize(pruning.subtree_ids(catalog, ops.orphans(catalog).select("Id"), max_depth=None))
+    removed = materialize(pruning.subtree_ids(catalog, ops.orphans(catalog).select("Id")))
     after = {
         "catalog_concept": pruning.remove_concepts(catalog, removed),
         **pruning.purge_references({t: tables[t] for t in DEPENDENT_TABLES}, removed),
@@ -91,6 +93,42 @@ def prune_orphan_subtrees(spark: SparkSession, location: str, *, output: str | N
     return _write_state_changes(spark, tables, after, output, "prune-orphans")
 
 
+def prune_empty_nodes(spark: SparkSession, location: str, *, output: str | None = None) -> DataFrame:
+    """Remove imported catalog rows below which no patient has any fact.
+
+    A row stays when it or any row below it holds facts or was not imported.
+    Writes the catalog without the others, and the dependent tables without the
+    rows that refer to them, as one new version, and returns the new catalog.
+    """
+    tables = _state(spark, location)
+    catalog = tables["catalog_concept"]
+    coded = read_table(spark, location, "condition_occurrence").select(
+        F.col("condition_concept_id").alias("descendant_concept_id")
+    ).distinct()
+    filled = (
+        read_table(spark, location, "vocab_ancestor")
+        .join(coded, "descendant_concept_id", "left_semi")
+        .select(F.col("ancestor_concept_id").alias("concept_id"))
+        .distinct()
+    )
+    imported = catalog_concepts(catalog.filter(F.col("ExternalParentId").isNotNull()))
+    empty = imported.join(filled, "concept_id", "left_anti").select("Id")
+    kept = materialize(catalog.join(empty, "Id", "left_anti").select(F.col("Id").alias("node")))
+    upwards = pruning.catalog_edges(catalog).select(F.col("child").alias("parent"), F.col("parent").alias("child"))
+    kept = kept.unionByName(reachable_nodes(upwards, kept)).distinct().withColumnRenamed("node", "Id")
+    removed = materialize(catalog.select("Id").join(kept, "Id", "left_anti"))
+    remaining = pruning.remove_concepts(catalog, removed)
+    lost = catalog.join(removed, "Id", "left_semi").select(F.col("ParentId").alias("Id")).distinct()
+    childless = lost.join(remaining.select(F.col("ParentId").alias("Id")), "Id", "left_anti").withColumn("_childless", F.lit(True))
+    after = {
+        "catalog_concept": remaining.join(childless, "Id", "left")
+        .withColumn("IsParent", F.col("IsParent") & F.col("_childless").isNull())
+        .select(*catalog.columns),
+        **pruning.purge_references({t: tables[t] for t in DEPENDENT_TABLES}, removed),
+    }
+    return write_tables(after, output or fresh_location(spark, "prune-empty"))["catalog_concept"]
+
+
 def delete_impact(spark: SparkSession, location: str) -> DataFrame:
     """For each hand-made node, the nodes and dependent rows deleting its children would remove.
 
@@ -151,7 +189,7 @@ def export_subtree(
     tables = _state(spark, location)
     catalog = tables["catalog_concept"]
     node = catalog.filter(F.col("Id") == importing.find_node(catalog, node_name)).select("Id")
-    ids = materialize(pruning.subtree_ids(catalog, node, max_depth=None))
+    ids = materialize(pruning.subtree_ids(catalog, node))
     exported = {
         "catalog_concept": catalog.join(ids, "Id", "left_semi"),
         **pruning.referencing_rows({t: tables[t] for t in DEPENDENT_TABLES}, ids),
@@ -562,7 +600,7 @@ def search_index_drift(spark: SparkSession, location: str) -> DataFrame:
 
 
 _WORDS_SQL = (
-    "list_sort(list_distinct(list_filter(string_split_regex(lower(coalesce(UiDisplayText, '')), '\\s+'), "
+    "list_sort(list_distinct(list_filter(string_split_regex(lower(coalesce(UiDisplayText, '')), '[^\\p{L}\\p{N}]+'), "
     "lambda w: w <> '')))"
 )
 
@@ -571,6 +609,28 @@ SELECT Id AS ConceptId, array_to_string({_WORDS_SQL}, ' ') AS JoinedTokens
 FROM catalog_concept WHERE len({_WORDS_SQL}) > 0
 """
 
+NON_EMPTY_CATALOG_SQL = """
+WITH RECURSIVE filled AS (
+  SELECT DISTINCT ancestor_concept_id AS c FROM vocab_ancestor
+  WHERE descendant_concept_id IN (SELECT condition_concept_id FROM condition_occurrence)
+),
+bare AS (
+  SELECT Id FROM catalog_concept
+  WHERE ExternalParentId IS NOT NULL AND regexp_matches(ExternalId, '^OMOP:[0-9]+:')
+    AND CAST(regexp_extract(ExternalId, '^OMOP:([0-9]+):', 1) AS BIGINT) NOT IN (SELECT c FROM filled)
+),
+keep(Id, ParentId) AS (
+  SELECT Id, ParentId FROM catalog_concept WHERE Id NOT IN (SELECT Id FROM bare)
+  UNION
+  SELECT c.Id, c.ParentId FROM catalog_concept c JOIN keep k ON k.ParentId = c.Id
+),
+ids AS (SELECT DISTINCT Id FROM keep),
+had AS (SELECT DISTINCT ParentId AS Id FROM catalog_concept WHERE ParentId IS NOT NULL AND Id NOT IN (SELECT Id FROM ids)),
+has AS (SELECT DISTINCT ParentId AS Id FROM catalog_concept WHERE ParentId IS NOT NULL AND Id IN (SELECT Id FROM ids))
+SELECT c.* REPLACE (IsParent AND NOT (c.Id IN (SELECT Id FROM had) AND c.Id NOT IN (SELECT Id FROM has)) AS IsParent)
+FROM catalog_concept c WHERE c.Id IN (SELECT Id FROM ids)
+"""
+
 SEARCH_INDEX_DRIFT_SQL = f"""
 WITH cur AS (
   SELECT Id AS ConceptId, array_to_string({_WORDS_SQL}, ' ') AS current_tokens

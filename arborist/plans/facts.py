@@ -96,11 +96,8 @@ def yearly_prevalence(
         "condition_concept_id", "person_id", "condition_occurrence_id",
         F.year("condition_start_date").alias("year"),
     )
-    under = membership.facts_under(facts, _ancestor(spark, location), _categories(spark, categories))
-    return under.groupBy(F.col("ancestor_concept_id").alias("concept_id"), "year").agg(
-        F.countDistinct("person_id").alias("person_count"),
-        F.countDistinct("condition_occurrence_id").alias("occurrence_count"),
-    )
+    counts = membership.rollup_counts(facts, _ancestor(spark, location), _categories(spark, categories), by=("year",))
+    return counts.select("concept_id", "year", "person_count", "occurrence_count")
 
 
 def top_concepts_by_persons(spark: SparkSession, location: str, *, top: int = 20) -> DataFrame:
@@ -127,24 +124,33 @@ def concept_co_occurrence(
 ) -> DataFrame:
     """Patients having conditions in both categories, for every pair of categories.
 
-    Facts are first reduced to distinct (concept, patient) pairs, so a hot
-    concept's repeated rows collapse map-side before any shuffle.  Each
-    patient then carries at most one row per category, so the self-join on
-    patient yields at most (categories choose 2) rows per patient.
+    Each patient's facts are reduced to the set of categories they lie in, and
+    patients with equal sets are counted together.  Pairs are then listed from
+    those few sets, not from patients.
     """
-    facts = _facts(spark, location).select("condition_concept_id", "person_id").distinct()
-    has = (
-        membership.facts_under(facts, _ancestor(spark, location), _categories(spark, categories))
-        .select("person_id", F.col("ancestor_concept_id").alias("category"))
+    below = membership.closure_pairs(_ancestor(spark, location)).join(
+        _categories(spark, categories).withColumnRenamed("concept_id", "ancestor_concept_id"), "ancestor_concept_id", "left_semi"
+    )
+    lies_in = below.groupBy(F.col("descendant_concept_id").alias("condition_concept_id")).agg(
+        F.collect_set("ancestor_concept_id").alias("categories")
+    )
+    sets = (
+        _facts(spark, location)
+        .select("condition_concept_id", "person_id")
         .distinct()
+        .join(lies_in, "condition_concept_id")
+        .select("person_id", F.explode("categories").alias("category"))
+        .groupBy("person_id")
+        .agg(F.array_sort(F.collect_set("category")).alias("found"))
+        .groupBy("found")
+        .agg(F.count(F.lit(1)).alias("persons"))
     )
-    a = has.select("person_id", F.col("category").alias("category_a"))
-    b = has.select("person_id", F.col("category").alias("category_b"))
     return (
-        a.join(b, "person_id")
+        sets.select("found", "persons", F.explode("found").alias("category_a"))
+        .select("category_a", "persons", F.explode("found").alias("category_b"))
         .filter(F.col("category_a") < F.col("category_b"))
         .groupBy("category_a", "category_b")
-        .agg(F.count(F.lit(1)).alias("person_count"))
+        .agg(F.sum("persons").alias("person_count"))
     )
 
 
@@ -153,6 +159,34 @@ def dedupe_condition_facts(spark: SparkSession, location: str) -> DataFrame:
     return latest_deliveries(_facts(spark, location))
 
 
+def condition_eras(spark: SparkSession, location: str, *, gap_days: int = 30) -> DataFrame:
+    """Continuous eras of one condition per patient, bridging gaps of up to ``gap_days``.
+
+    Counts the latest delivery of each occurrence, without facts coded 0.  A fact
+    with no end, or one before its start, lasts its first day.  Facts of one patient
+    and concept are read once in order of their start: a new era begins where the
+    latest end so far lies more than the gap back.
+    """
+    patient = ["person_id", "condition_concept_id"]
+    start, end = F.col("condition_start_date"), F.col("condition_end_date")
+    facts = latest_deliveries(_facts(spark, location)).filter("condition_concept_id != 0")
+    facts = facts.select(*patient, start.alias("start"), F.greatest(start, end).alias("end"))
+    in_order = Window.partitionBy(*patient).orderBy("start", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.coalesce(F.datediff("start", reached) > gap_days, F.lit(True)).cast("int")
+    return (
+        facts.withColumn("begins", begins)
+        .withColumn("era", F.sum("begins").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy(*patient, "era")
+        .agg(
+            F.min("start").alias("condition_era_start_date"),
+            F.max("end").alias("condition_era_end_date"),
+            F.count(F.lit(1)).alias("condition_occurrence_count"),
+        )
+        .drop("era")
+    )
+
+
 def late_arriving_facts(spark: SparkSession, location: str, *, late_after_days: int = 30) -> DataFrame:
     """Per arrival month: deliveries, deliveries more than 30 days late, and the largest lag."""
     lag = _lag_days()
@@ -449,6 +483,26 @@ SELECT * EXCLUDE (rn) FROM (
 ) WHERE rn = 1
 """
 
+CONDITION_ERAS_SQL = f"""
+WITH f AS (
+  SELECT person_id, condition_concept_id, condition_start_date AS s,
+         greatest(condition_start_date, coalesce(condition_end_date, condition_start_date)) AS e
+  FROM ({LATEST_DELIVERIES_SQL}) WHERE condition_concept_id <> 0
+),
+g AS (
+  SELECT *, coalesce(s - max(e) OVER (PARTITION BY person_id, condition_concept_id ORDER BY s, e
+                                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) > 30, TRUE) AS begins
+  FROM f
+),
+n AS (
+  SELECT *, sum(CAST(begins AS INTEGER)) OVER (PARTITION BY person_id, condition_concept_id ORDER BY s, e
+                                               ROWS UNBOUNDED PRECEDING) AS era FROM g
+)
+SELECT person_id, condition_concept_id, min(s) AS condition_era_start_date, max(e) AS condition_era_end_date,
+       count(*) AS condition_occurrence_count
+FROM n GROUP BY person_id, condition_concept_id, era
+"""
+
 LATE_ARRIVALS_SQL = """
 SELECT CAST(date_trunc('month', loaded_at) AS DATE) AS arrival_month, count(*) AS all_rows,
        count(*) FILTER (WHERE date_diff('day', condition_start_date, CAST(loaded_at AS DATE)) > 30) AS late_rows,

@@ -14,10 +14,13 @@ from arborist.operators import graph, vocabulary
 from arborist.operators import release as release_ops
 from arborist.session import fresh_location, materialize
 from arborist.sources.schemas import SCHEMAS
-from arborist.sources.tables import conform, read_table, table_path, write_tables
+from arborist.sources.tables import conform, has_table, read_table, table_path, write_tables
 
 TOP_CONCEPT = 10000
 
+# Table of replaced concept rows that merging a release writes.
+HISTORY = "vocab_concept_history"
+
 
 def _vocabulary(spark: SparkSession, location: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, location, "vocab_concept"), read_table(spark, location, "vocab_relationship")
@@ -252,23 +255,30 @@ def load_vocabulary(spark: SparkSession, location: str, *, output: str | None =
 def merge_vocabulary_release(
     spark: SparkSession,
     location: str,
-    release_location: str,
     *,
+    release_location: str | None = None,
+    release_prefix: str = "next_",
     release_date: str = "2026-01-01",
     output: str | None = None,
 ) -> DataFrame:
     """Upsert a vocabulary release into the current tables, keeping concept history.
 
+    The release's tables lie in ``release_location``, by default beside the
+    current ones, under their names after ``release_prefix``.  History that
+    earlier merges wrote to ``location`` is carried on.
     Writes the merged concept, relationship and ancestor tables and the
     ``vocab_concept_history`` of replaced concept rows as one new version,
     and reports per table the keys added, changed, unchanged and kept.
     """
     names = tuple(release_ops.RELEASE_KEYS)
     current = {n: read_table(spark, location, n) for n in names}
-    release = {n: read_table(spark, release_location, n) for n in names}
-    result = release_ops.merge_release(current, release, release_date)
+    release = {
+        n: conform(read_table(spark, release_location or location, release_prefix + n), n) for n in names
+    }
+    earlier = read_table(spark, location, HISTORY) if has_table(spark, location, HISTORY) else None
+    result = release_ops.merge_release(current, release, release_date, earlier)
     output = output or fresh_location(spark, "vocabulary-release")
-    write_tables({**result.tables, "vocab_concept_history": result.concept_history}, output)
+    write_tables({**result.tables, HISTORY: result.concept_history}, output)
     return result.changes
 
 

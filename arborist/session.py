@@ -82,10 +82,11 @@ def store_level_counts(
 def fresh_location(spark: SparkSession, label: str) -> str:
     """A folder name that no run has used yet, for a job's written output.
 
-    It lies under ``spark.arborist.outputDir`` when that is set, else under the
-    checkpoint folder.  Nothing is created here; writers create the folder.
+    It lies under ``spark.arborist.outputDir`` when that is set, else in the
+    session's warehouse, so that clearing checkpoints deletes no result.
+    Nothing is created here; writers create the folder.
     """
     base = spark.conf.get(OUTPUT_DIR_CONF, None)
     if not base:
-        base = checkpoint_root(spark) + "/arborist-output"
+        base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/arborist-output"
     return f"{base.rstrip('/')}/{label}-{uuid.uuid4().hex}"

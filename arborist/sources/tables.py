@@ -3,8 +3,9 @@
 Tables live in one folder per data set, one Parquet file or folder per table
 named ``<table>.parquet``.  Parquet cannot be updated in place, so every job
 that changes tables writes a new data set folder; a set of tables written
-together becomes visible to :func:`read_tables` only once all of them are
-complete, which is marked by a small manifest written last.
+together becomes readable only once all of them are complete: a marker is
+written before the first table and a manifest after the last, and reading from a
+folder that has the one but not the other is refused.  Raw folders have neither.
 """
 
 from __future__ import annotations
@@ -17,12 +18,38 @@ from pyspark.sql import functions as F
 from arborist.sources.schemas import REQUIRED, SCHEMAS
 
 MANIFEST = "_tables.json"
+STARTED = "_started.json"
+
+# Session setting that names the last version this session completed.
+LAST_VERSION_CONF = "spark.arborist.lastVersion"
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    file = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return file.getFileSystem(spark._jsc.hadoopConfiguration()).exists(file)
+
+
+def require_complete(spark: SparkSession, location: str) -> None:
+    """Raise ``ValueError`` if ``location`` is a version whose writing has not ended."""
+    folder = location.rstrip("/")
+    if _exists(spark, f"{folder}/{STARTED}") and not _exists(spark, f"{folder}/{MANIFEST}"):
+        raise ValueError(f"{location} holds an unfinished version")
+
+
+def last_version(spark: SparkSession) -> str | None:
+    """The folder of the last version that :func:`write_tables` completed in this session."""
+    return spark.conf.get(LAST_VERSION_CONF, None)
 
 
 def table_path(location: str, name: str) -> str:
     return f"{location.rstrip('/')}/{name}.parquet"
 
 
+def has_table(spark: SparkSession, location: str, name: str) -> bool:
+    """Whether a data set folder holds a Parquet table of this name."""
+    return _exists(spark, table_path(location, name))
+
+
 def conform(df: DataFrame, name: str) -> DataFrame:
     """Check the required columns of table ``name`` and cast declared columns.
 
@@ -51,8 +78,9 @@ def read_table(spark: SparkSession, location: str, name: str, format: str = "par
     Parquet is read at ``<location>/<name>.parquet``.  Other formats are read
     at ``<location>/<name>.<format>``: ORC with its own schema, JSON with the
     declared schema, CSV by header names as text.  Nothing is inferred; the
-    declared columns are then cast by name.
+    declared columns are then cast by name.  An unfinished version is refused.
     """
+    require_complete(spark, location)
     if format == "parquet":
         df = spark.read.parquet(table_path(location, name))
         return conform(df, name) if name in SCHEMAS else df
@@ -76,16 +104,19 @@ def write_tables(tables: Mapping[str, DataFrame], location: str) -> dict[str, Da
     """Write tables into a new data set folder and return them read back.
 
     Each table goes to ``<location>/<name>.parquet`` with mode ``errorifexists``,
-    so an existing version is never overwritten.  The manifest is written after
-    the last table; until then the folder is an incomplete version.
+    so an existing version is never overwritten.  Until the manifest is written
+    after the last table, readers refuse the folder; then :func:`last_version`
+    names it.
     """
     if not tables:
         return {}
     spark = next(iter(tables.values())).sparkSession
+    names = spark.createDataFrame([(name,) for name in tables], "table_name string").coalesce(1)
+    names.write.mode("errorifexists").json(f"{location.rstrip('/')}/{STARTED}")
     for name, df in tables.items():
         df.write.mode("errorifexists").parquet(table_path(location, name))
-    manifest = spark.createDataFrame([(name,) for name in tables], "table_name string")
-    manifest.coalesce(1).write.mode("errorifexists").json(f"{location.rstrip('/')}/{MANIFEST}")
+    names.write.mode("errorifexists").json(f"{location.rstrip('/')}/{MANIFEST}")
+    spark.conf.set(LAST_VERSION_CONF, location)
     return {name: spark.read.parquet(table_path(location, name)) for name in tables}
 
 

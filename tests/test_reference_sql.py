@@ -11,11 +11,17 @@ import pytest
 from arborist.plans import catalog as C
 from arborist.plans import facts as Fa
 from arborist.plans import imports as I
+from arborist.plans import releases as R
 from arborist.plans import vocabulary as V
 
 from .conftest import assert_same_rows, data_dir, duck
 
 PAIRS = {
+    "vocabulary_release_diff": (R.vocabulary_release_diff, R.RELEASE_DIFF_SQL),
+    "release_cohort_changes": (R.release_cohort_changes, R.COHORT_CHANGES_SQL),
+    "saved_queries_at_risk": (R.saved_queries_at_risk, R.QUERIES_AT_RISK_SQL),
+    "condition_eras": (Fa.condition_eras, Fa.CONDITION_ERAS_SQL),
+    "prune_empty_nodes": (C.prune_empty_nodes, C.NON_EMPTY_CATALOG_SQL),
     "reachable_edges": (I.reachable_edges, I.REACHABLE_EDGES_SQL),
     "reachable_edges_filtered": (I.reachable_edges_filtered, I.REACHABLE_EDGES_FILTERED_SQL),
     "hierarchy_edges": (I.hierarchy_edges, I.HIERARCHY_EDGES_SQL),
