@@ -80,21 +80,41 @@ def run_to_end(*queries: tuple[DataFrame, str, str], mode: str = "update") -> No
         query.awaitTermination()
 
 
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except Exception as err:  # nothing has been written there yet
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return None
+        raise
+
+
 def current_state(spark: SparkSession, sink: str, keys: Sequence[str], schema: str) -> DataFrame:
     """The latest changelog row per key: the current result of a streaming job.
 
-    A ``max`` over (batch id, row) per key is combined map-side.  An empty or
-    missing changelog yields an empty result with ``schema``.
+    Each call that finds new micro-batches merges them into the snapshot that the
+    call before it left beside the changelog, and leaves a new one.  Earlier
+    micro-batches are not read again, however long the stream has run.  A ``max``
+    over (batch id, row) per key is combined map-side.  Without any micro-batch
+    the result is empty and has ``schema``.
     """
-    try:
-        log = spark.read.parquet(sink)
-    except Exception as err:  # no batch has produced rows yet
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
+    log, kept = _read_or_none(spark, sink), _read_or_none(spark, f"{sink}-snapshots")
+    if log is None:
+        return spark.createDataFrame([], schema)
+    done = kept.agg(F.max("upto")).first()[0] if kept is not None else None
+    if done is not None:
+        kept, log = kept.filter(F.col("upto") == done).drop("upto"), log.filter(F.col("batch_id") > done)
+    last = log.agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return spark.createDataFrame([], schema) if kept is None else kept
     values = [c for c in log.columns if c not in keys and c != "batch_id"]
+    if done is not None:
+        log = log.unionByName(kept.withColumn("batch_id", F.lit(done)))
     latest = log.groupBy(*keys).agg(F.max(F.struct("batch_id", *values)).alias("_latest"))
-    return latest.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in values])
+    latest.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in values]).write.mode("overwrite").parquet(
+        f"{sink}-snapshots/upto={last}"
+    )
+    return spark.read.parquet(f"{sink}-snapshots/upto={last}")
 
 
 def _accepted() -> Column:
