@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arborist.errors import HierarchyError
@@ -224,7 +224,8 @@ def relink(catalog: DataFrame) -> DataFrame:
     as ``ExternalId``; the target itself never counts.  A candidate added at
     the target's own time wins, else the earliest; ties go to the smallest id.
     Each choice is a best and second-best per key, so a target that is its
-    own best candidate falls back to the next one.
+    own best candidate falls back to the next one.  Every task passes on at
+    most two candidates of a key, however many rows hold it.
     """
     holders = catalog.filter(F.col("ExternalId").isNotNull()).select(
         F.col("ExternalId").alias("_key"), F.col("AddDateTime").alias("_time"), F.col("Id").alias("_cid")
@@ -232,10 +233,10 @@ def relink(catalog: DataFrame) -> DataFrame:
     order = _earliest("_time", "_cid")
 
     def best_two(keys: list[str]) -> DataFrame:
-        first = holders.groupBy(*keys).agg(F.min(order).alias("_b1"))
-        rest = holders.join(first, keys).filter(F.col("_cid") != F.col("_b1._id")).drop("_b1")
-        second = rest.groupBy(*keys).agg(F.min(order).alias("_b2"))
-        return first.join(second, keys, "left")
+        ranked = holders.withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(order)))
+        return ranked.filter("_rank <= 2").groupBy(*keys).agg(
+            *[F.min(F.when(F.col("_rank") == i, order)).alias(f"_b{i}") for i in (1, 2)]
+        )
 
     overall = best_two(["_key"]).select("_key", F.col("_b1._id").alias("_o1"), F.col("_b2._id").alias("_o2"))
     same_time = best_two(["_key", "_time"]).select(

@@ -294,7 +294,8 @@ def load_catalog_state(spark: SparkSession, location: str) -> DataFrame:
 
     Fails on a missing required column or a NULL or repeated catalog id.
     Reports per table the rows, NULL references and references to no
-    catalog id.
+    catalog id.  Rows are counted per reference before they meet the catalog,
+    so neither NULLs nor a popular id gather in one task.
     """
     tables = _state(spark, location)
     catalog = tables["catalog_concept"]
@@ -311,7 +312,7 @@ def load_catalog_state(spark: SparkSession, location: str) -> DataFrame:
     for table in CATALOG_STATE_TABLES:
         df = tables[table]
         cols = ("ParentId",) if table == "catalog_concept" else reference_columns(table)
-        flagged = df.select(*cols)
+        flagged = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
         unknown_terms = []
         for i, col in enumerate(cols):
             k = ids.withColumnRenamed("_known", f"_k{i}").withColumnRenamed("_hit", f"_hit{i}")
@@ -321,9 +322,10 @@ def load_catalog_state(spark: SparkSession, location: str) -> DataFrame:
         is_unknown = reduce(lambda a, b: a | b, unknown_terms)
         parts.append(
             flagged.agg(
-                F.count(F.lit(1)).alias("row_count"),
-                F.count(F.when(is_null, 1)).alias("null_refs"),
-                F.count(F.when(is_unknown, 1)).alias("unknown_refs"),
+                *[
+                    F.coalesce(F.sum(F.when(rows, F.col("_n"))), F.lit(0)).alias(name)
+                    for name, rows in (("row_count", F.lit(True)), ("null_refs", is_null), ("unknown_refs", is_unknown))
+                ]
             ).select(F.lit(table).alias("table_name"), "row_count", "null_refs", "unknown_refs")
         )
     return reduce(lambda a, b: a.unionByName(b), parts)
