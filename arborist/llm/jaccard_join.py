@@ -6,7 +6,8 @@ Jaccard similarity reaches a threshold.  The join treats sets by size:
 * Light sets are small.  Two sets of known sizes link exactly when they share a
   subset of a known size, so every such subset is enumerated and becomes a key.
 * Heavy sets would have too many subsets.  They are posted to inverted lists
-  under their rarest shingles only: so many that two linked sets must meet.
+  under their rarest shingles only: so many that two linked sets must meet in
+  several lists.
 
 The boundary is the size up to which enumerating costs less than scanning lists
 of the length that the corpus has.  Rarity comes from a count of all shingles
@@ -32,7 +33,7 @@ from pyspark.sql import functions as F
 
 from arborist.llm.components import connected_components
 from arborist.llm.shingles import chunks, mix, shingle_sets
-from arborist.llm.tables import count_rows, flat_bytes, total_counts, without
+from arborist.llm.tables import Marks, count_rows, flat_bytes, stored, total_counts, without
 from arborist.session import materialize
 
 # Cells of the table in which shingles are counted, in rows of _ROW cells.
@@ -42,6 +43,10 @@ _ROW = 1 << 10
 # Largest set that may be enumerated, whatever the lists cost.
 _MOST_LIGHT = 24
 
+# Rare shingles that two heavy sets must share before they are compared.  Each
+# set is posted under as many more shingles, so no linked pair shares fewer.
+SHARED = 4
+
 # Rounds in which the members of a list are compared with one hub.
 HUB_ROUNDS = 2
 
@@ -65,7 +70,7 @@ def light_boundary(list_length: float, percent: int) -> int:
     """The largest size at which enumerating subsets costs no more than scanning lists."""
     light = 0
     for size in range(1, _MOST_LIGHT + 1):
-        scanned = (size - least_prefix(size, percent) + 1) * (1 + list_length)
+        scanned = (size - least_prefix(size, percent) + SHARED) * (1 + list_length)
         if subset_count(size, percent) > scanned:
             break
         light = size
@@ -114,7 +119,7 @@ def _post(words: int, percent: int, light: int, rarity):
         keys, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
         if size >= posted_from:
             order = np.lexsort((own, rarity.value[(own % np.uint64(CELLS)).astype(np.int64)]))
-            keys.append(own[order[:size - least_prefix(size, percent) + 1]])
+            keys.append(own[order[:size - least_prefix(size, percent) + SHARED]])
             places.append(np.arange(len(keys[-1])))
         if size <= light:
             for other in partner_sizes(size, percent):
@@ -150,17 +155,25 @@ def _post(words: int, percent: int, light: int, rarity):
     return run
 
 
-def _sets(words: int):
-    """A task that turns texts into their sorted shingle sets."""
+def _sets(words: int, marks: Marks):
+    """A task that turns texts with a marked id into their sorted shingle sets."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(pa.array(marks.of(batch.column(0).to_numpy())))
             sets = [own.view(np.int64) for _, own in _texts(batch, 1, words)]
             yield pa.record_batch({"id": batch.column(0), "shingles": pa.array(sets, pa.list_(pa.int64()))})
 
     return run
 
 
+def _sets_of(ids: DataFrame, source: DataFrame, words: int) -> DataFrame:
+    """The shingle sets of these ids; only sets are moved, not texts."""
+    marks = Marks(F.col("id"), ids)
+    sets = source.filter("id is not null").mapInArrow(_sets(words, marks), "id long, shingles array<long>")
+    return stored(sets.join(ids, "id", "left_semi"), "shingle-sets")
+
+
 def _may_link(percent: int, a: str = "a", b: str = "b") -> Column:
     """Whether the sizes of two posted sets, and their places in the shared list, allow a link."""
     left, right = F.col(f"{a}.size"), F.col(f"{b}.size")
@@ -169,12 +182,8 @@ def _may_link(percent: int, a: str = "a", b: str = "b") -> Column:
     return (F.least(left, right) * 100 >= F.greatest(left, right) * percent) & (enough | (F.col(f"{a}.place") < 0))
 
 
-def _confirm(pairs: DataFrame, documents: DataFrame, words: int, percent: int) -> DataFrame:
+def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose similarity reaches the threshold, by their whole sets."""
-    ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    sets = materialize(
-        documents.join(ids, "id", "left_semi").select("id", "text").mapInArrow(_sets(words), "id long, shingles array<long>")
-    )
     both = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
     shared = F.size(F.array_intersect("left", "right"))
     return both.filter(shared * (100 + percent) >= F.lit(percent) * (F.size("left") + F.size("right"))).select("a", "b")
@@ -198,18 +207,20 @@ def link_texts(
     # Mean length of the list that a shingle lies in, less what shared cells add by chance.
     list_length = max(0.0, float((counts.astype(float) ** 2).sum() / total - total / CELLS))
     light = light_boundary(list_length, percent)
-    # Classes of rarity: coarse, so that chance in the counts does not reorder rare shingles.
-    rarity = documents.sparkSession.sparkContext.broadcast(np.ceil(2 * np.log2(counts + 1)).astype(np.uint8))
-    posted = materialize(
-        source.mapInArrow(_post(words, percent, light, rarity), "id long, size long, same binary, keys array<long>, places array<int>")
+    rarity = documents.sparkSession.sparkContext.broadcast(np.minimum(counts, 2**32 - 1).astype(np.uint32))
+    posted = stored(
+        source.mapInArrow(_post(words, percent, light, rarity), "id long, size long, same binary, keys array<long>, places array<int>"),
+        "posted-texts",
     )
     first = posted.filter("size > 0 and id is not null").groupBy("same", "size").agg(F.min("id").alias("first"))
-    lists = materialize(
+    entries = (
         posted.join(first.select(F.col("first").alias("id")), "id", "left_semi")
-        .select("id", "size", F.explode(F.arrays_zip("keys", "places")).alias("x"))
+        .select("id", F.col("size").cast("int").alias("size"), F.explode(F.arrays_zip("keys", "places")).alias("x"))
         .select(F.col("x.keys").alias("list"), "id", "size", F.col("x.places").alias("place"))
-        .dropDuplicates(["list", "id"])
+        .repartition("list")  # serves both the count and the join
     )
+    shared = entries.groupBy("list").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high")
+    lists = stored(entries.join(shared.select("list"), "list", "left_semi"), "shared-lists")
     links = _link_lists(lists, source, words, percent)
     groups = connected_components(links)
     summary = (
@@ -228,6 +239,7 @@ def _link_lists(lists: DataFrame, source: DataFrame, words: int, percent: int) -
     member = F.struct("id", "size", "place")
     groups = lists.select(F.col("id").alias("node"), F.col("id").alias("component")).limit(0)
     tried = links = groups.toDF("a", "b")
+    sets = None
     open_lists = lists.withColumn("component", F.col("id"))
     for turn in range(HUB_ROUNDS + 1):
         several = open_lists.groupBy("list").agg(
@@ -239,20 +251,33 @@ def _link_lists(lists: DataFrame, source: DataFrame, words: int, percent: int) -
             met = open_lists.join(several.select("list", "hub"), "list").filter(F.col("component") != F.col("hub.component"))
             met = met.select(F.col("hub.m").alias("a"), member.alias("b"))
         else:
-            rest = materialize(open_lists.join(several.select("list"), "list", "left_semi"))
+            rest = stored(open_lists.join(several.select("list"), "list", "left_semi"), "open-lists")
             other = rest.select("list", member.alias("b"), F.col("component").alias("other"))
             met = rest.select("list", member.alias("a"), "component").join(other, "list").filter("component < other").select("a", "b")
-        pairs = met.filter(_may_link(percent)).select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b"))
-        pairs = materialize(pairs.distinct().join(tried, ["a", "b"], "left_anti"))
+        # One shared subset proves a link; of rare shingles it takes several.
+        proof = F.when(F.col("a.place") < 0, SHARED).otherwise(1)
+        pairs = (
+            met.filter(_may_link(percent))
+            .select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b"), proof.alias("proof"))
+            .groupBy("a", "b")
+            .agg(F.sum("proof").alias("proof"))
+            .filter(F.col("proof") >= SHARED)
+            .select("a", "b")
+        )
+        pairs = stored(pairs.join(tried, ["a", "b"], "left_anti"), "text-pairs")
         if pairs.isEmpty():
             if turn < HUB_ROUNDS:
                 continue
             break
-        links = materialize(links.unionByName(_confirm(pairs, source, words, percent)))
+        ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+        if sets is None:
+            sets = _sets_of(ids, source, words)
+        elif not (more := materialize(ids.join(sets.select("id"), "id", "left_anti"))).isEmpty():
+            sets = sets.unionByName(_sets_of(more, source, words))
+        links = stored(links.unionByName(_confirm(pairs, sets, percent)), "text-links")
         if turn < HUB_ROUNDS:
             tried = tried.unionByName(pairs)
             groups = connected_components(links)
-            open_lists = materialize(
-                lists.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
-            )
+            open_lists = lists.join(groups.withColumnRenamed("node", "id"), "id", "left")
+            open_lists = stored(open_lists.withColumn("component", F.coalesce("component", "id")), "grouped-lists")
     return links

@@ -13,7 +13,7 @@ anchor.  Where those differ, the interval is extended as far left as each part o
 it agrees; what results are the maximal repeats, each with all its occurrences.
 All but the earliest occurrence are removed.
 
-Anchors that occur once are dropped before any text is moved, and occurrences
+Anchors that occur once are dropped before any bytes are moved, and occurrences
 with the same surroundings are one class with a first member.  Classes of an
 anchor that are too many for one task are compared window by window in a grouped
 minimum instead.
@@ -29,8 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arborist.llm.shingles import mix
-from arborist.llm.tables import flat_bytes
-from arborist.session import materialize
+from arborist.llm.tables import Marks, flat_bytes, stored
 
 # Most classes of one anchor whose common prefixes a single task compares.
 GROUP_LIMIT = 20_000
@@ -42,17 +41,33 @@ def anchor_sizes(length: int) -> tuple[int, int]:
     return length - window + 1, window
 
 
-def anchors(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+class ByteHashes:
+    """Hashes of any range of a text's bytes, from those of all ranges of 1, 2, 4, ... bytes."""
+
+    def __init__(self, text: np.ndarray, longest: int):
+        self.text, self.levels = text, [mix(text.astype(np.uint64) + np.uint64(1))]
+        while 2 ** len(self.levels) <= min(longest, len(text)):
+            h, half = self.levels[-1], 2 ** (len(self.levels) - 1)
+            self.levels.append(self._join(h[:-half], h[half:]))
+
+    @staticmethod
+    def _join(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return left * np.uint64(0x9E3779B97F4A7C15) ^ (right + (right >> np.uint64(29)))
+
+    def ranges(self, start: np.ndarray, size: int) -> np.ndarray:
+        """Hashes of the ``size`` bytes from each start."""
+        level = size.bit_length() - 1
+        h = self.levels[level]
+        return mix(self._join(h[start], h[start + size - 2**level]) + np.uint64(size))
+
+
+def anchors(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, ByteHashes]:
     """The anchors of a text and their hashes; every ``length`` bytes hold at least one."""
-    if len(text) < length:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
     size, window = anchor_sizes(length)
-    h, covered = mix(text.astype(np.uint64) + np.uint64(1)), 1
-    while covered < size:
-        step = min(covered, size - covered)
-        h = h[:-step] * np.uint64(0x9E3779B97F4A7C15) ^ (h[step:] + (h[step:] >> np.uint64(29)))
-        covered += step
-    h = mix(h)
+    hashes = ByteHashes(text, window - 1 + length)
+    if len(text) < length:
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64), hashes
+    h = hashes.ranges(np.arange(len(text) - size + 1), size)
     lowest, step = h, 1
     while step < window:
         lowest = np.minimum(lowest[:-step], lowest[step:])
@@ -64,28 +79,60 @@ def anchors(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
         highest = np.maximum(highest[:-step], highest[step:])
         step *= 2
     at = np.flatnonzero(highest == h)
-    return at, h[at]
+    return at, h[at], hashes
 
 
 def _find_anchors(length: int):
-    """A task that lists the anchors of each text."""
+    """A task that lists the anchors of each text, with a hash of all bytes that may matter around each."""
+    _, window = anchor_sizes(length)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = flat_bytes(batch.column(1))
-            found = [anchors(data[offsets[i]:offsets[i + 1]], length) for i in range(batch.num_rows)]
-            counts = [len(at) for at, _ in found]
+            found = []
+            for i in range(batch.num_rows):
+                text = data[offsets[i]:offsets[i + 1]]
+                at, h, hashes = anchors(text, length)
+                left = np.minimum(at, window - 1)
+                size = left + np.minimum(length, len(text) - at)
+                same = np.zeros(len(at), np.uint64)
+                for n in np.unique(size):
+                    same[size == n] = hashes.ranges((at - left)[size == n], int(n))
+                found.append((np.full(len(at), i), at, h, same ^ mix(left.astype(np.uint64)), size))
+            row, at, h, same, size = (np.concatenate(c) for c in zip(*found)) if found else np.zeros((5, 0), np.int64)
             yield pa.record_batch(
                 {
-                    "id": batch.column(0).take(pa.array(np.repeat(np.arange(len(counts)), counts))),
-                    "at": pa.array(np.concatenate([at for at, _ in found] or [np.zeros(0, np.int64)]).astype(np.int32)),
-                    "anchor": pa.array(np.concatenate([h for _, h in found] or [np.zeros(0, np.uint64)]).view(np.int64)),
+                    "id": batch.column(0).take(pa.array(row.astype(np.int64))),
+                    "at": pa.array(at.astype(np.int32)),
+                    "anchor": pa.array(h.view(np.int64)),
+                    "same": pa.array(same.view(np.int64)),
+                    "size": pa.array(size.astype(np.int32)),
                 }
             )
 
     return run
 
 
+def _read_around(length: int, marks: Marks):
+    """A task that returns the bytes around each marked anchor: ``left`` before it and ``length`` from it on."""
+    _, window = anchor_sizes(length)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, data, rows = batch.column(0).to_pylist(), batch.column(1).to_pylist(), []
+            for key, text in zip(ids, data):
+                at, h, _ = anchors(np.frombuffer(text or b"", np.uint8), length)
+                wanted = marks.of((np.array([key]) << 21) ^ at ^ h.view(np.int64))
+                for place, anchor in zip(at[wanted].tolist(), h[wanted].view(np.int64).tolist()):
+                    left = min(place, window - 1)
+                    rows.append((key, place, anchor, left, text[place - left:place + length]))
+            columns = zip(*rows) if rows else [[]] * 5
+            kinds = {"id": pa.int64(), "at": pa.int32(), "anchor": pa.int64(), "left": pa.int32(), "around": pa.binary()}
+            yield pa.record_batch({n: pa.array(c, k) for (n, k), c in zip(kinds.items(), columns)})
+
+    return run
+
+
 def common_prefix(a: bytes, b: bytes) -> int:
     """How many bytes two strings have in common at their start."""
     n = min(len(a), len(b))
@@ -188,42 +235,46 @@ def repeated_spans(documents: DataFrame, *, key: str = "doc_id", text: str = "te
     A byte is in a span if a string of ``length`` bytes around it also starts
     earlier: in a row with a smaller ``key`` or further up in the same text.
     """
-    size, window = anchor_sizes(length)
-    source = documents.select(F.col(key).cast("long").alias("id"), F.col(text).cast("binary").alias("text")).filter("id is not null")
-    found = source.mapInArrow(_find_anchors(length), "id long, at int, anchor long").repartition("anchor")
-    repeated = found.join(found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("anchor"), "anchor")
-    places = repeated.groupBy("id").agg(F.collect_list(F.struct("at", "anchor")).alias("places"))
+    _, window = anchor_sizes(length)
+    source = _texts(documents, key, text)
+    place = F.struct("id", "at")
+    found = source.mapInArrow(_find_anchors(length), "id long, at int, anchor long, same long, size int").repartition("anchor")
+    # Both sides read the same columns, so the anchors are shuffled once.
+    repeated = found.groupBy("anchor").agg(F.min(F.struct("id", "at", "same", "size")).alias("a"), F.max(F.struct("id", "at", "same", "size")).alias("b"))
+    around = stored(found.join(repeated.filter("a != b").select("anchor"), "anchor"), "repeated-anchors")
+    classes = stored(around.groupBy("anchor", "same").agg(F.min(place).alias("first")), "anchor-classes")
+    several = classes.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    members = classes.join(several, "anchor").select("first.id", "first.at", "anchor", "n")
+    marks = Marks(F.shiftleft("id", 21).bitwiseXOR(F.col("at").cast("long")).bitwiseXOR(F.col("anchor")), members)
+    members = source.mapInArrow(
+        _read_around(length, marks), "id long, at int, anchor long, left int, around binary"
+    ).join(members, ["id", "at", "anchor"])
     left = F.least(F.col("at"), F.lit(window - 1))
-    around = materialize(
-        source.join(places, "id")
-        .select("id", "text", F.inline("places"))
-        .select("id", "at", "anchor", left.alias("left"), F.substring("text", F.col("at") - left + 1, left + length).alias("around"))
-    )
-    same = ["anchor", "left", "same"]
-    around = around.withColumn("same", F.xxhash64("around"))
-    classes = around.groupBy(same).agg(F.min(F.struct("id", "at", "around")).alias("first")).select(*same, "first.*")
-    classes = materialize(classes)
-    sizes = classes.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    several = classes.join(sizes, "anchor")
-    small = several.filter(F.col("n") <= group_limit).select("anchor", "id", "at", "left", "around")
     reach = (
-        small.repartition("anchor")
+        members.filter(F.col("n") <= group_limit)
+        .select("anchor", "id", "at", "left", "around")
+        .repartition("anchor")
         .sortWithinPartitions("anchor")
         .mapInArrow(_compare(length), "id long, at int, back int, ahead int")
-        .unionByName(_by_window(several.filter(F.col("n") > group_limit), length))
     )
+    if not several.filter(F.col("n") > group_limit).isEmpty():
+        reach = reach.unionByName(_by_window(members.filter(F.col("n") > group_limit), length))
     firsts = reach.select("id", (F.col("at") - F.col("back")).alias("start"), (F.col("at") + F.col("ahead")).alias("stop"))
     # A later member of a class repeats all that surrounds it.
-    begin = F.col("at") - F.col("left")
     later = (
-        around.select("id", "at", *same, F.octet_length("around").alias("size"))
-        .join(classes.select(*same, F.struct("id", "at").alias("first")), same)
-        .filter((F.struct("id", "at") != F.col("first")) & (F.col("size") >= length))
-        .select("id", begin.alias("start"), (begin + F.col("size")).alias("stop"))
+        around.filter(F.col("size") >= length)
+        .join(classes, ["anchor", "same"])
+        .filter(place != F.col("first"))
+        .select("id", (F.col("at") - left).alias("start"), (F.col("at") - left + F.col("size")).alias("stop"))
     )
     return firsts.unionByName(later)
 
 
+def _texts(documents: DataFrame, key: str, text: str) -> DataFrame:
+    """The rows that have a key, as ``id`` and ``text``."""
+    return documents.select(F.col(key).cast("long").alias("id"), F.col(text).cast("binary").alias("text")).filter("id is not null")
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Remove each row's spans from its text."""
     for batch in batches:
@@ -255,7 +306,8 @@ def remove_repeated_spans(documents: DataFrame, *, key: str = "doc_id", text: st
     empty.  ``key`` is a unique integer; a row without one is kept whole.
     """
     spans = repeated_spans(documents, key=key, text=text, length=length)
-    spans = spans.groupBy("id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
-    rows = documents.select(F.col(key).cast("long").alias("id"), F.col(text).cast("binary").alias("text"))
-    cut = rows.join(spans, "id", "left").mapInArrow(_cut, "id long, kept binary, n_bytes long, n_removed long, n_spans long")
-    return cut.withColumnRenamed("id", key)
+    spans = stored(spans.groupBy("id").agg(F.collect_list(F.struct("start", "stop")).alias("spans")), "repeated-spans")
+    cut = _texts(documents, key, text).join(spans, "id", "left")
+    rest = documents.filter(F.col(key).isNull()).select(F.lit(None).cast("long").alias("id"), F.col(text).cast("binary").alias("text"))
+    cut = cut.unionByName(rest, allowMissingColumns=True)
+    return cut.mapInArrow(_cut, "id long, kept binary, n_bytes long, n_removed long, n_spans long").withColumnRenamed("id", key)

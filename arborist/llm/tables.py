@@ -2,17 +2,65 @@
 
 from __future__ import annotations
 
+import uuid
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from arborist.session import checkpoint_root
+
+# Spark setting that removes the shuffle files of a query when it ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read(spark: SparkSession, location: str, name: str) -> DataFrame:
     """One Parquet table of a data set folder."""
     return spark.read.parquet(f"{location.rstrip('/')}/{name}.parquet")
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to a new folder beside the session's checkpoints and read it back.
+
+    Cuts lineage like a checkpoint, in a columnar and compressed form: for tables
+    with a row per word or anchor.  Shuffle files of the work are removed as soon
+    as the table is complete.  The folder is left to whoever clears checkpoints.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+class Marks:
+    """A fixed-size table of bits that tells which rows of a large table may be wanted.
+
+    A task drops unmarked rows before it moves anything; an exact join follows.
+    However many keys are marked, the table has ``SIZE`` bits; the more there are,
+    the fewer rows it drops.
+    """
+
+    SIZE = 1 << 24
+
+    def __init__(self, keys: Column, wanted: DataFrame):
+        places = wanted.select(F.pmod(keys, F.lit(self.SIZE)).cast("int").alias("place")).distinct().toArrow()
+        bits = np.zeros(self.SIZE, bool)
+        bits[places.column("place").to_numpy()] = True
+        self.bits = wanted.sparkSession.sparkContext.broadcast(np.packbits(bits, bitorder="little"))
+
+    def of(self, keys: np.ndarray) -> np.ndarray:
+        """Which of these integer keys may be marked."""
+        place = keys.astype(np.int64) % self.SIZE
+        return (self.bits.value[place >> 3] >> (place & 7)) & 1 == 1
+
+
 def without(df: DataFrame, *names: str) -> DataFrame:
     """``df`` less the columns that an operator is about to add under these names.
 

@@ -39,6 +39,8 @@ def test_removes_what_stood_earlier(spark):
     frame = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, kept int")
     rows = sorted(remove_repeated_spans(frame, length=100).collect())
     assert [(bytes(r["kept"]), r["n_bytes"], r["n_removed"], r["n_spans"]) for r in rows] == expected(texts, 100)
+    alone = spark.createDataFrame([(None, "kept whole " * 30)], "doc_id long, text string")
+    assert remove_repeated_spans(alone).first()["n_removed"] == 0
     assert remove_repeated_spans(frame.limit(0)).count() == 0
 
 
@@ -54,7 +56,7 @@ def test_anchors_with_many_surroundings_give_the_same_bytes(spark):
 
 def test_every_string_of_the_length_holds_an_anchor():
     text = np.random.default_rng(1).integers(97, 100, 5000).astype(np.uint8)
-    at, _ = anchors(text, 60)
+    at = anchors(text, 60)[0]
     assert np.diff(np.concatenate([[-1], at, [len(text) - 1]])).max() <= 60
     assert not len(anchors(text[:59], 60)[0])
 
