@@ -24,17 +24,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arborist.llm.shingles import mix
+from arborist.llm.shingles import mix, random_odd
 from arborist.llm.tables import schema_with, without
 
 _STEP = np.uint64(0x100000001B3)
-_UNITS = re.compile(rb" *[^ ]+| +")
 
 # Bytes of text whose lattices are built at a time.
-_BLOCK = 1 << 19
+_BLOCK = 1 << 18
 
 SAMPLES = "array<struct<ids:array<int>,log_chance:double,log_inclusion:double>>"
 
@@ -104,9 +104,21 @@ class Pieces:
             left = left[table[slot] != left]
         return cls(text, byte_ids, hashes, ids, slots, weights, max(map(len, text)))
 
-    def decode(self, ids: list[int]) -> bytes:
-        """The text that these pieces spell, without the blank put before it."""
-        return b"".join(map(self.text.__getitem__, ids))[1:]
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The texts that lists of pieces spell, each without the blank put before it."""
+        bounds = ids.offsets.to_numpy().astype(np.int64)
+        pieces = ids.values.to_numpy()[bounds[0]:bounds[-1]]
+        bounds = bounds - bounds[0]
+        length = np.array([len(t) for t in self.text])
+        begin, length = (np.cumsum(length) - length)[pieces], length[pieces]
+        first = bounds[:-1][np.diff(bounds) > 0]
+        begin[first] += 1
+        length[first] -= 1
+        ends = np.cumsum(length)
+        data = np.frombuffer(b"".join(self.text), np.uint8)[np.repeat(begin - ends + length, length) + np.arange(length.sum())]
+        offsets = np.concatenate([[0], ends])[bounds].astype(np.int32)
+        texts = pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+        return pc.if_else(ids.is_null(), None, texts) if ids.null_count else texts
 
     def _find(self, h: np.ndarray) -> np.ndarray:
         """Where each hash stands in the index; -1 if it is no beginning of a piece."""
@@ -141,6 +153,29 @@ class Pieces:
         return tuple(np.concatenate(x) for x in zip(*found))
 
 
+def split_words(texts: list[bytes]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """The distinct words of texts, each word's number among them, and the bounds between texts.
+
+    A word here has the blanks before it; the words of a text make up all of it.
+    """
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    offsets = np.concatenate([[0], np.cumsum([len(t) for t in texts])])
+    blank = data == 32
+    first = blank.copy()
+    first[1:] &= ~blank[:-1]
+    first[offsets[:-1][offsets[:-1] < len(data)]] = True
+    starts = np.flatnonzero(first)
+    if not len(starts):
+        return [], np.zeros(0, np.int64), np.zeros(len(offsets), np.int64)
+    lengths = np.diff(np.append(starts, len(data)))
+    place = np.arange(len(data)) - np.repeat(starts, lengths)
+    values = (data.astype(np.uint64) + np.uint64(1)) * random_odd(1 << max(10, int(lengths.max()).bit_length()))[place]
+    _, example, words = np.unique(mix(np.add.reduceat(values, starts)), return_index=True, return_inverse=True)
+    whole = data.tobytes()
+    distinct = [whole[a:b] for a, b in zip(starts[example].tolist(), (starts + lengths)[example].tolist())]
+    return distinct, words, np.searchsorted(starts, offsets)
+
+
 class Lattices:
     """The lattices of many different words, laid end to end, ready to be sampled."""
 
@@ -334,11 +369,8 @@ def _encode(pieces: Pieces, count: int):
             for start, stop in blocks(texts):
                 if start == stop:
                     continue
-                chains = [_UNITS.findall(t) for t in texts[start:stop]]
-                numbers: dict[bytes, int] = {}
-                words = np.array([numbers.setdefault(w, len(numbers)) for c in chains for w in c], np.int64)
-                bounds = np.concatenate([[0], np.cumsum([len(c) for c in chains])])
-                samples = _samples(list(numbers), words, bounds, keys[start:stop])
+                distinct, words, bounds = split_words(texts[start:stop])
+                samples = _samples(distinct, words, bounds, keys[start:stop])
                 kept = [c.slice(start, stop - start) for c in batch.columns[:-2]]
                 yield pa.record_batch([*kept, samples], names=[*batch.schema.names[:-2], "samples"])
 
@@ -393,6 +425,6 @@ def decode_pieces(model_file: str, ids: Column) -> Column:
 
     @F.arrow_udf("binary")
     def spell(arrays: pa.Array) -> pa.Array:
-        return pa.array([None if a is None else pieces.decode(a) for a in arrays.to_pylist()], pa.binary())
+        return pa.concat_arrays([pieces.decode(arrays.slice(i, 200)) for i in range(0, max(1, len(arrays)), 200)])
 
     return spell(ids).cast("string")

@@ -18,7 +18,7 @@ _BLANK = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
 
 @lru_cache(maxsize=8)
-def _multipliers(count: int) -> np.ndarray:
+def random_odd(count: int) -> np.ndarray:
     """Random odd numbers, one for each place in a word; a longer list starts like a shorter one."""
     return np.random.default_rng(5).integers(0, 2**64, count, np.uint64) | np.uint64(1)
 
@@ -45,7 +45,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
     lengths = np.diff(np.append(starts, len(data)))
     place = np.arange(starts[0], len(data)) - np.repeat(starts, lengths)
-    many = _multipliers(1 << max(10, int(lengths.max()).bit_length()))
+    many = random_odd(1 << max(10, int(lengths.max()).bit_length()))
     values = np.where(letter, _LOWER[data].astype(np.uint64) + np.uint64(1), np.uint64(0))[starts[0]:] * many[place]
     return mix(np.add.reduceat(values, starts - starts[0])), np.searchsorted(starts, offsets)
 
