@@ -162,12 +162,13 @@ def train_quality(
     bias = np.log([1 - share, share])
     if len(set(labels.tolist())) < 2:
         return QualityModel(np.zeros(BUCKETS, np.float32), float(bias[1] - bias[0]))
+    # Views of the collected rows: the sample is held once.
     bags = [(b.values.to_numpy(), c.values.to_numpy()) for b, c in zip(rows.column("buckets"), rows.column("counts"))]
-    bags = [(b, (c / max(1, c.sum())).astype(np.float32)) for b, c in bags]
     for epoch in range(epochs):
         step = rate * (1 - epoch / epochs)
         for i in random.permutation(len(bags)):
-            buckets, shares = bags[i]
+            buckets, counts = bags[i]
+            shares = (counts / max(1, counts.sum())).astype(np.float32)
             own = vectors[buckets]
             mean = shares @ own
             z = mean @ layer + bias
@@ -179,4 +180,6 @@ def train_quality(
             # Every feature moves by its share relative to the most frequent one.
             vectors[buckets] = own - step * (shares / max(shares.max(initial=0), 1e-9))[:, None] * back
             bias -= 0.01 * step * error
+    del rows, bags, buckets, counts
+    pa.default_memory_pool().release_unused()
     return QualityModel((vectors @ (layer[:, 1] - layer[:, 0])).astype(np.float32), float(bias[1] - bias[0]))
