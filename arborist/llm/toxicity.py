@@ -46,7 +46,7 @@ _SIGN = rb"[a-z013-57-9@$!|+]"
 DISGUISED = re.compile(
     rb"(?<![a-z0-9])(?:" + _SIGN + rb"[ ._*-]){2,}" + _SIGN + rb"(?![a-z0-9])"  # s p a c e d
     rb"|[a-z]*([a-z])\1\1[a-z]*"  # repeeeated
-    rb"|(?<![a-z0-9])[a-z]*[013-57-9@$!|+]+[a-z][a-z013-57-9@$!|+]*"  # l3tt3rs
+    rb"|(?<![a-z0-9])[a-z]*[013-57-9@$!|+]+[a-z](?:[a-z013-57-9@$!|+]*[a-z0-9])?"  # l3tt3rs, less signs at the end
 )
 
 _SYMBOL = np.zeros(256, np.int64)

@@ -50,7 +50,7 @@ def test_without_labels_every_text_scores_alike(texts, train, label):
 def test_disguised_words_are_spelled_out(spark):
     plain = spark.createDataFrame([("the loser met an idiot and a clown by the trash",)] * 50, "text string")
     model = CharacterModel.count(plain)
-    restored = {t: model.restore(t).decode() for t in (b"l0ser", b"1diot", b"i d i o t", b"cl-0-w-n", b"looooser", b"tr@sh!!", b"met an")}
+    restored = {t: model.restore(t).decode() for t in (b"l0ser", b"1diot", b"i d i o t", b"c-l-0-w-n", b"looooser", b"tr@sh!!", b"met an")}
     assert restored == {
-        b"l0ser": "loser", b"1diot": "idiot", b"i d i o t": "idiot", b"cl-0-w-n": "cl-0-w-n", b"looooser": "loser", b"tr@sh!!": "trash!!", b"met an": "met an",
+        b"l0ser": "loser", b"1diot": "idiot", b"i d i o t": "idiot", b"c-l-0-w-n": "clown", b"looooser": "loser", b"tr@sh!!": "trash!!", b"met an": "met an",
     }
