@@ -4,7 +4,8 @@ The lines of every document are counted once, as 128-bit hashes, in a grouped
 count that Spark combines before it shuffles.  The hashes of common lines are
 then laid out in shards.  A shard holds a minimal perfect hash function (about
 three bits a key), which gives each key a slot of its own, and two arrays in
-slot order: a 64-bit fingerprint and the number of documents.  Documents probe
+slot order: a 64-bit fingerprint and the number of documents.  A third array
+holds the first document of each line if that one is to keep it.  Documents probe
 those arrays inside their own task, so no line is ever joined or shuffled again.
 
 Shards are handed to the executors in passes of at most ``bytes_per_pass``; a
@@ -19,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arborist.llm.tables import schema_with, without
@@ -28,6 +29,9 @@ from arborist.session import materialize
 # White space that is cut from both ends of a line before it is compared.
 BLANKS = b" \t\n\v\f\r"
 
+# Stands for the key of rows without one; it comes after all others.
+_NO_KEY = 2**63 - 1
+
 # Bits per key at the first level of the hash function; more bits, fewer levels.
 _SPREAD = 2
 
@@ -45,15 +49,18 @@ def _slots(low: np.ndarray, high: np.ndarray, level: int, size: int) -> np.ndarr
 
 
 class LineIndex:
-    """Slots, fingerprints and document counts of the common lines of one shard."""
+    """Slots, fingerprints, document counts and first documents of the common lines of one shard.
+
+    ``firsts`` is empty if no document keeps its common lines.
+    """
 
-    def __init__(self, levels: list[np.ndarray], fingerprints: np.ndarray, counts: np.ndarray):
-        self.levels, self.fingerprints, self.counts = levels, fingerprints, counts
+    def __init__(self, levels: list[np.ndarray], fingerprints: np.ndarray, counts: np.ndarray, firsts: np.ndarray):
+        self.levels, self.fingerprints, self.counts, self.firsts = levels, fingerprints, counts, firsts
         ones = np.bitwise_count(np.concatenate(levels)).astype(np.int64) if levels else np.zeros(0, np.int64)
         self._before = np.concatenate([[0], np.cumsum(ones)])
 
     @classmethod
-    def build(cls, low: np.ndarray, high: np.ndarray, counts: np.ndarray) -> LineIndex:
+    def build(cls, low: np.ndarray, high: np.ndarray, counts: np.ndarray, firsts: np.ndarray | None = None) -> LineIndex:
         """Give each distinct key the first level at which no other key shares its slot."""
         levels, left = [], np.arange(len(low))
         while len(left):
@@ -62,9 +69,11 @@ class LineIndex:
             alone = np.bincount(slots.astype(np.int64), minlength=size) == 1
             levels.append(np.packbits(alone, bitorder="little").view(np.uint64))
             left = left[~alone[slots.astype(np.int64)]]
-        index = cls(levels, np.zeros(len(low), np.uint64), np.zeros(len(low), np.int64))
+        index = cls(levels, np.zeros(len(low), np.uint64), np.zeros(len(low), np.int64), np.zeros(0 if firsts is None else len(low), np.int64))
         place = index._places(low, high)
         index.fingerprints[place], index.counts[place] = high, counts
+        if firsts is not None:
+            index.firsts[place] = firsts
         return index
 
     def _places(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
@@ -80,18 +89,27 @@ class LineIndex:
             left, first_word = left[~found], first_word + len(words)
         return place
 
+    def _look_up(self, values: np.ndarray, low: np.ndarray, high: np.ndarray, other: int) -> np.ndarray:
+        """The value of each line, or ``other`` for lines that are not common."""
+        if not len(values):
+            return np.full(len(low), other)
+        place = self._places(low, high)
+        return np.where((place >= 0) & (self.fingerprints[place] == high), values[place], other)
+
     def documents_with(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
         """In how many documents each line stands; 0 for lines that are not common."""
-        place = self._places(low, high)
-        if not len(self.counts):
-            return np.zeros(len(low), np.int64)
-        return np.where((place >= 0) & (self.fingerprints[place] == high), self.counts[place], 0)
+        return self._look_up(self.counts, low, high, 0)
+
+    def first_with(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """The first document of each common line; 0 for other lines."""
+        return self._look_up(self.firsts, low, high, 0)
 
     def to_row(self) -> dict[str, list]:
         return {
             "levels": [[w.tobytes() for w in self.levels]],
             "fingerprints": [self.fingerprints.tobytes()],
             "counts": [self.counts.tobytes()],
+            "firsts": [self.firsts.tobytes()],
         }
 
     @classmethod
@@ -100,6 +118,7 @@ class LineIndex:
             [np.frombuffer(w, np.uint64) for w in row["levels"]],
             np.frombuffer(row["fingerprints"], np.uint64),
             np.frombuffer(row["counts"], np.int64),
+            np.frombuffer(row["firsts"], np.int64),
         )
 
 
@@ -109,41 +128,54 @@ def _halves(digests: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _hash_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The lines of each text, and beside each the other columns of its row."""
     for batch in batches:
         digests: list[bytes] = []
+        ends = [0]
         for text in batch.column(0).to_pylist():
             digests += {xxhash.xxh3_128_digest(k) for k in set(line_keys(text)) if k}
+            ends.append(len(digests))
         low, high = _halves(digests)
-        yield pa.record_batch({"low": low.view(np.int64), "high": high.view(np.int64)})
+        rows = pa.array(np.repeat(np.arange(batch.num_rows), np.diff(ends)))
+        rest = {name: batch.column(name).take(rows) for name in batch.schema.names[1:]}
+        yield pa.record_batch({"low": low.view(np.int64), "high": high.view(np.int64)} | rest)
+
+
+def _keys(key: str) -> Column:
+    return F.coalesce(F.col(key).cast("long"), F.lit(_NO_KEY))
 
 
 def common_line_index(
-    documents: DataFrame, *, text: str = "text", min_documents: int = 10, keys_per_shard: int = 1_000_000
+    documents: DataFrame, *, text: str = "text", min_documents: int = 10, keys_per_shard: int = 1_000_000, first_by: str | None = None
 ) -> DataFrame:
     """The index of all lines found in at least ``min_documents`` rows of ``documents``.
 
-    One row per shard: ``shard``, ``levels``, ``fingerprints``, ``counts``.  The
-    table is stored in the checkpoint folder.  Empty lines are never common.
+    One row per shard: ``shard``, ``levels``, ``fingerprints``, ``counts`` and
+    ``firsts``, the smallest ``first_by`` of each line's rows (empty without
+    that column).  The table is stored in the checkpoint folder.  Empty lines
+    are never common.
     """
-    lines = documents.select(F.col(text).cast("binary").alias("text")).mapInArrow(
-        _hash_lines, "low long, high long"
-    )
-    common = materialize(
-        lines.groupBy("low", "high").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_documents)
-    )
+    columns, schema, found = [F.col(text).cast("binary").alias("text")], "low long, high long", [F.count(F.lit(1)).alias("n")]
+    if first_by:
+        columns.append(_keys(first_by).alias("id"))
+        schema += ", id long"
+        found.append(F.min("id").alias("first"))
+    lines = documents.select(*columns).mapInArrow(_hash_lines, schema)
+    common = materialize(lines.groupBy("low", "high").agg(*found).filter(F.col("n") >= min_documents))
     shards = max(1, math.ceil(common.count() / keys_per_shard))
 
     def build(table: pa.Table) -> pa.Table:
         low, high = (table.column(c).to_numpy().view(np.uint64) for c in ("low", "high"))
-        row = LineIndex.build(low, high, table.column("n").to_numpy()).to_row()
-        kinds = {"levels": pa.list_(pa.binary()), "fingerprints": pa.binary(), "counts": pa.binary()}
+        firsts = table.column("first").to_numpy() if first_by else None
+        row = LineIndex.build(low, high, table.column("n").to_numpy(), firsts).to_row()
+        kinds = {"levels": pa.list_(pa.binary()), "fingerprints": pa.binary(), "counts": pa.binary(), "firsts": pa.binary()}
         shard = pa.array([table.column("shard")[0].as_py()], pa.int32())
         return pa.table({"shard": shard} | {c: pa.array(row[c], k) for c, k in kinds.items()})
 
     return materialize(
         common.withColumn("shard", F.pmod("high", F.lit(shards)).cast("int"))
         .groupBy("shard")
-        .applyInArrow(build, "shard int, levels array<binary>, fingerprints binary, counts binary")
+        .applyInArrow(build, "shard int, levels array<binary>, fingerprints binary, counts binary, firsts binary")
     )
 
 
@@ -167,8 +199,13 @@ def remove_common_lines(
     min_documents: int = 10,
     keys_per_shard: int = 1_000_000,
     bytes_per_pass: int = 64 << 20,
+    first_by: str | None = None,
 ) -> DataFrame:
-    r"""Drop every line that stands in at least ``min_documents`` documents, everywhere.
+    r"""Drop every line that stands in at least ``min_documents`` documents.
+
+    It goes everywhere, or, if ``first_by`` names an integer column, everywhere
+    but in the document where that is smallest.  Nulls come last there and count
+    as equal, so a line that only such rows hold stays in all of them.
 
     Lines end at ``\n`` and are compared trimmed and with A-Z in lower case.
     Returns the input with its ``text`` replaced by the lines that stay, in
@@ -178,9 +215,9 @@ def remove_common_lines(
     back as an empty text.  An empty table gives an empty table.
     """
     index = common_line_index(
-        documents, text=text, min_documents=min_documents, keys_per_shard=keys_per_shard
+        documents, text=text, min_documents=min_documents, keys_per_shard=keys_per_shard, first_by=first_by
     )
-    sizes = index.select("shard", (F.length("fingerprints") * F.lit(3)).alias("bytes")).orderBy("shard").collect()
+    sizes = index.select("shard", (F.length("fingerprints") * F.lit(3) + F.length("firsts")).alias("bytes")).orderBy("shard").collect()
     total = max((r["shard"] for r in sizes), default=0) + 1
     names = [c for c in documents.columns if c.lower() not in ("n_lines", "n_dropped")]
     result = (
@@ -190,15 +227,19 @@ def remove_common_lines(
     )
     schema = schema_with(result.select(*[f"`{c}`" for c in names]), n_lines="long", n_dropped="long")
     at = [c.lower() for c in names].index(text.lower())
+    key_at = [c.lower() for c in names].index(first_by.lower()) if first_by else None
     for run in _passes([(r["shard"], r["bytes"]) for r in sizes], bytes_per_pass) or [[]]:
         rows = index.filter(F.col("shard").isin(run)).collect() if run else []
         shards = documents.sparkSession.sparkContext.broadcast({r["shard"]: LineIndex.from_row(r) for r in rows})
-        result = result.mapInArrow(_line_filter(shards, total, at), schema)
+        result = result.mapInArrow(_line_filter(shards, total, at, key_at), schema)
     return result.withColumn(text, F.col(text).cast("string"))
 
 
-def _line_filter(shards, total: int, at: int):
-    """A task that drops the lines found in ``shards`` from column number ``at``."""
+def _line_filter(shards, total: int, at: int, key_at: int | None):
+    """A task that drops the lines found in ``shards`` from column number ``at``.
+
+    Where column number ``key_at`` names the first document of a line, it stays.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -207,10 +248,14 @@ def _line_filter(shards, total: int, at: int):
             low, high = _halves([xxhash.xxh3_128_digest(k) for line in keys for k in line])
             common = np.zeros(len(low), bool)
             shard = high.view(np.int64) % total
+            counts = np.array([len(k) for k in keys], np.int64)
+            if key_at is not None:
+                ids = np.repeat(batch.column(key_at).cast(pa.int64()).fill_null(_NO_KEY).to_numpy(), counts)
             for number, index in shards.value.items():
                 here = np.flatnonzero(shard == number)
                 common[here] = index.documents_with(low[here], high[here]) > 0
-            counts = np.array([len(k) for k in keys], np.int64)
+                if key_at is not None:
+                    common[here] &= index.first_with(low[here], high[here]) != ids[here]
             ends = np.cumsum(counts)
             dropped = np.diff(np.concatenate([[0], np.cumsum(common)])[np.concatenate([[0], ends])])
             for i in np.flatnonzero(dropped):

@@ -32,8 +32,11 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that ten or more documents share; the documents stay."""
-    kept = remove_common_lines(docs, min_documents=10).withColumn("n_chars", F.length("text").cast("long"))
+    """Keep lines that ten or more documents share in the one with the smallest id only; the documents stay.
+
+    A text with many copies is thus not emptied in all of them.
+    """
+    kept = remove_common_lines(docs, min_documents=10, first_by="doc_id").withColumn("n_chars", F.length("text").cast("long"))
     return kept.select(docs.columns)
 
 

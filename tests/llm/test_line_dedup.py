@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 
 from arborist.llm.line_dedup import LineIndex, line_keys, remove_common_lines
+from corpus_pipeline import drop_common_lines, keep_one_of_each_group
 
 # Made-up texts with blank, repeated, padded and differently cased lines.
 TEXTS = ["Shared\nonly here", " shared \t\nother\n", "SHARED", "", None, "\n\n", "shared\nshared\nÉ", "é\nonly"]
@@ -35,6 +36,24 @@ def test_drops_lines_found_in_enough_documents(spark):
             assert [(r["text"], r["n_lines"], r["n_dropped"]) for r in rows] == expected(TEXTS, least)
 
 
+def test_first_document_keeps_its_common_lines(spark):
+    rows = [(7, "a\nb"), (3, "b\nx"), (None, "A\nn"), (None, "n"), (5, "c\na\na")]
+    for size in (1, 1000):
+        frame = spark.createDataFrame(rows, "doc_id int, text string")
+        kept = remove_common_lines(frame, min_documents=2, keys_per_shard=size, bytes_per_pass=size, first_by="doc_id")
+        assert sorted((r["doc_id"] or 99, r["text"], r["n_dropped"]) for r in kept.collect()) == [
+            (3, "b\nx", 0), (5, "c\na\na", 0), (7, "", 2), (99, "n", 0), (99, "n", 1),
+        ]
+
+
+def test_text_with_many_copies_outlives_both_duplicate_stages(spark):
+    text = "one line of several words that were made up\nand another line of as many words"
+    rows = [(i, text, len(text)) for i in range(12)] + [(50, "a text of its own with a few words", 34)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
+    kept = keep_one_of_each_group(spark, drop_common_lines(spark, docs, ""), "")
+    assert sorted(tuple(r) for r in kept.collect() if r["text"]) == [rows[0], rows[-1]]
+
+
 def test_empty_table_stays_empty(spark):
     assert remove_common_lines(frame(spark, [])).count() == 0
 
