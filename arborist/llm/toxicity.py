@@ -2,8 +2,9 @@
 
 Disguised words (``l0ser``, ``l o s e r``, ``looooser``) are read as the output of
 a noisy channel.  The spellings that each character may stand for form a lattice,
-and a Viterbi search finds its likeliest path under a character language model,
-which is counted over all documents.  Words that show no sign of disguise are
+in which a separator is either nothing or the end of a word.  A Viterbi search
+finds its likeliest path under a character language model, which is counted over
+all documents.  Words that show no sign of disguise are
 left as they are.
 
 The restored text is scored by the words and word beginnings that set toxic
@@ -39,8 +40,11 @@ _ROW = 1 << 10
 # Bytes of a word's beginning that are a feature of their own.
 BEGINNINGS = (4, 5)
 
-# What the channel charges, in log units, for each letter that it leaves out.
-_DROPPED = 1.0
+# What the channel charges, in log units, by how often a letter stands in a row
+# (3 for more) and how many of these are kept.
+_CHARGE = {(1, 1): 0.0, (2, 1): 2.0, (2, 2): 0.0, (3, 1): 1.0, (3, 2): 1.0}
+
+_SEPARATORS = " ._*-"
 
 _SIGN = rb"[a-z013-57-9@$!|+]"
 DISGUISED = re.compile(
@@ -87,26 +91,49 @@ class CharacterModel:
         return cls(np.log(smooth / smooth.sum(1, keepdims=True)).astype(np.float32))
 
     def decode(self, token: bytes) -> bytes:
-        """The likeliest plain spelling of a disguised word, in lower-case letters."""
-        characters = re.sub(rb"[ ._*-]", b"", token).decode("ascii")
-        runs = [(m[0][0], len(m[0])) for m in re.finditer(r"(.)\1*", characters)]
-        paths = {0: (0.0, "")}  # by the last ORDER - 1 symbols: log chance and spelling
-        for character, length in runs:
-            ahead: dict[int, tuple[float, str]] = {}
-            for letter in STANDS_FOR.get(character, character):
-                if not "a" <= letter <= "z":
+        """The likeliest plain spelling of a disguised word, or of several that separators run together.
+
+        It holds lower-case letters, and a blank between words.
+        """
+        # By the last ORDER - 1 symbols and how often the last letter was read and kept:
+        # log chance and spelling, the latter as pairs of what came before and a character.
+        paths: dict[tuple[int, int, int], tuple[float, tuple | None]] = {(0, 0, 0): (0.0, None)}
+        last = ""
+        for character in re.sub(r"(.)\1{3,}", r"\1\1\1", token.decode("ascii")):
+            ahead: dict[tuple[int, int, int], tuple[float, tuple | None]] = {}
+
+            def reach(state: int, symbol: int, read: int, kept: int, chance: float, spelling: tuple | None) -> None:
+                chance += float(self.log[state, symbol])
+                key = (state * SYMBOLS + symbol) % SYMBOLS ** (ORDER - 1), read, kept
+                if key not in ahead or chance > ahead[key][0]:
+                    ahead[key] = (chance, (spelling, chr(96 + symbol) if symbol else " "))
+
+            if character in _SEPARATORS:
+                for (state, _, _), (chance, spelling) in paths.items():
+                    reach(state, 0, 0, 0, chance, spelling)
+                paths |= ahead
+                continue
+            symbols = [ord(x) - 96 for x in STANDS_FOR.get(character, character) if "a" <= x <= "z"]
+            if not symbols:
+                continue
+            for (state, read, kept), (chance, spelling) in paths.items():
+                if character != last or not read:
+                    for symbol in symbols:
+                        reach(state, symbol, 1, 1, chance, spelling)
                     continue
-                for kept in {1, min(2, length)}:
-                    for state, (chance, spelling) in paths.items():
-                        chance -= _DROPPED * (length > kept) + _DROPPED * (length == 2 and kept == 1)
-                        for _ in range(kept):
-                            symbol = ord(letter) - 96
-                            chance += float(self.log[state, symbol])
-                            state = (state * SYMBOLS + symbol) % SYMBOLS ** (ORDER - 1)
-                        if state not in ahead or chance > ahead[state][0]:
-                            ahead[state] = (chance, spelling + letter * kept)
-            paths = ahead or paths
-        return max((chance + float(self.log[state, 0]), spelling) for state, (chance, spelling) in paths.items())[1].encode()
+                if read == 1:
+                    reach(state, state % SYMBOLS, 2, 2, chance, spelling)
+                key = state, min(read + 1, 3), kept
+                chance += _CHARGE[read, kept] - _CHARGE[key[1:]]
+                if key not in ahead or chance > ahead[key][0]:
+                    ahead[key] = (chance, spelling)
+            paths, last = ahead, character
+        _, spelling = max(((chance + float(self.log[key[0], 0]), spelling) for key, (chance, spelling) in paths.items()), key=lambda p: p[0])
+        letters = []
+        while spelling:
+            spelling, letter = spelling
+            letters.append(letter)
+        return "".join(reversed(letters)).encode()
 
     def restore(self, text: bytes) -> bytes:
         """``text`` in lower case with every disguised word spelled out."""

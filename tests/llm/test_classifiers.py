@@ -54,3 +54,13 @@ def test_disguised_words_are_spelled_out(spark):
     assert restored == {
         b"l0ser": "loser", b"1diot": "idiot", b"i d i o t": "idiot", b"c-l-0-w-n": "clown", b"looooser": "loser", b"tr@sh!!": "trash!!", b"met an": "met an",
     }
+
+
+def test_words_that_are_spaced_out_together_come_apart(spark):
+    """The insults are made up for the test."""
+    plain = spark.createDataFrame([("you are a idiot and you met a loser by the trash",)] * 50, "text string")
+    model = CharacterModel.count(plain)
+    restored = {t: model.restore(t).decode() for t in (b"you are a i d i o t", b"y o u i d i o t", b"a-l-0-0-0-s-e-r", b"you m e t")}
+    assert restored == {
+        b"you are a i d i o t": "you are a idiot", b"y o u i d i o t": "you idiot", b"a-l-0-0-0-s-e-r": "a loser", b"you m e t": "you met",
+    }
