@@ -140,8 +140,8 @@ class CharacterModel:
 
         def plain(match: re.Match) -> bytes:
             token = match[0]
-            if len(token) > 64:
-                return token
+            if len(token) > 64:  # too long to keep in mind
+                return self.decode(token)
             if token not in self.known:
                 if len(self.known) >= 100_000:
                     self.known.clear()

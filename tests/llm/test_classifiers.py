@@ -64,3 +64,11 @@ def test_words_that_are_spaced_out_together_come_apart(spark):
     assert restored == {
         b"you are a i d i o t": "you are a idiot", b"y o u i d i o t": "you idiot", b"a-l-0-0-0-s-e-r": "a loser", b"you m e t": "you met",
     }
+
+
+def test_long_disguised_words_are_spelled_out(spark):
+    """The insults are made up for the test."""
+    plain = spark.createDataFrame([("you are a idiot and you met a loser by the trash",)] * 50, "text string")
+    model = CharacterModel.count(plain)
+    assert model.restore(b"l" + b"o" * 100_000 + b"ser") == b"loser"
+    assert model.restore(b" ".join([b"y o u i d i o t"] * 2_000)) == b" ".join([b"you idiot"] * 2_000)
