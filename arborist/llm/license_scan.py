@@ -42,17 +42,73 @@ BASE_PHRASES = (
     Notice("reserved", "all rights reserved", "all rights reserved", True),
 )
 
-# Customary wordings of common licences, as their publishers recommend them.
+
+def _phrases(label: str, *phrases: str) -> tuple[Notice, ...]:
+    """Wordings that must stand unchanged as a whole."""
+    return tuple(Notice(label, p, p) for p in phrases)
+
+
+def _gnu(label: str, name: str, version: str) -> tuple[Notice, ...]:
+    """The notice that the Free Software Foundation publishes for a licence, and shorter ones in use."""
+    published = f"gnu {name} as published by the free software foundation"
+    key = f"{published} either version {version} of the license"
+    return (
+        Notice(label, f"redistribute it and or modify it under the terms of the {key} or at your option any later version", key),
+        *_phrases(label, f"{published} version {version}", f"gnu {name} version {version}", f"gnu {name} v{version}"),
+    )
+
+
+def _creative_commons(label: str, *names: str) -> tuple[Notice, ...]:
+    """The full names of a Creative Commons licence and its address, each with what may follow them."""
+    address = f"creativecommons org licenses {label.removeprefix('cc ')}"
+    versions = ("4 0", "3 0", "2 5", "2 0")
+    named = [f"creative commons {n} {end}" for n in names for end in (*versions, "license", "international")]
+    return _phrases(label.replace(" ", "-"), *named, *[f"{address} {v}" for v in versions])
+
+
+# Notices that the publishers of common licences give, and other wordings in wide use.
 NOTICES = (
     Notice("apache-2.0", "licensed under the apache license version 2 0", "apache license"),
     Notice("bsd", "redistribution and use in source and binary forms with or without modification are permitted", "source and binary forms"),
+    *_phrases("bsd", "bsd license", "bsd 2 clause", "bsd 3 clause"),
+    *_phrases("bsl-1.0", "boost software license version 1 0"),
     Notice("cc-by-nc", "licensed under cc by nc 4 0", "cc by nc"),
+    Notice("cc-by-nc-nd", "licensed under cc by nc nd 4 0", "cc by nc nd"),
+    Notice("cc-by-nc-sa", "licensed under cc by nc sa 4 0", "cc by nc sa"),
+    Notice("cc-by-nd", "licensed under cc by nd 4 0", "cc by nd"),
     Notice("cc-by-sa", "licensed under cc by sa 4 0", "cc by sa"),
-    Notice("gpl-2.0", "licensed under the gnu general public license version 2", "general public license version 2"),
-    Notice("gpl-3.0", "licensed under the gnu general public license version 3", "general public license version 3"),
+    *_creative_commons("cc by", "attribution"),
+    *_creative_commons("cc by nc", "attribution noncommercial", "attribution non commercial"),
+    *_creative_commons("cc by nc nd", "attribution noncommercial noderivatives", "attribution noncommercial noderivs"),
+    *_creative_commons("cc by nc sa", "attribution noncommercial sharealike", "attribution noncommercial share alike"),
+    *_creative_commons("cc by nd", "attribution noderivatives", "attribution noderivs"),
+    *_creative_commons("cc by sa", "attribution sharealike", "attribution share alike"),
+    *_phrases("cc0-1.0", "has waived all copyright and related or neighboring rights to", "cc0 1 0", "creativecommons org publicdomain zero 1 0"),
+    *_phrases("epl-1.0", "eclipse public license v1 0", "eclipse public license version 1 0", "eclipse public license 1 0"),
+    *_phrases("epl-2.0", "eclipse public license v 2 0", "eclipse public license v2 0", "eclipse public license version 2 0", "eclipse public license 2 0"),
+    *_phrases("gfdl", "gnu free documentation license"),
+    *_gnu("agpl-3.0", "affero general public license", "3"),
+    *_gnu("gpl-2.0", "general public license", "2"),
+    *_phrases("gpl-2.0", "the general public license version 2", "under general public license version 2"),
+    *_gnu("gpl-3.0", "general public license", "3"),
+    *_phrases("gpl-3.0", "the general public license version 3", "under general public license version 3"),
+    *_gnu("lgpl-2.0", "library general public license", "2"),
+    *_gnu("lgpl-2.1", "lesser general public license", "2 1"),
+    *_gnu("lgpl-3.0", "lesser general public license", "3"),
+    Notice(
+        "isc",
+        "distribute this software for any purpose with or without fee is hereby granted"
+        " provided that the above copyright notice and this permission notice appear in all copies",
+        "fee is hereby granted provided that the above copyright notice and this permission notice appear",
+    ),
+    *_phrases("isc", "the isc license", "under isc license"),
     Notice("mit", "released under the mit license", "mit license"),
+    *_phrases("mit", "the mit license"),
     Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software", "granted free of charge"),
+    *_phrases("mpl-1.1", "mozilla public license version 1 1"),
     Notice("mpl-2.0", "this source code form is subject to the terms of the mozilla public license v 2 0", "mozilla public license"),
+    *_phrases("mpl-2.0", "mozilla public license version 2 0", "mozilla public license 2 0"),
+    *_phrases("unlicense", "this is free and unencumbered software released into the public domain"),
 )
 
 

@@ -26,3 +26,28 @@ def test_finds_phrases_and_notices(spark):
     for i in (3, 4, 5, 7, 8):
         assert (found[i]["n_base"], found[i]["first_word"], found[i]["labels"], found[i]["score"]) == (0, None, [], 0.0)
     assert scan_licenses(files.limit(0)).count() == 0
+
+
+# Notices as the publishers word them, and short forms in use.
+GNU = "you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+PUBLISHED = [
+    (GNU.format("General Public License", "3"), ["gpl", "gpl-3.0"]),
+    (GNU.format("General Public License", "2"), ["gpl", "gpl-2.0"]),
+    (GNU.format("Lesser General Public License", "2.1"), ["gpl", "lgpl-2.1"]),
+    (GNU.format("Affero General Public License", "3"), ["agpl-3.0", "gpl"]),
+    ("Licensed under the GNU Lesser General Public License version 3", ["gpl", "lgpl-3.0"]),
+    ("This work is licensed under a Creative Commons Attribution 4.0 International License.", ["cc-by"]),
+    ("a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License", ["cc-by-nc-sa"]),
+    ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+     "provided that the above copyright notice and this permission notice appear in all copies.", ["isc"]),
+    ("made available under the terms of the Eclipse Public License 2.0 which is available at", ["epl-2.0"]),
+    ("To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.", ["cc0-1.0"]),
+    ("under the terms of the Creative Commons Attribution License, which permits", ["cc-by"]),
+    ("It comes under the MIT license", ["mit"]),
+]
+
+
+def test_finds_the_notices_that_publishers_give(spark):
+    files = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(PUBLISHED)], "doc_id long, text string")
+    found = {r["doc_id"]: (r["labels"], r["score"] > 0.5) for r in scan_licenses(files).collect()}
+    assert found == {i: (labels, True) for i, (_, labels) in enumerate(PUBLISHED)}
