@@ -91,16 +91,19 @@ def repeated_spans_removed(spark: SparkSession, location: str) -> DataFrame:
 
 
 def sampled_segmentations(spark: SparkSession, location: str) -> DataFrame:
-    """Two different segmentations of each document, one per row, and whether they spell its text again."""
+    """Two different segmentations of each document, one per row, and whether they spell its text again.
+
+    A null or empty text has no pieces and keeps one row, with nulls beside its id.
+    """
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     documents = read(spark, location, "documents").select("doc_id", "text")
     sampled = sample_pieces(documents.withColumn("content", F.xxhash64("text")), model, count=2)
-    return sampled.select("doc_id", "content", F.posexplode("samples").alias("sample", "s")).select(
+    return sampled.select("doc_id", "content", F.posexplode_outer("samples").alias("sample", "s")).select(
         "doc_id",
         "sample",
-        F.size("s.ids").alias("n_pieces"),
+        F.when(F.col("s").isNotNull(), F.size("s.ids")).alias("n_pieces"),
         "s.ids",
         "s.log_chance",
         "s.log_inclusion",
-        (F.xxhash64(decode_pieces(model, F.col("s.ids"))) == F.col("content")).alias("spells_text"),
+        F.when(F.col("s").isNotNull(), F.xxhash64(decode_pieces(model, F.col("s.ids"))) == F.col("content")).alias("spells_text"),
     )

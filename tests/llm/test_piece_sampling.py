@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from arborist.llm.jobs import sampled_segmentations
 from arborist.llm.piece_sampling import Lattices, Pieces, decode_pieces, distinct_samples, sample_pieces
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -32,6 +33,14 @@ def test_samples_spell_the_text_and_differ(spark):
     assert sample_pieces(frame.limit(0), MODEL).count() == 0
 
 
+def test_texts_without_pieces_keep_a_row(spark, tmp_path):
+    texts = spark.createDataFrame([(1, "the cat sat"), (2, ""), (3, None)], "doc_id long, text string")
+    texts.write.parquet(str(tmp_path / "documents.parquet"))
+    rows = sampled_segmentations(spark, str(tmp_path)).collect()
+    assert sorted((r["doc_id"], r["spells_text"]) for r in rows if r["doc_id"] == 1) == [(1, True)] * 2
+    assert sorted(tuple(r) for r in rows if r["doc_id"] > 1) == [(i, *[None] * 6) for i in (2, 3)]
+
+
 @pytest.mark.parametrize("word", [b" cat", b" hello"])
 def test_ways_are_drawn_by_their_chance(word):
     lattices = Lattices(Pieces.load(MODEL), [word])
