@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from arborist.llm.decontamination import contamination
 from arborist.llm.embedding_dedup import link_vectors
+from arborist.llm.hard_negatives import hard_negatives
 from arborist.llm.jaccard_join import link_texts
+from arborist.llm.lexical_search import search_documents
 from arborist.llm.license_scan import scan_licenses
 from arborist.llm.line_dedup import remove_common_lines
 from arborist.llm.piece_sampling import decode_pieces, sample_pieces
 from arborist.llm.quality import train_quality
 from arborist.llm.repeated_spans import remove_repeated_spans
+from arborist.llm.source_mix import mix_sources
 from arborist.llm.tables import read
 from arborist.llm.toxicity import train_toxicity
 
@@ -107,3 +110,25 @@ def sampled_segmentations(spark: SparkSession, location: str) -> DataFrame:
         "s.log_inclusion",
         F.when(F.col("s").isNotNull(), F.xxhash64(decode_pieces(model, F.col("s.ids"))) == F.col("content")).alias("spells_text"),
     )
+
+
+def mixed_sources(spark: SparkSession, location: str) -> DataFrame:
+    """How many words a mix of all sources, weighed 5, 2 and 1 in turn, takes of each document."""
+    taken = F.coalesce(F.sum(F.col("end") - F.col("begin")), F.lit(0)).alias("taken")
+    pieces = mix_sources(read(spark, location, "documents"), weights=(5, 2, 1), most=3)
+    return pieces.groupBy("row", "doc_id", "size", "source_size", "target").agg(taken).drop("row")
+
+
+def documents_for_items(spark: SparkSession, location: str) -> DataFrame:
+    """The ten documents that share the most telling words with each benchmark item."""
+    return search_documents(read(spark, location, "documents"), read(spark, location, "benchmark"), count=10)
+
+
+def mined_negatives(spark: SparkSession, location: str) -> DataFrame:
+    """Ten hard negatives for each of the five positives of every hundredth embedding.
+
+    Each seventh label is moved on by one first, so that close vectors with
+    different labels exist.
+    """
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives(read(spark, location, "embeddings"), F.col("vec_id") % 100 == 0, label=moved, positives=5, negatives=10)
