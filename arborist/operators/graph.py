@@ -241,25 +241,3 @@ def cyclic_core(edges: DataFrame) -> DataFrame:
             return nxt
         current, size = nxt, nsize
     return current
-
-
-def cycle_members(edges: DataFrame) -> DataFrame:
-    """Nodes on a directed cycle, with the size of their strongly connected set.
-
-    Columns ``node`` and ``cycle_size`` (1 for a node with a self edge only).
-    The closure is computed on the cyclic core alone, which is empty for an
-    acyclic hierarchy and small for a mostly acyclic one.
-    """
-    core = cyclic_core(edges)
-    pairs = reachability(core)
-    on_cycle = pairs.filter(F.col("ancestor") == F.col("descendant")).select(
-        F.col("ancestor").alias("node")
-    )
-    back = pairs.select(
-        F.col("descendant").alias("ancestor"), F.col("ancestor").alias("descendant")
-    )
-    mutual = pairs.join(back, ["ancestor", "descendant"], "left_semi")
-    sizes = mutual.groupBy(F.col("ancestor").alias("node")).agg(
-        F.count(F.lit(1)).alias("cycle_size")
-    )
-    return sizes.join(on_cycle, "node", "left_semi")

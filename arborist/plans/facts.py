@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from arborist.operators import membership
-from arborist.operators.vocabulary import standard_mappings
+from arborist.operators.paths import shortest_paths
+from arborist.operators.vocabulary import standard_mappings, subsumes_edges
+from arborist.session import materialize
 from arborist.sources.schemas import CONDITION_OCCURRENCE
 from arborist.sources.tables import read_table
 
@@ -407,6 +409,35 @@ def evaluate_catalog_predicates(spark: SparkSession, location: str) -> DataFrame
     return targets.join(under, targets["concept_id"] == under["ancestor_concept_id"]).select("Id", "person_id")
 
 
+def concept_path_explain(spark: SparkSession, location: str) -> DataFrame:
+    """Why facts appear under a catalog node: the hierarchy path to every concept coded below it.
+
+    One row per node and concept, whatever the number of facts.  The path is the
+    shortest one, by smaller ids where several are; it is null if the shipped
+    ancestor table holds a pair that no edges join.
+    """
+    concept = read_table(spark, location, "vocab_concept")
+    nodes = membership.catalog_concepts(read_table(spark, location, "catalog_concept"))
+    coded = _facts(spark, location).select(F.col("condition_concept_id").alias("descendant_concept_id")).distinct()
+    pairs = materialize(
+        membership.closure_pairs(_ancestor(spark, location))
+        .join(coded, "descendant_concept_id", "left_semi")
+        .join(nodes.select(F.col("concept_id").alias("ancestor_concept_id")), "ancestor_concept_id", "left_semi")
+    )
+    paths = shortest_paths(
+        subsumes_edges(concept, read_table(spark, location, "vocab_relationship")),
+        concept.select(F.col("concept_id").alias("node"), F.col("concept_name").alias("label")),
+        pairs.select(F.col("descendant_concept_id").alias("node")),
+    ).withColumnsRenamed({"node": "ancestor_concept_id", "target": "descendant_concept_id"})
+    explained = pairs.join(paths, ["ancestor_concept_id", "descendant_concept_id"], "left")
+    return nodes.join(explained.withColumnRenamed("ancestor_concept_id", "concept_id"), "concept_id").select(
+        "Id",
+        F.col("descendant_concept_id").alias("condition_concept_id"),
+        F.col("path.node").alias("path"),
+        F.col("path.label").alias("path_names"),
+    )
+
+
 # Reference SQL (DuckDB, tables registered as views under their names) stating
 # what the jobs above return with their default parameters.
 
@@ -552,3 +583,28 @@ FROM condition_occurrence f
 JOIN vocab_concept v ON v.concept_id = f.condition_concept_id AND v.standard_concept IS NULL
 LEFT JOIN mapping m ON m.src = f.condition_concept_id
 """
+
+CONCEPT_PATHS_SQL = """
+WITH RECURSIVE edges AS (
+  SELECT DISTINCT concept_id_1 AS parent, concept_id_2 AS child FROM vocab_relationship
+  WHERE lower(rtrim(relationship_id)) = 'subsumes' AND concept_id_1 IN (SELECT concept_id FROM vocab_concept)
+    AND concept_id_2 IN (SELECT concept_id FROM vocab_concept)
+),
+node AS (SELECT Id, CAST(regexp_extract(ExternalId, '^OMOP:([0-9]+):', 1) AS BIGINT) AS x
+         FROM catalog_concept WHERE regexp_matches(ExternalId, '^OMOP:[0-9]+:')),
+wanted AS (SELECT DISTINCT ancestor_concept_id AS x, descendant_concept_id AS y FROM vocab_ancestor
+           WHERE ancestor_concept_id IN (SELECT x FROM node)
+             AND descendant_concept_id IN (SELECT condition_concept_id FROM condition_occurrence)),
+up(x, y, path) AS (
+  SELECT DISTINCT y, y, [y] FROM wanted
+  UNION ALL SELECT e.parent, u.y, list_prepend(e.parent, u.path) FROM up u JOIN edges e ON e.child = u.x
+),
+best AS (SELECT x, y, arg_min(path, {'n': len(path), 'p': path}) AS path FROM up GROUP BY x, y),
+named AS (
+  SELECT x, y, list(c.concept_name ORDER BY i) AS names
+  FROM (SELECT x, y, unnest(path) AS c, unnest(range(len(path))) AS i FROM best) s
+  LEFT JOIN vocab_concept c ON c.concept_id = s.c GROUP BY x, y
+)
+SELECT n.Id, w.y AS condition_concept_id, b.path, m.names AS path_names
+FROM node n JOIN wanted w ON w.x = n.x LEFT JOIN best b ON b.x = w.x AND b.y = w.y LEFT JOIN named m ON m.x = w.x AND m.y = w.y
+"""

@@ -6,14 +6,18 @@ The next release lies beside the current vocabulary, its tables named
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arborist.operators import membership, vocabulary
-from arborist.sources.schemas import SCHEMAS
-from arborist.sources.tables import conform, read_table
+from arborist.operators import catalog_release, graph, importing, membership, vocabulary
+from arborist.operators.closure_update import LEVELS, PAIR, update_closure
+from arborist.plans.imports import IMPORT_COLUMN, IMPORT_NODE, IMPORT_PREFIX, IMPORT_ROOT
+from arborist.session import fresh_location, materialize
+from arborist.sources.schemas import DEPENDENT_TABLES, SCHEMAS
+from arborist.sources.tables import conform, read_table, read_tables, write_tables
 
 
 def _next(spark: SparkSession, location: str, name: str) -> DataFrame:
@@ -116,11 +120,12 @@ def saved_queries_at_risk(spark: SparkSession, location: str) -> DataFrame:
     rows = membership.catalog_concepts(read_table(spark, location, "catalog_concept"))
     concept = _next(spark, location, "vocab_concept")
     relationship = _next(spark, location, "vocab_relationship")
-    current = concept.select("concept_id", F.coalesce("invalid_reason", F.lit("")).alias("reason"))
+    current = concept.select("concept_id", F.lit(True).alias("held"), F.col("invalid_reason").alias("reason"))
+    missing = F.col("held").isNull()
     retired = (
         rows.select("concept_id").distinct().join(current, "concept_id", "left")
-        .select("concept_id", F.coalesce("reason", F.lit("missing")).alias("reason"))
-        .filter("reason != ''")
+        .filter(missing | F.col("reason").isNotNull())
+        .select("concept_id", F.when(missing, "missing").otherwise(F.col("reason")).alias("reason"))
     )
     valid = concept.filter(F.col("invalid_reason").isNull()).select(F.col("concept_id").alias("successor"))
     replacements = (
@@ -145,6 +150,71 @@ def saved_queries_at_risk(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def apply_release_to_catalog(
+    spark: SparkSession,
+    location: str,
+    catalog: DataFrame | None = None,
+    *,
+    node_name: str = IMPORT_NODE,
+    root_concept_id: int = IMPORT_ROOT,
+    prefix: str | None = IMPORT_PREFIX,
+    concept_column: str = IMPORT_COLUMN,
+    domains: str | None = "",
+    classes: str | None = "",
+    run_id: str = "r1",
+    as_of: str | dt.datetime = "2026-02-01 00:00:00",
+    output: str | None = None,
+) -> DataFrame:
+    """Bring the rows that import ``run_id`` added below the node up to the next release.
+
+    Surviving nodes keep their ids, so saved queries and access rules stay valid.
+    Writes the catalog and its six dependent tables as one new version and returns
+    the catalog.
+    """
+    if catalog is None:
+        catalog = read_table(spark, location, "catalog_concept")
+    result = catalog_release.apply_release(
+        catalog, read_tables(spark, location, DEPENDENT_TABLES),
+        _next(spark, location, "vocab_concept"), _next(spark, location, "vocab_relationship"),
+        importing.find_node(catalog, node_name), root_concept_id, prefix, concept_column, domains, classes,
+        run_id=run_id, as_of=as_of,
+    )
+    written = write_tables({"catalog_concept": result.catalog} | result.dependents, output or fresh_location(spark, "release"))
+    return written["catalog_concept"]
+
+
+def update_ancestor_closure(
+    spark: SparkSession, location: str, closure: DataFrame | None = None, *, output: str | None = None
+) -> DataFrame:
+    """The pairs in which the next release's ancestor closure differs from the current one.
+
+    ``closure`` is the current one as an earlier run wrote it; without it, it is
+    derived first.  Only what lies below changed edges is worked out again.  The new
+    closure is written as table ``derived_ancestor``.
+    """
+    concept, following = read_table(spark, location, "vocab_concept"), _next(spark, location, "vocab_concept")
+    old = materialize(vocabulary.subsumes_edges(concept, read_table(spark, location, "vocab_relationship")))
+    new = vocabulary.subsumes_edges(following, _next(spark, location, "vocab_relationship"))
+    ends = dict(zip(PAIR + LEVELS, (f.name for f in SCHEMAS["vocab_ancestor"].fields)))
+    if closure is None:
+        closure = materialize(graph.path_length_closure(old))
+    else:
+        closure = closure.withColumnsRenamed({v: k for k, v in ends.items()}).filter("ancestor != descendant")
+    update = update_closure(closure, old, new)
+    ids = [c.select(F.col("concept_id").alias("ancestor"), F.lit(i).alias("release")) for i, c in ((1, concept), (2, following))]
+    selves = ids[0].unionByName(ids[1]).groupBy("ancestor").agg(F.sum("release").alias("releases"))
+    selves = selves.withColumn("descendant", F.col("ancestor"))
+    level = F.when(F.col("releases") == 2, 0)
+    changed_selves = selves.filter("releases < 3").select(
+        *PAIR, F.when(F.col("releases") == 1, "removed").otherwise("added").alias("change"), *[level.alias(c) for c in LEVELS]
+    )
+    rows = update.closure.unionByName(selves.filter("releases > 1").select(*PAIR, *[F.lit(0).alias(c) for c in LEVELS]))
+    typed = [F.col(c).cast("int").alias(c) for c in LEVELS]
+    changes = update.changes.unionByName(changed_selves).select(*PAIR, "change", *typed).withColumnsRenamed(ends)
+    tables = {"derived_ancestor": rows.select(*PAIR, *typed).withColumnsRenamed(ends), "derived_ancestor_changes": changes}
+    return write_tables(tables, output or fresh_location(spark, "closure"))["derived_ancestor_changes"]
+
+
 # Reference SQL (DuckDB, tables registered as views under their names) stating
 # what the jobs above return.
 
@@ -212,3 +282,25 @@ r AS (
 SELECT DISTINCT q.QueryId, q.DependsOn, t.concept_id, t.reason, coalesce(r.ids, []) AS replacement_ids
 FROM query_concept_dependency q JOIN retired t ON t.Id = q.DependsOn LEFT JOIN r ON r.concept_id = t.concept_id
 """
+
+
+def _closure_sql(prefix: str) -> str:
+    return f"""
+  SELECT a, d, CAST(min(n) AS INTEGER) AS least, CAST(max(n) AS INTEGER) AS most FROM (
+    SELECT a, d, n FROM {prefix}paths UNION ALL SELECT concept_id, concept_id, 0 FROM {prefix}vocab_concept) GROUP BY a, d"""
+
+
+def _paths_sql(prefix: str) -> str:
+    return f"""{prefix}edges AS ({_edges_sql(prefix)}), {prefix}paths(a, d, n) AS (
+  SELECT parent, child, 1 FROM {prefix}edges
+  UNION SELECT p.a, e.child, p.n + 1 FROM {prefix}paths p JOIN {prefix}edges e ON e.parent = p.d)"""
+
+
+CLOSURE_CHANGES_SQL = f"""
+WITH RECURSIVE {_paths_sql('')}, {_paths_sql('next_')}, was AS ({_closure_sql('')}), is_now AS ({_closure_sql('next_')})
+SELECT coalesce(o.a, n.a) AS ancestor_concept_id, coalesce(o.d, n.d) AS descendant_concept_id,
+       CASE WHEN o.a IS NULL THEN 'added' WHEN n.a IS NULL THEN 'removed' ELSE 'levels_changed' END AS change,
+       n.least AS min_levels_of_separation, n.most AS max_levels_of_separation
+FROM was o FULL OUTER JOIN is_now n ON o.a = n.a AND o.d = n.d
+WHERE o.a IS NULL OR n.a IS NULL OR o.least <> n.least OR o.most <> n.most
+"""

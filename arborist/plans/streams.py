@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from arborist.session import fresh_location
-from arborist.sources.tables import read_table, write_tables
+from arborist.sources.tables import read_table
 from arborist.streaming import facts as streams
 
 
@@ -66,19 +66,20 @@ def ingest_condition_facts(
     *,
     state: str | None = None,
     output: str | None = None,
-    tables: str | None = None,
     files_per_batch: int = 16,
+    buckets: int = 64,
 ) -> DataFrame:
-    """Upsert arriving deliveries into the fact table and quarantine impossible rows.
+    """Upsert arriving deliveries into the fact table, without impossible rows.
 
-    Writes ``condition_occurrence`` and ``condition_occurrence_quarantine``
-    (with a reason) as one new version in ``tables`` and returns the fact
-    table.
+    The table in ``output`` is cut into ``buckets`` parts, and a delivery rewrites
+    only those it touches.  Choose their number so that a part is about as large as
+    a file should be, and keep it: it belongs to the table.
     """
     paths = _paths(spark, source, state, output, "ingest", files_per_batch)
-    facts, quarantine = streams.ingest_condition_facts(spark, paths)
-    written = write_tables(
-        {"condition_occurrence": facts, "condition_occurrence_quarantine": quarantine},
-        tables or fresh_location(spark, "ingest-tables"),
-    )
-    return written["condition_occurrence"]
+    streams.ingest_condition_facts(spark, paths, buckets)
+    return streams.ingested_facts(spark, paths.output)[0]
+
+
+def quarantined_facts(spark: SparkSession, output: str) -> DataFrame:
+    """The deliveries that :func:`ingest_condition_facts` set aside in ``output``, each with its reason."""
+    return streams.ingested_facts(spark, output)[1]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from arborist.errors import HierarchyError
 from arborist.functions.labels import LETTER_OR_DIGIT
-from arborist.operators import graph, vocabulary
+from arborist.operators import cycles, graph, vocabulary
 from arborist.operators import release as release_ops
 from arborist.session import fresh_location, materialize
 from arborist.sources.schemas import SCHEMAS
@@ -86,9 +86,7 @@ def closure_discrepancies(spark: SparkSession, location: str) -> DataFrame:
 def hierarchy_cycles(spark: SparkSession, location: str) -> DataFrame:
     """Concepts on a cycle of Subsumes edges, with the size of their cycle set."""
     pairs = vocabulary.subsumes_edges(*_vocabulary(spark, location))
-    return graph.cycle_members(pairs).select(
-        F.col("node").alias("concept_id"), F.col("cycle_size").cast("bigint").alias("cycle_size")
-    )
+    return cycles.cycle_members(pairs).withColumnRenamed("node", "concept_id")
 
 
 def concept_depths(spark: SparkSession, location: str, *, top_concept_id: int = TOP_CONCEPT) -> DataFrame:

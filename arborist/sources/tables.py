@@ -24,7 +24,8 @@ STARTED = "_started.json"
 LAST_VERSION_CONF = "spark.arborist.lastVersion"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any storage that Spark reads."""
     file = spark._jvm.org.apache.hadoop.fs.Path(path)
     return file.getFileSystem(spark._jsc.hadoopConfiguration()).exists(file)
 
@@ -32,7 +33,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def require_complete(spark: SparkSession, location: str) -> None:
     """Raise ``ValueError`` if ``location`` is a version whose writing has not ended."""
     folder = location.rstrip("/")
-    if _exists(spark, f"{folder}/{STARTED}") and not _exists(spark, f"{folder}/{MANIFEST}"):
+    if path_exists(spark, f"{folder}/{STARTED}") and not path_exists(spark, f"{folder}/{MANIFEST}"):
         raise ValueError(f"{location} holds an unfinished version")
 
 
@@ -47,7 +48,7 @@ def table_path(location: str, name: str) -> str:
 
 def has_table(spark: SparkSession, location: str, name: str) -> bool:
     """Whether a data set folder holds a Parquet table of this name."""
-    return _exists(spark, table_path(location, name))
+    return path_exists(spark, table_path(location, name))
 
 
 def conform(df: DataFrame, name: str) -> DataFrame:

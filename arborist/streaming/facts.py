@@ -24,7 +24,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arborist.session import materialize
 from arborist.sources.schemas import CONDITION_OCCURRENCE
+from arborist.sources.tables import path_exists
 
 # A delivery counts for its event day when it arrives within this many days.
 ACCEPT_DAYS = 30
@@ -204,27 +206,62 @@ def stream_cohort_membership(
 
 FACT_COLUMNS = tuple(f.name for f in CONDITION_OCCURRENCE.fields)
 
+# Why a delivery is kept out of the fact table.
+ENDS_EARLY = "condition_end_date before condition_start_date"
 
-def ingest_condition_facts(spark: SparkSession, paths: StreamPaths) -> tuple[DataFrame, DataFrame]:
-    """Upsert deliveries by occurrence id; return the fact table and the quarantine.
 
-    The latest delivery of each occurrence wins: greatest ``loaded_at``, then
-    greatest end date (NULL lowest).  A winner whose end date precedes its
-    start is quarantined with a reason instead of entering the fact table.
-    """
+def _latest(deliveries: DataFrame) -> DataFrame:
+    """The winning delivery of each occurrence: greatest ``loaded_at``, then greatest end date (NULL lowest)."""
     rest = [c for c in FACT_COLUMNS if c not in ("condition_occurrence_id", "loaded_at", "condition_end_date")]
-    winners = (
-        fact_stream(spark, paths.source, files_per_batch=paths.files_per_batch)
-        .groupBy("condition_occurrence_id")
-        .agg(F.max(F.struct("loaded_at", "condition_end_date", *rest)).alias("_w"))
-        .select("condition_occurrence_id", "_w.*")
-    )
-    run_to_end((winners, paths.sink("winners"), paths.state("winners")))
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in CONDITION_OCCURRENCE.fields)
-    current = current_state(spark, paths.sink("winners"), ["condition_occurrence_id"], schema).select(*FACT_COLUMNS)
-    invalid = F.col("condition_end_date") < F.col("condition_start_date")
-    facts = current.filter(~F.coalesce(invalid, F.lit(False)))
-    quarantine = current.filter(F.coalesce(invalid, F.lit(False))).withColumn(
-        "reason", F.lit("condition_end_date before condition_start_date")
-    )
-    return facts, quarantine
+    best = F.max(F.struct("loaded_at", "condition_end_date", *rest)).alias("_best")
+    return deliveries.groupBy("bucket", "condition_occurrence_id").agg(best).select("bucket", "condition_occurrence_id", "_best.*")
+
+
+def merge_deliveries(batch: DataFrame, batch_id: int, folder: str, buckets: int) -> None:
+    """Merge one micro-batch into the table of winning deliveries.
+
+    The table lies in ``<folder>/winners``, cut into ``buckets`` parts by a hash of
+    the occurrence id.  Only parts that the batch touches are read and replaced.
+    The merged rows are stored before the first part is replaced; a batch that is
+    repeated after a stop takes them from there, so a half-replaced table is
+    completed and never read as input.
+    """
+    spark, staged, table = batch.sparkSession, f"{folder}/merged/batch_id={batch_id}", f"{folder}/winners"
+    if not path_exists(spark, f"{staged}/_SUCCESS"):
+        bucket = F.pmod(F.xxhash64("condition_occurrence_id"), F.lit(buckets)).cast("int").alias("bucket")
+        arrived = materialize(_latest(batch.select(bucket, *FACT_COLUMNS)))
+        held = _read_or_none(spark, table)
+        if held is not None:
+            touched = [r["bucket"] for r in arrived.select("bucket").distinct().collect()]
+            arrived = _latest(arrived.unionByName(held.filter(F.col("bucket").isin(touched)).select(arrived.columns)))
+        arrived.write.mode("overwrite").parquet(staged)
+    merged = spark.read.parquet(staged).repartition("bucket")
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table)
+
+
+def ingest_condition_facts(spark: SparkSession, paths: StreamPaths, buckets: int) -> None:
+    """Upsert everything that has landed into the table of winning deliveries.
+
+    The stream keeps no state of its own: what it knows is the stored table.
+    """
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_deliveries(batch, batch_id, paths.output, buckets)
+
+    stream = fact_stream(spark, paths.source, files_per_batch=paths.files_per_batch)
+    writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", paths.state("facts"))
+    writer.trigger(availableNow=True).start().awaitTermination()
+
+
+def ingested_facts(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The fact table that :func:`ingest_condition_facts` keeps in ``folder``, and its quarantine.
+
+    The latest delivery of each occurrence counts.  If its end date precedes its
+    start, it is quarantined with a ``reason`` instead of being a fact.
+    """
+    winners = _read_or_none(spark, f"{folder}/winners")
+    if winners is None:
+        winners = spark.createDataFrame([], CONDITION_OCCURRENCE)
+    early = F.coalesce(F.col("condition_end_date") < F.col("condition_start_date"), F.lit(False))
+    facts = winners.select(*FACT_COLUMNS)
+    return facts.filter(~early), facts.filter(early).withColumn("reason", F.lit(ENDS_EARLY))

@@ -198,14 +198,6 @@ def test_closure_has_nineteen_rows(small):
     assert levels[(1, 5)] == (3, 3) and levels[(1, 4)] == (2, 2) and levels[(4, 4)] == (0, 0)
 
 
-def test_cycle_members(spark):
-    edges = spark.createDataFrame(
-        [(1, 2), (2, 3), (3, 1), (3, 4), (5, 5), (6, 7)], "parent bigint, child bigint"
-    )
-    got = {(r["node"], r["cycle_size"]) for r in graph.cycle_members(edges).collect()}
-    assert got == {(1, 3), (2, 3), (3, 3), (5, 1)}
-
-
 @pytest.mark.parametrize("count, expected", [(None, 0), (-1, 0), (0, 0), (3, 3), (1000, 1000)])
 def test_generate_ids(spark, count, expected):
     ids = [r["id"] for r in generate_ids(spark, count, seed=7).collect()]

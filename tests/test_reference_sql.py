@@ -20,6 +20,8 @@ PAIRS = {
     "vocabulary_release_diff": (R.vocabulary_release_diff, R.RELEASE_DIFF_SQL),
     "release_cohort_changes": (R.release_cohort_changes, R.COHORT_CHANGES_SQL),
     "saved_queries_at_risk": (R.saved_queries_at_risk, R.QUERIES_AT_RISK_SQL),
+    "update_ancestor_closure": (R.update_ancestor_closure, R.CLOSURE_CHANGES_SQL),
+    "concept_path_explain": (Fa.concept_path_explain, Fa.CONCEPT_PATHS_SQL),
     "condition_eras": (Fa.condition_eras, Fa.CONDITION_ERAS_SQL),
     "prune_empty_nodes": (C.prune_empty_nodes, C.NON_EMPTY_CATALOG_SQL),
     "reachable_edges": (I.reachable_edges, I.REACHABLE_EDGES_SQL),

@@ -14,9 +14,11 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from arborist.plans import streams
 from arborist.sources.schemas import CONDITION_OCCURRENCE
+from arborist.streaming.facts import ingested_facts, merge_deliveries
 
 D = dt.date
 T = dt.datetime
@@ -112,16 +114,43 @@ def test_cohort_entries(spark, landing, tmp_path):
     }
 
 
+def _ingest(spark, source, state, output):
+    return streams.ingest_condition_facts(spark, source, state=state, output=output, buckets=8)
+
+
 def test_ingest_keeps_latest_and_quarantines(spark, landing):
-    root, _ = landing
-    tables = os.path.join(root, "tables")
-    result = _run_twice(
-        spark, landing,
-        lambda src, st, out: streams.ingest_condition_facts(
-            spark, src, state=st, output=out, tables=f"{tables}-{len(os.listdir(src))}"
-        ),
-    )
+    result = _run_twice(spark, landing, lambda src, st, out: _ingest(spark, src, st, out))
     got = {r["condition_occurrence_id"]: (r["condition_concept_id"], r["condition_end_date"]) for r in result.collect()}
     assert got == {1: (501, D(2024, 1, 5)), 2: (503, D(2024, 1, 9)), 3: (501, D(2024, 1, 8)), 4: (0, None), 5: (502, None)}
-    quarantine = spark.read.parquet(f"{tables}-{len(os.listdir(os.path.join(root, 'flat')))}/condition_occurrence_quarantine.parquet")
-    assert [r["condition_occurrence_id"] for r in quarantine.collect()] == [6]
+    quarantine = streams.quarantined_facts(spark, os.path.join(landing[0], "output"))
+    assert [(r["condition_occurrence_id"], r["reason"]) for r in quarantine.collect()] == [(6, "condition_end_date before condition_start_date")]
+
+
+def _files(folder):
+    return {os.path.join(d, f) for d, _, names in os.walk(folder) for f in names if f.endswith(".parquet")}
+
+
+def test_ingest_rewrites_only_what_a_delivery_touches(spark, tmp_path):
+    output = str(tmp_path / "output")
+    many = [(i, 1, 501, D(2024, 1, 1), None, T(2024, 1, 2)) for i in range(200)]
+    merge_deliveries(spark.createDataFrame(_rows(many), CONDITION_OCCURRENCE), 0, output, 8)
+    before = _files(f"{output}/winners")
+    late = spark.createDataFrame(_rows([(7, 1, 777, D(2024, 1, 1), None, T(2024, 1, 9))]), CONDITION_OCCURRENCE)
+    merge_deliveries(late, 1, output, 8)
+    kept = before & _files(f"{output}/winners")
+    assert len({os.path.dirname(f) for f in before}) == 8 and len({os.path.dirname(f) for f in kept}) == 7
+    facts, _ = ingested_facts(spark, output)
+    assert {r[0]: r[2] for r in facts.collect()} == {i: 777 if i == 7 else 501 for i in range(200)}
+
+
+def test_ingest_completes_a_half_replaced_table(spark, tmp_path):
+    output = str(tmp_path / "output")
+    rows = [(i, 1, 501, D(2024, 1, 1), None, T(2024, 1, 2)) for i in range(50)]
+    batch = spark.createDataFrame(_rows(rows), CONDITION_OCCURRENCE)
+    merge_deliveries(batch, 0, output, 4)
+    merge_deliveries(batch.withColumn("loaded_at", F.lit(T(2024, 2, 2)).cast("timestamp_ntz")), 1, output, 4)
+    for f in _files(f"{output}/winners/bucket=2"):  # a stop between removing a part and putting in the new one
+        os.rename(f, f + ".gone")
+    merge_deliveries(batch.limit(0), 1, output, 4)
+    facts, _ = ingested_facts(spark, output)
+    assert {r[0]: r["loaded_at"] for r in facts.collect()} == {i: T(2024, 2, 2) for i in range(50)}
