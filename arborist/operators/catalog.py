@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from arborist.errors import HierarchyError
 from arborist.functions.labels import display_name, external_code, external_concept_id
+from arborist.operators.numbering import number_rows
 from arborist.operators.pruning import subtree_ids
 from arborist.session import materialize, store_level_counts
 
@@ -135,6 +136,23 @@ def subtree_sizes(catalog: DataFrame) -> DataFrame:
     )
 
 
+def intervals(catalog: DataFrame) -> DataFrame:
+    """Every row with ``first_number`` and ``last_number``, the range of its subtree.
+
+    ``first_number`` counts all rows from 1 in the order in which a user browses the
+    tree: a row before all below it, siblings by display name and id, null first.
+    Rows are ranked by name once, so the chain of ranks from the top down to a row
+    sorts it into place.  Raises on a ``ParentId`` cycle.
+    """
+    ranked = number_rows(catalog.select("Id", "ParentId", "RootId", "UiDisplayName"), [F.col("UiDisplayName").asc_nulls_first(), "Id"], "rank")
+    chains = lineage(ranked.withColumn("UiDisplayName", F.lpad(F.col("rank").cast("string"), 19, "0")))
+    below = chains.select(F.explode("ancestors").alias("Id")).groupBy("Id").agg(F.count(F.lit(1)).alias("below"))
+    numbered = number_rows(chains.select("Id", "names"), ["names"], "first_number")
+    return numbered.join(below, "Id", "left").select(
+        "Id", "first_number", (F.col("first_number") + F.coalesce("below", F.lit(0))).alias("last_number")
+    )
+
+
 def paths(catalog: DataFrame) -> DataFrame:
     """Rows below a true root with ``root_id``, ``depth`` and breadcrumb ``path``."""
     return (

@@ -208,6 +208,19 @@ def catalog_paths(spark: SparkSession, location: str) -> DataFrame:
     return ops.paths(read_table(spark, location, "catalog_concept"))
 
 
+def catalog_intervals(spark: SparkSession, location: str, *, output: str | None = None) -> DataFrame:
+    """Number the catalog tree so that every subtree is one range of numbers.
+
+    The catalog is written with its numbers and sorted by them: a filter on
+    ``first_number`` then reads only the files that hold the subtree.
+    """
+    catalog = read_table(spark, location, "catalog_concept")
+    numbers = materialize(ops.intervals(catalog))
+    numbered = catalog.join(numbers, "Id").orderBy("first_number")
+    write_tables({"catalog_concept": numbered}, output or fresh_location(spark, "numbered-catalog"))
+    return numbers
+
+
 def catalog_root_mismatch(spark: SparkSession, location: str) -> DataFrame:
     """Rows whose stored root differs from the root their parent chain reaches."""
     return ops.root_mismatches(read_table(spark, location, "catalog_concept"))
@@ -651,3 +664,17 @@ k AS (
 )
 SELECT ConceptId, status, indexed_tokens, current_tokens FROM k WHERE status IS NOT NULL
 """
+
+CATALOG_INTERVALS_SQL = """
+WITH RECURSIVE ranked AS (
+  SELECT Id, ParentId, row_number() OVER (ORDER BY UiDisplayName NULLS FIRST, Id) AS r FROM catalog_concept
+),
+walk(Id, chain) AS (
+  SELECT Id, [r] FROM ranked WHERE ParentId IS NULL OR ParentId NOT IN (SELECT Id FROM catalog_concept)
+  UNION ALL SELECT c.Id, list_append(w.chain, c.r) FROM walk w JOIN ranked c ON c.ParentId = w.Id
+),
+placed AS (SELECT Id, chain, row_number() OVER (ORDER BY chain) AS first_number FROM walk),
+below AS (SELECT unnest(chain) AS r, first_number AS n FROM placed),
+reach AS (SELECT r, max(n) AS last_number FROM below GROUP BY r)
+SELECT p.Id, p.first_number, m.last_number FROM placed p JOIN ranked k ON k.Id = p.Id JOIN reach m ON m.r = k.r
+"""

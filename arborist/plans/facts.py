@@ -189,6 +189,33 @@ def condition_eras(spark: SparkSession, location: str, *, gap_days: int = 30) ->
     )
 
 
+def concurrent_conditions(spark: SparkSession, location: str, *, span_days: int = 64) -> DataFrame:
+    """Every two overlapping eras of different conditions of one patient, each two once.
+
+    Eras meet in spans of ``span_days`` days, and two eras are paired only in the span
+    where their overlap begins.  So eras of a patient that lie years apart are never
+    compared, and a patient with very many of them is spread over many tasks.
+    """
+    start, end = F.col("condition_era_start_date"), F.col("condition_era_end_date")
+
+    def span(day: F.Column) -> F.Column:
+        return F.floor(F.unix_date(day) / span_days)
+
+    eras = condition_eras(spark, location).select(
+        "person_id", F.struct(F.col("condition_concept_id").alias("concept"), start.alias("start"), end.alias("end")).alias("era"),
+        F.explode(F.sequence(span(start), span(end))).alias("span"),
+    )
+    eras = materialize(eras)
+    a, b = (eras.withColumnRenamed("era", name) for name in ("a", "b"))
+    begin = F.greatest("a.start", "b.start")
+    meets = (F.col("a.concept") < F.col("b.concept")) & (begin <= F.least("a.end", "b.end")) & (span(begin) == F.col("span"))
+    return a.join(b, ["person_id", "span"]).filter(meets).select(
+        "person_id", F.col("a.concept").alias("concept_a"), F.col("a.start").alias("era_start_a"),
+        F.col("b.concept").alias("concept_b"), F.col("b.start").alias("era_start_b"),
+        begin.alias("overlap_start"), F.least("a.end", "b.end").alias("overlap_end"),
+    )
+
+
 def late_arriving_facts(spark: SparkSession, location: str, *, late_after_days: int = 30) -> DataFrame:
     """Per arrival month: deliveries, deliveries more than 30 days late, and the largest lag."""
     lag = _lag_days()
@@ -608,3 +635,13 @@ named AS (
 SELECT n.Id, w.y AS condition_concept_id, b.path, m.names AS path_names
 FROM node n JOIN wanted w ON w.x = n.x LEFT JOIN best b ON b.x = w.x AND b.y = w.y LEFT JOIN named m ON m.x = w.x AND m.y = w.y
 """
+
+CONCURRENT_CONDITIONS_SQL = f"""
+WITH e AS ({CONDITION_ERAS_SQL})
+SELECT a.person_id, a.condition_concept_id AS concept_a, a.condition_era_start_date AS era_start_a,
+       b.condition_concept_id AS concept_b, b.condition_era_start_date AS era_start_b,
+       greatest(a.condition_era_start_date, b.condition_era_start_date) AS overlap_start,
+       least(a.condition_era_end_date, b.condition_era_end_date) AS overlap_end
+FROM e a JOIN e b ON a.person_id = b.person_id AND a.condition_concept_id < b.condition_concept_id
+ AND a.condition_era_start_date <= b.condition_era_end_date AND b.condition_era_start_date <= a.condition_era_end_date
+"""

@@ -12,6 +12,7 @@ from arborist.plans import catalog as C
 from arborist.plans import facts as Fa
 from arborist.plans import imports as I
 from arborist.plans import releases as R
+from arborist.plans import saved_queries as Q
 from arborist.plans import vocabulary as V
 
 from .conftest import assert_same_rows, data_dir, duck
@@ -20,6 +21,9 @@ PAIRS = {
     "vocabulary_release_diff": (R.vocabulary_release_diff, R.RELEASE_DIFF_SQL),
     "release_cohort_changes": (R.release_cohort_changes, R.COHORT_CHANGES_SQL),
     "saved_queries_at_risk": (R.saved_queries_at_risk, R.QUERIES_AT_RISK_SQL),
+    "closest_common_ancestors": (Q.closest_common_ancestors, Q.COMMON_ANCESTORS_SQL),
+    "concurrent_conditions": (Fa.concurrent_conditions, Fa.CONCURRENT_CONDITIONS_SQL),
+    "catalog_intervals": (C.catalog_intervals, C.CATALOG_INTERVALS_SQL),
     "update_ancestor_closure": (R.update_ancestor_closure, R.CLOSURE_CHANGES_SQL),
     "concept_path_explain": (Fa.concept_path_explain, Fa.CONCEPT_PATHS_SQL),
     "condition_eras": (Fa.condition_eras, Fa.CONDITION_ERAS_SQL),
