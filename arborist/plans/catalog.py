@@ -18,6 +18,7 @@ from arborist.operators import catalog as ops
 from arborist.operators import importing, pruning, search_index
 from arborist.operators.graph import reachable_nodes
 from arborist.operators.membership import catalog_concepts
+from arborist.operators.word_search import search_nodes
 from arborist.session import fresh_location, materialize
 from arborist.sources.schemas import CATALOG_STATE_TABLES, DEPENDENT_TABLES, reference_columns
 from arborist.sources.tables import read_table, read_tables, write_tables
@@ -221,6 +222,13 @@ def catalog_intervals(spark: SparkSession, location: str, *, output: str | None
     return numbers
 
 
+def search_catalog(spark: SparkSession, location: str) -> DataFrame:
+    """For each name that a curator typed, the ten catalog nodes it most likely means, despite typing errors."""
+    typed = read_table(spark, location, "curated_concept").select("Id", F.col("UiDisplayName").alias("text"))
+    nodes = read_table(spark, location, "catalog_concept").select("Id", F.col("UiDisplayText").alias("text"))
+    return search_nodes(typed, nodes, count=10)
+
+
 def catalog_root_mismatch(spark: SparkSession, location: str) -> DataFrame:
     """Rows whose stored root differs from the root their parent chain reaches."""
     return ops.root_mismatches(read_table(spark, location, "catalog_concept"))
@@ -678,3 +686,20 @@ below AS (SELECT unnest(chain) AS r, first_number AS n FROM placed),
 reach AS (SELECT r, max(n) AS last_number FROM below GROUP BY r)
 SELECT p.Id, p.first_number, m.last_number FROM placed p JOIN ranked k ON k.Id = p.Id JOIN reach m ON m.r = k.r
 """
+
+CATALOG_SEARCH_SQL = r"""
+WITH s AS (SELECT Id, list_distinct(regexp_extract_all(lower(UiDisplayName), '[\p{L}\p{N}]+')) AS w FROM curated_concept),
+n AS (SELECT Id AS node_id, list_distinct(regexp_extract_all(lower(UiDisplayText), '[\p{L}\p{N}]+')) AS h FROM catalog_concept),
+word AS (SELECT Id, len(w) AS total, unnest(w) AS w FROM s),
+held AS (SELECT node_id, len(h) AS length, unnest(h) AS h FROM n),
+met AS (
+  SELECT a.w, b.h, a.w = b.h AS right_spelt FROM (SELECT DISTINCT w FROM word) a JOIN (SELECT DISTINCT h FROM held) b
+  ON a.w = b.h OR (length(a.w) >= 4 AND damerau_levenshtein(a.w, b.h) = 1)
+),
+best AS (SELECT Id, total, node_id, length, w, bool_or(right_spelt) AS right_spelt
+         FROM word JOIN met USING (w) JOIN held USING (h) GROUP BY ALL),
+hit AS (SELECT Id, node_id, length, count(*) FILTER (NOT right_spelt) AS wrong
+        FROM best GROUP BY Id, total, node_id, length HAVING count(*) = total)
+SELECT * FROM (SELECT Id, CAST(row_number() OVER (PARTITION BY Id ORDER BY wrong, length, node_id) AS INTEGER) AS rank,
+                      node_id, CAST(wrong AS INTEGER) AS misspelt_words FROM hit) WHERE rank <= 10
+"""

@@ -16,7 +16,7 @@ TABLES = (
     "vocab_concept", "vocab_relationship", "vocab_ancestor", "catalog_concept", "panel_filter",
     "query_concept_dependency", "concept_constraint", "concept_specialization_group",
     "concept_tokenized_index", "concept_forward_index", "condition_occurrence",
-    "next_vocab_concept", "next_vocab_relationship", "next_vocab_ancestor",
+    "next_vocab_concept", "next_vocab_relationship", "next_vocab_ancestor", "curated_concept",
 )
 
 

@@ -23,6 +23,7 @@ PAIRS = {
     "saved_queries_at_risk": (R.saved_queries_at_risk, R.QUERIES_AT_RISK_SQL),
     "closest_common_ancestors": (Q.closest_common_ancestors, Q.COMMON_ANCESTORS_SQL),
     "concurrent_conditions": (Fa.concurrent_conditions, Fa.CONCURRENT_CONDITIONS_SQL),
+    "search_catalog": (C.search_catalog, C.CATALOG_SEARCH_SQL),
     "catalog_intervals": (C.catalog_intervals, C.CATALOG_INTERVALS_SQL),
     "update_ancestor_closure": (R.update_ancestor_closure, R.CLOSURE_CHANGES_SQL),
     "concept_path_explain": (Fa.concept_path_explain, Fa.CONCEPT_PATHS_SQL),
