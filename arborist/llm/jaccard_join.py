@@ -47,6 +47,9 @@ _MOST_LIGHT = 24
 # set is posted under as many more shingles, so no linked pair shares fewer.
 SHARED = 4
 
+# What counts as more shared shingles than any pair needs.
+PROOF = 1 << 20
+
 # Rounds in which the members of a list are compared with one hub.
 HUB_ROUNDS = 2
 
@@ -182,6 +185,33 @@ def _may_link(percent: int, a: str = "a", b: str = "b") -> Column:
     return (F.least(left, right) * 100 >= F.greatest(left, right) * percent) & (enough | (F.col(f"{a}.place") < 0))
 
 
+def _least_shared(percent: int, a: Column, b: Column) -> Column:
+    """Rare shingles under which two linked sets of these sizes are both posted, at least.
+
+    The set whose posted shingles end first in the order of rarity shares all of
+    them but those that it may lack.
+    """
+    overlap = F.ceil(F.lit(percent) * (a + b) / (100 + percent))
+    behind = [F.ceil(F.lit(percent) * size / 100) - SHARED for size in (a, b)]
+    return overlap - F.greatest(*behind, F.lit(0))
+
+
+def _met_by_all(open_lists: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of different groups in one list, where both share enough lists with others to link."""
+    size = F.col("size")
+    ends = open_lists.groupBy("list").agg(F.min("size").alias("short"), F.max("size").alias("long"))
+    # Of all sizes between the ends, an end asks for the fewest shared shingles.
+    able = F.col("lists") >= F.least(_least_shared(percent, size, F.col("short")), _least_shared(percent, size, F.col("long")))
+    rest = open_lists.join(ends, "list").filter(able)
+    several = rest.groupBy("list").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+    rest = stored(rest.join(several.select("list"), "list", "left_semi"), "open-lists")
+    member = F.struct("id", "size", "place", "lists")
+    other = rest.select("list", member.alias("b"), F.col("component").alias("other"))
+    enough = F.least("a.lists", "b.lists") >= _least_shared(percent, F.col("a.size"), F.col("b.size"))
+    met = rest.select("list", member.alias("a"), "component").join(other, "list")
+    return met.filter((F.col("component") < F.col("other")) & enough).select("a", "b")
+
+
 def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose similarity reaches the threshold, by their whole sets."""
     both = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
@@ -236,32 +266,35 @@ def link_texts(
 
 def _link_lists(lists: DataFrame, source: DataFrame, words: int, percent: int) -> DataFrame:
     """Links between sets that meet in a list: enough of them to connect all that link."""
-    member = F.struct("id", "size", "place")
+    # In how many lists of rare shingles a set meets others; a shared subset is proof by itself.
+    rare = lists.filter("place >= 0").groupBy("id").agg(F.count(F.lit(1)).alias("rare"))
+    lists = lists.join(rare, "id", "left").withColumn("lists", F.when(F.col("place") < 0, PROOF).otherwise(F.col("rare"))).drop("rare")
+    lists = stored(lists, "counted-lists")
+    member = F.struct("id", "size", "place", "lists")
     groups = lists.select(F.col("id").alias("node"), F.col("id").alias("component")).limit(0)
     tried = links = groups.toDF("a", "b")
     sets = None
     open_lists = lists.withColumn("component", F.col("id"))
     for turn in range(HUB_ROUNDS + 1):
-        several = open_lists.groupBy("list").agg(
-            F.min(F.struct(F.xxhash64("id", F.lit(turn)).alias("order"), member.alias("m"), "component")).alias("hub"),
-            F.min("component").alias("low"),
-            F.max("component").alias("high"),
-        ).filter("low < high")
         if turn < HUB_ROUNDS:
+            # The set with the fewest shingles of its own comes first: in a group of variants, that is their origin.
+            order = F.struct(F.lit(0) if turn else -F.col("lists"), F.xxhash64("id", F.lit(turn)))
+            several = open_lists.groupBy("list").agg(
+                F.min(F.struct(order.alias("order"), member.alias("m"), "component")).alias("hub"),
+                F.min("component").alias("low"),
+                F.max("component").alias("high"),
+            ).filter("low < high")
             met = open_lists.join(several.select("list", "hub"), "list").filter(F.col("component") != F.col("hub.component"))
-            met = met.select(F.col("hub.m").alias("a"), member.alias("b"))
+            met, least = met.select(F.col("hub.m").alias("a"), member.alias("b")), F.lit(SHARED)
         else:
-            rest = stored(open_lists.join(several.select("list"), "list", "left_semi"), "open-lists")
-            other = rest.select("list", member.alias("b"), F.col("component").alias("other"))
-            met = rest.select("list", member.alias("a"), "component").join(other, "list").filter("component < other").select("a", "b")
-        # One shared subset proves a link; of rare shingles it takes several.
-        proof = F.when(F.col("a.place") < 0, SHARED).otherwise(1)
+            met, least = _met_by_all(open_lists, percent), _least_shared(percent, F.col("a.size"), F.col("b.size"))
+        proof = F.when(F.col("a.place") < 0, PROOF).otherwise(1)
         pairs = (
             met.filter(_may_link(percent))
-            .select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b"), proof.alias("proof"))
+            .select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b"), proof.alias("proof"), least.alias("least"))
             .groupBy("a", "b")
-            .agg(F.sum("proof").alias("proof"))
-            .filter(F.col("proof") >= SHARED)
+            .agg(F.sum("proof").alias("proof"), F.first("least").alias("least"))
+            .filter(F.col("proof") >= F.col("least"))
             .select("a", "b")
         )
         pairs = stored(pairs.join(tried, ["a", "b"], "left_anti"), "text-pairs")
