@@ -645,3 +645,12 @@ SELECT a.person_id, a.condition_concept_id AS concept_a, a.condition_era_start_d
 FROM e a JOIN e b ON a.person_id = b.person_id AND a.condition_concept_id < b.condition_concept_id
  AND a.condition_era_start_date <= b.condition_era_end_date AND b.condition_era_start_date <= a.condition_era_end_date
 """
+
+PREDICATE_PATIENTS_SQL = r"""
+WITH t AS (
+  SELECT Id, CAST(regexp_extract(SqlSetWhere, '([0-9]+)\)$', 1) AS BIGINT) AS x FROM catalog_concept
+  WHERE regexp_matches(SqlSetWhere, '^EXISTS \(SELECT 1 FROM concept_ancestor ca WHERE ca\.descendant_concept_id = @\.condition_concept_id AND ca\.ancestor_concept_id = [0-9]+\)$')
+)
+SELECT DISTINCT t.Id, f.person_id FROM t JOIN vocab_ancestor a ON a.ancestor_concept_id = t.x
+JOIN condition_occurrence f ON f.condition_concept_id = a.descendant_concept_id
+"""

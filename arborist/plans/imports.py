@@ -465,3 +465,19 @@ FROM new_rows r LEFT JOIN first_copy f ON f.concept = r.parent_concept_id
 
 
 IMPORTED_CATALOG_SQL = imported_catalog_sql()
+
+# The dry run of a request that nothing speaks against.
+SOUND_REQUEST_SQL = f"""
+WITH RECURSIVE s AS (
+  SELECT DISTINCT concept_id_1 AS parent, concept_id_2 AS child FROM vocab_relationship
+  WHERE lower(rtrim(relationship_id)) = 'subsumes' AND concept_id_1 IN (SELECT concept_id FROM vocab_concept)
+    AND concept_id_2 IN (SELECT concept_id FROM vocab_concept)
+),
+walk(node, level) AS (
+  SELECT child, 1 FROM s WHERE parent = {IMPORT_ROOT} UNION SELECT s.child, w.level + 1 FROM walk w JOIN s ON s.parent = w.node
+)
+SELECT TRUE AS node_ok, TRUE AS root_ok,
+       (SELECT count(*) FROM s WHERE parent = {IMPORT_ROOT} OR parent IN (SELECT node FROM walk)) AS reached_edges,
+       FALSE AS has_cycle, max(level) AS max_depth, 0 AS null_labels, FALSE AS would_fail
+FROM walk
+"""

@@ -26,6 +26,7 @@ PAIRS = {
     "search_catalog": (C.search_catalog, C.CATALOG_SEARCH_SQL),
     "catalog_intervals": (C.catalog_intervals, C.CATALOG_INTERVALS_SQL),
     "update_ancestor_closure": (R.update_ancestor_closure, R.CLOSURE_CHANGES_SQL),
+    "evaluate_catalog_predicates": (Fa.evaluate_catalog_predicates, Fa.PREDICATE_PATIENTS_SQL),
     "concept_path_explain": (Fa.concept_path_explain, Fa.CONCEPT_PATHS_SQL),
     "condition_eras": (Fa.condition_eras, Fa.CONDITION_ERAS_SQL),
     "prune_empty_nodes": (C.prune_empty_nodes, C.NON_EMPTY_CATALOG_SQL),
@@ -36,6 +37,7 @@ PAIRS = {
     "resolve_catalog_root": (I.resolve_catalog_root, I.CATALOG_ROOT_SQL),
     "resolve_vocabulary_root": (I.resolve_vocabulary_root, I.VOCABULARY_ROOT_SQL),
     "concept_labels": (I.concept_labels, I.CONCEPT_LABELS_SQL),
+    "validate_import_request": (I.validate_import_request, I.SOUND_REQUEST_SQL),
     "import_summary": (I.import_summary, I.IMPORT_SUMMARY_SQL),
     "import_diff": (I.import_diff, I.IMPORT_DIFF_SQL),
     "import_hierarchy": (I.import_hierarchy, I.IMPORTED_CATALOG_SQL),
