@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arborist.llm.shingles import chunks, mix
+from arborist.llm.shingles import chunks, mix, random_odd
 from arborist.llm.tables import count_rows, flat_bytes, total_counts
 
 # Letters that a digit or sign may stand for.
@@ -49,8 +49,8 @@ _SEPARATORS = " ._*-"
 _SIGN = rb"[a-z013-57-9@$!|+]"
 DISGUISED = re.compile(
     rb"(?<![a-z0-9])(?:" + _SIGN + rb"[ ._*-]){2,}" + _SIGN + rb"(?![a-z0-9])"  # s p a c e d
-    rb"|[a-z]*([a-z])\1\1[a-z]*"  # repeeeated
-    rb"|(?<![a-z0-9])[a-z]*[013-57-9@$!|+]+[a-z](?:[a-z013-57-9@$!|+]*[a-z0-9])?"  # l3tt3rs, less signs at the end
+    rb"|(?<![a-z])[a-z]*?([a-z])\1\1[a-z]*"  # repeeeated; looked for once a word
+    rb"|(?<![a-z0-9])(?<![013-57-9@$!|+]{2})[a-z]*[013-57-9@$!|+]+[a-z](?:[a-z013-57-9@$!|+]*[a-z0-9])?"  # l3tt3rs, less signs at the end
 )
 
 _SYMBOL = np.zeros(256, np.int64)
@@ -167,13 +167,20 @@ def _word_features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, n
     text = np.searchsorted(offsets, starts, "right") - 1
     h = np.zeros(len(starts), np.uint64)
     found, texts = [], []
-    for k in range(24):  # longer words are known by their first 24 bytes
+    for k in range(24):
         if k in BEGINNINGS:
             long = ends - starts > k
             found.append(mix(h[long] + np.uint64(k)))
             texts.append(text[long])
         inside = starts + k < ends
         h = np.where(inside, (h ^ padded[starts + k]) * np.uint64(0x100000001B3) + np.uint64(977), h)
+    long = np.flatnonzero(ends - starts > 24)
+    if len(long):  # a sum over all bytes, each weighed by its place
+        sizes = (ends - starts)[long]
+        begin = np.cumsum(sizes) - sizes
+        place = np.arange(sizes.sum()) - np.repeat(begin, sizes)
+        weights = random_odd(1 << max(10, int(sizes.max()).bit_length()))
+        h[long] = np.add.reduceat((padded[np.repeat(starts[long], sizes) + place] + np.uint64(1)) * weights[place], begin)
     found.append(mix(h))
     texts.append(text)
     return (np.concatenate(found) % np.uint64(BUCKETS)).astype(np.int64), np.concatenate(texts)

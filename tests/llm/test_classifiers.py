@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
+import time
 
+import numpy as np
 import pytest
 
 from arborist.llm.quality import train_quality
-from arborist.llm.toxicity import CharacterModel, train_toxicity
+from arborist.llm.toxicity import DISGUISED, CharacterModel, _word_features, train_toxicity
 
 SYLLABLES = ["ra", "mi", "ton", "el", "sa", "ver", "lo", "qui", "den", "po"]
 
@@ -72,3 +74,18 @@ def test_long_disguised_words_are_spelled_out(spark):
     model = CharacterModel.count(plain)
     assert model.restore(b"l" + b"o" * 100_000 + b"ser") == b"loser"
     assert model.restore(b" ".join([b"y o u i d i o t"] * 2_000)) == b" ".join([b"you idiot"] * 2_000)
+
+
+@pytest.mark.parametrize("run", [b"ab", b"!", b"1|", b"a-", b"ab@", b"a!b"])
+def test_signs_of_disguise_are_found_in_linear_time(run):
+    start = time.process_time()
+    DISGUISED.sub(b"", run * 500_000)
+    assert time.process_time() - start < 10
+
+
+def test_words_that_differ_late_are_different_words():
+    words = [b"x" * 40 + b"a", b"x" * 40 + b"b", b"x" * 40 + b"a", b"y" * 24, b"y" * 25]
+    data = np.frombuffer(b" ".join(words), np.uint8)
+    buckets, _ = _word_features(data, np.array([0, len(data)]))
+    whole = buckets[-len(words):]
+    assert whole[0] == whole[2] and len(set(whole.tolist())) == 4
