@@ -5,7 +5,8 @@ Every known notice posts its words that are rarest in the documents at hand
 document looks its words up there.  A match says where the notice would begin;
 matches that agree on that place are intersected, and the notice's key phrase
 must stand word for word where it belongs.  A notice may thus have lost or
-changed other words and is still found.
+changed other words and is still found.  Where the key phrase of one notice is
+part of a longer one's, only the longer one counts: "CC BY-NC-ND" is not "CC BY-NC".
 
 Only column functions are used.  The notices are a fixed list, so the index is
 small; what is shuffled are word counts and matches.
@@ -66,9 +67,46 @@ def _creative_commons(label: str, *names: str) -> tuple[Notice, ...]:
     return _phrases(label.replace(" ", "-"), *named, *[f"{address} {v}" for v in versions])
 
 
+# Identifiers of the SPDX licence list, in words, and the labels given for them.
+SPDX_IDENTIFIERS = {
+    "agpl 3 0": "agpl-3.0",
+    "apache 1 1": "apache-1.1",
+    "apache 2 0": "apache-2.0",
+    "bsd 2 clause": "bsd",
+    "bsd 3 clause": "bsd",
+    "bsl 1 0": "bsl-1.0",
+    "cc by 3 0": "cc-by",
+    "cc by 4 0": "cc-by",
+    "cc by nc 4 0": "cc-by-nc",
+    "cc by nc nd 4 0": "cc-by-nc-nd",
+    "cc by nc sa 4 0": "cc-by-nc-sa",
+    "cc by nd 4 0": "cc-by-nd",
+    "cc by sa 3 0": "cc-by-sa",
+    "cc by sa 4 0": "cc-by-sa",
+    "cc0 1 0": "cc0-1.0",
+    "epl 1 0": "epl-1.0",
+    "epl 2 0": "epl-2.0",
+    "gpl 2 0": "gpl-2.0",
+    "gpl 3 0": "gpl-3.0",
+    "isc": "isc",
+    "lgpl 2 0": "lgpl-2.0",
+    "lgpl 2 1": "lgpl-2.1",
+    "lgpl 3 0": "lgpl-3.0",
+    "mit": "mit",
+    "mit 0": "mit-0",
+    "mpl 1 1": "mpl-1.1",
+    "mpl 2 0": "mpl-2.0",
+    "unlicense": "unlicense",
+}
+
 # Notices that the publishers of common licences give, and other wordings in wide use.
 NOTICES = (
-    Notice("apache-2.0", "licensed under the apache license version 2 0", "apache license"),
+    *(Notice(label, f"spdx license identifier {name}", f"identifier {name}") for name, label in SPDX_IDENTIFIERS.items()),
+    *_phrases("apache", "apache license", "apache software license"),
+    *_phrases("apache-1.1", "apache license version 1 1", "apache software license version 1 1", "apache license 1 1"),
+    Notice("apache-2.0", "licensed under the apache license version 2 0", "apache license version 2 0"),
+    Notice("apache-2.0", "apache license version 2 0 january 2004 terms and conditions for use reproduction and distribution", "license version 2 0 january 2004"),
+    *_phrases("apache-2.0", "apache license version 2 0", "apache license 2 0", "apache license v2 0", "mit or apache 2 0"),
     Notice("bsd", "redistribution and use in source and binary forms with or without modification are permitted", "source and binary forms"),
     *_phrases("bsd", "bsd license", "bsd 2 clause", "bsd 3 clause"),
     *_phrases("bsl-1.0", "boost software license version 1 0"),
@@ -103,10 +141,11 @@ NOTICES = (
     ),
     *_phrases("isc", "the isc license", "under isc license"),
     Notice("mit", "released under the mit license", "mit license"),
-    *_phrases("mit", "the mit license"),
+    *_phrases("mit", "the mit license", "apache 2 0 or mit"),
     Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software", "granted free of charge"),
-    *_phrases("mpl-1.1", "mozilla public license version 1 1"),
-    Notice("mpl-2.0", "this source code form is subject to the terms of the mozilla public license v 2 0", "mozilla public license"),
+    *_phrases("mpl", "mozilla public license"),
+    *_phrases("mpl-1.1", "mozilla public license version 1 1", "mozilla public license v 1 1", "mozilla public license 1 1"),
+    Notice("mpl-2.0", "this source code form is subject to the terms of the mozilla public license v 2 0", "mozilla public license v 2 0"),
     *_phrases("mpl-2.0", "mozilla public license version 2 0", "mozilla public license 2 0"),
     *_phrases("unlicense", "this is free and unencumbered software released into the public domain"),
 )
@@ -176,7 +215,8 @@ def scan_licenses(
     start, from 0, or null), ``base_labels`` and ``labels`` (base phrases and
     notices, sorted arrays) and ``score``, the largest matched share of a
     notice's rare words: 1 for an unchanged notice or phrase, 0 for none.  A
-    notice counts from ``least_match`` on.  Null and empty texts have no words;
+    notice counts from ``least_match`` on, unless its key phrase is part of the
+    key phrase of another one that counts.  Null and empty texts have no words;
     repeated rows get equal results.
     """
     index = rare_word_index(documents, (*base_phrases, *notices), text=text)
@@ -191,13 +231,23 @@ def scan_licenses(
             & (key_at >= 0)
             & (F.slice("tokens", F.greatest(key_at, F.lit(0)) + 1, F.size("key")) == F.col("key")),
         )
-        .select("row", "notice", "label", "is_base", start.alias("start"), "word", "weight")
+        .select(
+            "row", "notice", "label", "is_base", start.alias("start"),
+            key_at.alias("key_at"), (key_at + F.size("key")).alias("key_end"), "offset", "weight",
+        )
         .distinct()
     )
+    places = Window.partitionBy("row").orderBy("key_at")
+    notice_end = F.when(~F.col("is_base"), F.col("key_end"))
+    longer = (F.max(notice_end).over(places.rangeBetween(0, 0)) > F.col("key_end")) | (
+        F.max(notice_end).over(places.rangeBetween(Window.unboundedPreceding, -1)) >= F.col("key_end")
+    )
     found = (
-        matches.groupBy("row", "notice", "label", "is_base", "start")
+        matches.groupBy("row", "notice", "label", "is_base", "start", "key_at", "key_end")
         .agg(F.sum("weight").alias("share"))
         .filter((F.col("share") >= least_match) | F.col("is_base"))
+        .withColumn("is_part", F.coalesce(longer, F.lit(False)))
+        .filter(F.col("is_base") | ~F.col("is_part"))
         .groupBy("row")
         .agg(
             F.count(F.when(F.col("is_base"), 1)).alias("n_base"),

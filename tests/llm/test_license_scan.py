@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+import re
+
 from arborist.llm.license_scan import scan_licenses
 
 # Made-up files with whole, changed and near-miss notices.
@@ -44,6 +47,16 @@ PUBLISHED = [
     ("To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.", ["cc0-1.0"]),
     ("under the terms of the Creative Commons Attribution License, which permits", ["cc-by"]),
     ("It comes under the MIT license", ["mit"]),
+    ("Licensed under the Apache License, Version 1.1", ["apache-1.1"]),
+    ("Licensed under the Apache License, Version 2.0 (the License)", ["apache-2.0"]),
+    ("see the Apache License for details", ["apache"]),
+    ("Apache License\nVersion 2.0, January 2004\n\nTERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION", ["apache-2.0"]),
+    ("This file is subject to the terms of the Mozilla Public License, v. 1.1", ["mpl-1.1"]),
+    ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", ["mpl-2.0"]),
+    ("Licensed under CC BY-NC-ND 4.0", ["cc-by", "cc-by-nc-nd"]),
+    ("SPDX-License-Identifier: Apache-2.0", ["apache-2.0"]),
+    ("// SPDX-License-Identifier: MIT OR Apache-2.0", ["apache-2.0", "mit"]),
+    ("SPDX-License-Identifier: GPL-2.0-or-later", ["gpl-2.0"]),
 ]
 
 
@@ -51,3 +64,19 @@ def test_finds_the_notices_that_publishers_give(spark):
     files = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(PUBLISHED)], "doc_id long, text string")
     found = {r["doc_id"]: (r["labels"], r["score"] > 0.5) for r in scan_licenses(files).collect()}
     assert found == {i: (labels, True) for i, (_, labels) in enumerate(PUBLISHED)}
+
+
+def test_base_phrases_match_a_search_through_all_places(spark):
+    """Made-up texts of few words, so that phrases stand everywhere, also across each other."""
+    pick = random.Random(3)
+    vocabulary = ["cc", "by", "General", "public", "license", "ALL", "rights", "reserved", "é", "nc"]
+    files = [(i, "".join(pick.choice(vocabulary) + pick.choice([" ", "-", ".\n"]) for _ in range(pick.randrange(60)))) for i in range(200)]
+    phrases = {("cc", "by"): "cc-by", ("general", "public", "license"): "gpl", ("all", "rights", "reserved"): "reserved"}
+    expected = {}
+    for i, text in files:
+        tokens = re.findall(r"[0-9a-z\x80-\U0010ffff]+", text.lower())
+        hits = [(at, label) for at in range(len(tokens)) for phrase, label in phrases.items() if tuple(tokens[at:at + len(phrase)]) == phrase]
+        starts = [at for at, _ in hits]
+        expected[i] = (len(tokens), len(hits), min(starts, default=None), max(starts, default=None), sorted({label for _, label in hits}))
+    rows = scan_licenses(spark.createDataFrame(files, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: (r["n_words"], r["n_base"], r["first_word"], r["last_word"], r["base_labels"]) for r in rows} == expected
