@@ -123,15 +123,17 @@ class Pieces:
     def _find(self, h: np.ndarray) -> np.ndarray:
         """Where each hash stands in the index; -1 if it is no beginning of a piece."""
         found = self.slots[0][_slot(h, 0)]
+        missed = np.flatnonzero(self.hashes[found] != h)
         for number, table in enumerate(self.slots[1:], 1):
-            missed = np.flatnonzero((found >= 0) & (self.hashes[found] != h))
-            found[missed] = table[_slot(h[missed], number)]
-        found[self.hashes[found] != h] = -1
+            taken = missed[found[missed] >= 0]
+            found[taken] = table[_slot(h[taken], number)]
+            missed = missed[self.hashes[found[missed]] != h[missed]]
+        found[missed] = -1
         return found
 
     def edges(self, data: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All places where a piece fits: first byte, length and id; ``stop`` ends each byte's word."""
-        active, h = np.arange(len(data)), np.zeros(len(data), np.uint64)
+        active, h = np.arange(len(data), dtype=np.int32), np.zeros(len(data), np.uint64)
         found, whole = [], np.zeros(len(data), bool)
         lead = np.select([data < 0x80, data >= 0xF0, data >= 0xE0, data >= 0xC0], [1, 4, 3, 2], 0)
         for length in range(1, self.longest + 1):
@@ -181,12 +183,12 @@ class Lattices:
 
     def __init__(self, pieces: Pieces, words: list[bytes]):
         data = np.frombuffer(b"".join(words), np.uint8)
-        self.stop = np.cumsum([len(w) for w in words])
-        self.start = self.stop - [len(w) for w in words]
-        lengths = self.stop - self.start
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        self.stop = np.cumsum(lengths)
+        self.start = self.stop - lengths
         begin, length, ids = pieces.edges(data, np.repeat(self.stop, lengths))
         # Node numbers leave room for the start node of every word.
-        word = np.repeat(np.arange(len(words)), lengths)[begin]
+        word = np.repeat(np.arange(len(words), dtype=np.int32), lengths)[begin]
         self.first, self.last = self.start + np.arange(len(words)), self.stop + np.arange(len(words))
         source = begin + word
         depth = source + length - self.first[word]
@@ -203,16 +205,18 @@ class Lattices:
         for low, high in zip(levels, np.append(levels[1:], len(new))):
             a, b = new[low], new[high] if high < len(new) else len(target)
             v = total[source[a:b]] + weight[a:b]
-            most = np.maximum.reduceat(v, new[low:high] - a)
-            v = np.exp(v - most[group[a:b] - low])
-            sums = np.add.reduceat(v, new[low:high] - a)
+            own, begins = group[a:b] - low, new[low:high] - a
+            most = np.maximum.reduceat(v, begins)
+            v = np.exp(v - most[own])
+            sums = np.add.reduceat(v, begins)
             total[target[new[low:high]]] = most + np.log(sums)
-            value[a:b] = v / sums[group[a:b] - low]
+            value[a:b] = v / sums[own]
         self.chance, self.length, self.ids = value, length, ids
         with np.errstate(divide="ignore"):
             self.log_chance = np.log(value)
-        running = np.cumsum(value)
-        self.upto = running - np.concatenate([[0], running])[new][group] + group
+        # The chances of the edges before each one that end at the same node.
+        before = np.cumsum(value) - value
+        self.before = before - before[new][group]
         self.ends = np.append(new[1:], len(target)) - 1
         self.group = np.zeros(len(total), np.int64)
         self.group[target[new]] = np.arange(len(new))
@@ -228,8 +232,11 @@ class Lattices:
         active, found = np.arange(len(words)), []
         while len(active):
             group = self.group[node[active]]
-            chosen = group + _uniform(key[active], step)
-            edge = np.minimum(np.searchsorted(self.upto, chosen), self.ends[group])
+            edge, chosen = self.ends[group], _uniform(key[active], step)
+            late = np.flatnonzero(self.before[edge] >= chosen)
+            while len(late):  # long pieces come last and are likeliest
+                edge[late] -= 1
+                late = late[self.before[edge[late]] >= chosen[late]]
             found.append((active, edge, node[active]))
             node[active] -= self.length[edge]
             active = active[node[active] > self.first[words[active]]]
@@ -266,13 +273,14 @@ def _branch(lattices: Lattices, way: Way, at: int, taken: list[int], draw: Way,
     word = int(way.words[at])
     before = int(way.nodes[at]) - 1
     first = int(lattices.first[np.searchsorted(lattices.first, before, "right") - 1])
+    chosen = _uniform(_seed(key, 1000 + number), np.arange(node - first))
     while node > first:
         here = lattices.incoming(node)
         chance = lattices.chance[here].copy()
         if start is None:
             chance[np.array(taken) - here.start] = 0
         running = np.cumsum(chance)
-        start = here.start + int(np.searchsorted(running, running[-1] * _uniform(_seed(key, 1000 + number), step)[0]))
+        start = here.start + int(np.searchsorted(running, running[-1] * chosen[step]))
         edges.append(start)
         nodes.append(node)
         node -= int(lattices.length[start])
