@@ -15,8 +15,8 @@ All but the earliest occurrence are removed.
 
 Anchors that occur once are dropped before any bytes are moved, and occurrences
 with the same surroundings are one class with a first member.  Classes of an
-anchor that are too many for one task are compared window by window in a grouped
-minimum instead.
+anchor that are too many for one task are divided into groups that have more
+bytes in common, until each group is small.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arborist.llm.shingles import mix
-from arborist.llm.tables import Marks, flat_bytes, stored
+from arborist.llm.tables import flat_bytes, stored
 
 # Most classes of one anchor whose common prefixes a single task compares.
 GROUP_LIMIT = 20_000
@@ -113,21 +113,19 @@ def _find_anchors(length: int):
     return run
 
 
-def _read_around(length: int, marks: Marks):
-    """A task that returns the bytes around each marked anchor: ``left`` before it and ``length`` from it on."""
+def _read_around(length: int):
+    """A task that returns the bytes around each text's listed anchors: ``left`` before one and ``length`` from it on."""
     _, window = anchor_sizes(length)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, data, rows = batch.column(0).to_pylist(), batch.column(1).to_pylist(), []
-            for key, text in zip(ids, data):
-                at, h, _ = anchors(np.frombuffer(text or b"", np.uint8), length)
-                wanted = marks.of((np.array([key]) << 21) ^ at ^ h.view(np.int64))
-                for place, anchor in zip(at[wanted].tolist(), h[wanted].view(np.int64).tolist()):
-                    left = min(place, window - 1)
-                    rows.append((key, place, anchor, left, text[place - left:place + length]))
-            columns = zip(*rows) if rows else [[]] * 5
-            kinds = {"id": pa.int64(), "at": pa.int32(), "anchor": pa.int64(), "left": pa.int32(), "around": pa.binary()}
+            rows = []
+            for key, text, places in zip(*(c.to_pylist() for c in batch.columns)):
+                for p in places:
+                    left = min(p["at"], window - 1)
+                    rows.append((key, p["at"], p["anchor"], p["n"], left, (text or b"")[p["at"] - left:p["at"] + length]))
+            columns = zip(*rows) if rows else [[]] * 6
+            kinds = {"id": pa.int64(), "at": pa.int32(), "anchor": pa.int64(), "n": pa.int64(), "left": pa.int32(), "around": pa.binary()}
             yield pa.record_batch({n: pa.array(c, k) for (n, k), c in zip(kinds.items(), columns)})
 
     return run
@@ -211,22 +209,64 @@ def _compare(length: int):
     return run
 
 
-def _by_window(classes: DataFrame, length: int) -> DataFrame:
-    """What :func:`_compare` returns, for anchors with any number of classes."""
-    places = F.sequence(F.lit(0), F.octet_length("around") - length)
-    windows = (
-        classes.filter(F.octet_length("around") >= length)
-        .select("anchor", "id", "at", "left", "around", F.explode(places).alias("from"))
-        .withColumns({"shift": F.col("from") - F.col("left"), "bytes": F.sha2(F.substring("around", F.col("from") + 1, F.lit(length)), 256)})
-    )
-    same = ["anchor", "shift", "bytes"]
-    firsts = windows.groupBy(same).agg(F.min(F.struct("id", "at")).alias("first"))
+def _reach(classes: DataFrame, length: int) -> DataFrame:
+    """How far around each anchor a class repeats an earlier one of the same anchor."""
     return (
-        windows.join(firsts, same)
-        .filter(F.struct("id", "at") != F.col("first"))
-        .groupBy("id", "at")
-        .agg(F.max(-F.col("shift")).cast("int").alias("back"), F.max(F.col("shift") + length).cast("int").alias("ahead"))
+        classes.select("anchor", "id", "at", "left", "around")
+        .repartition("anchor")
+        .sortWithinPartitions("anchor")
+        .mapInArrow(_compare(length), "id long, at int, back int, ahead int")
+    )
+
+
+def _divided(classes: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
+    """Divide groups of classes by what else the strings around their anchor have in common.
+
+    All strings of ``length`` bytes that start ``low`` to ``high`` bytes before an
+    anchor share the bytes in their middle.  Half that range shares more bytes, and
+    only classes that agree in these can hold equal strings.  Returns the smaller
+    groups, with new values of ``anchor`` and ``n``, and the reach of those classes
+    that repeat all the bytes an earlier one has in their half.
+    """
+    middle = F.floor((F.col("low") + F.col("high")) / 2).cast("int")
+    halves = F.array(F.struct(F.col("low").alias("low"), middle.alias("high")), F.struct((middle + 1).alias("low"), F.col("high").alias("high")))
+    after = F.octet_length("around") - F.col("left")
+    parts = (
+        classes.withColumn("half", F.explode(halves))
+        .select("anchor", "id", "at", "left", "around", "half.low", "half.high")
+        .withColumns({"back": F.least("left", "high"), "ahead": F.least(after, length - F.col("low"))})
+        .filter((F.col("low") <= F.col("high")) & (F.col("back") + F.col("ahead") >= length))
+        .withColumn("around", F.substring("around", F.col("left") - F.col("back") + 1, F.col("back") + F.col("ahead")))
+        .withColumn("same", F.sha2("around", 256))
+        .drop("left")
+    )
+    parts = stored(parts, "anchor-halves")
+    place, equal = F.struct("id", "at"), ["anchor", "low", "back", "same"]
+    firsts = parts.groupBy(equal).agg(F.min(place).alias("first"))
+    parts = parts.join(firsts, equal)
+    later = parts.filter(place != F.col("first")).select("id", "at", "back", "ahead")
+    shared = F.substring("around", F.col("back") - F.col("low") + 1, length - F.col("high") + F.col("low"))
+    parts = stored(
+        parts.filter(place == F.col("first")).select(
+            F.xxhash64("anchor", "low", shared).alias("anchor"), "id", "at", F.col("back").alias("left"), "around", "low", "high"
+        ),
+        "divided-anchors",
     )
+    several = parts.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    return parts.join(several, "anchor"), later
+
+
+def _compared(classes: DataFrame, length: int, limit: int) -> DataFrame:
+    """The reach of all classes; groups of more than ``limit`` are divided until they are small."""
+    reach = _reach(classes.filter(F.col("n") <= limit), length)
+    large = classes.filter(F.col("n") > limit).withColumns({"low": F.lit(0), "high": F.lit(anchor_sizes(length)[1] - 1)})
+    # A range of one start leaves no group, so the halving ends.
+    while not large.isEmpty():
+        divided, later = _divided(large, length)
+        divided = stored(divided, "anchor-groups")
+        reach = reach.unionByName(later).unionByName(_reach(divided.filter(F.col("n") <= limit), length))
+        large = divided.filter(F.col("n") > limit)
+    return reach
 
 
 def repeated_spans(documents: DataFrame, *, key: str = "doc_id", text: str = "text", length: int = 100, group_limit: int = GROUP_LIMIT) -> DataFrame:
@@ -244,21 +284,16 @@ def repeated_spans(documents: DataFrame, *, key: str = "doc_id", text: str = "te
     around = stored(found.join(repeated.filter("a != b").select("anchor"), "anchor"), "repeated-anchors")
     classes = stored(around.groupBy("anchor", "same").agg(F.min(place).alias("first")), "anchor-classes")
     several = classes.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    members = classes.join(several, "anchor").select("first.id", "first.at", "anchor", "n")
-    marks = Marks(F.shiftleft("id", 21).bitwiseXOR(F.col("at").cast("long")).bitwiseXOR(F.col("anchor")), members)
-    members = source.mapInArrow(
-        _read_around(length, marks), "id long, at int, anchor long, left int, around binary"
-    ).join(members, ["id", "at", "anchor"])
-    left = F.least(F.col("at"), F.lit(window - 1))
-    reach = (
-        members.filter(F.col("n") <= group_limit)
-        .select("anchor", "id", "at", "left", "around")
-        .repartition("anchor")
-        .sortWithinPartitions("anchor")
-        .mapInArrow(_compare(length), "id long, at int, back int, ahead int")
+    # Each text is sent the places to read in it, so only their surroundings move on.
+    places = classes.join(several, "anchor").groupBy("first.id").agg(F.collect_list(F.struct("first.at", "anchor", "n")).alias("places"))
+    members = stored(
+        source.join(places, "id").select("id", "text", "places").mapInArrow(
+            _read_around(length), "id long, at int, anchor long, n long, left int, around binary"
+        ),
+        "anchor-surroundings",
     )
-    if not several.filter(F.col("n") > group_limit).isEmpty():
-        reach = reach.unionByName(_by_window(members.filter(F.col("n") > group_limit), length))
+    reach = _compared(members, length, group_limit)
+    left = F.least(F.col("at"), F.lit(window - 1))
     firsts = reach.select("id", (F.col("at") - F.col("back")).alias("start"), (F.col("at") + F.col("ahead")).alias("stop"))
     # A later member of a class repeats all that surrounds it.
     later = (

@@ -6,7 +6,9 @@ import random
 
 import numpy as np
 
-from arborist.llm.repeated_spans import anchors, prefix_intervals, remove_repeated_spans, repeated_spans
+from pyspark.sql import functions as F
+
+from arborist.llm.repeated_spans import _compared, _divided, anchors, prefix_intervals, remove_repeated_spans, repeated_spans
 
 
 def expected(texts, length):
@@ -63,3 +65,16 @@ def test_every_string_of_the_length_holds_an_anchor():
 
 def test_prefix_intervals_of_a_small_array():
     assert sorted(prefix_intervals([b"a", b"ab", b"abc", b"abd", b"b"])) == [(0, 0, 4), (1, 0, 3), (2, 1, 3)]
+
+
+def test_dividing_a_large_group_adds_no_row_per_window(spark):
+    # Made-up notices: the same 163 bytes but for the last 30, so that all classes of the anchor stay comparable.
+    notices = [(7, i, 63, 40, 63, (b"n" * 133 + b"%030d" % i)) for i in range(40)]
+    frame = spark.createDataFrame(notices, "anchor long, id long, at int, n long, left int, around binary")
+    frame = frame.selectExpr("*", "0 AS low", "63 AS high")
+    groups, later = _divided(frame, 100)
+    # Strings that start 32 or more bytes before the anchor are equal, so one class stands for all.
+    assert groups.count() <= 40
+    assert {r["id"] for r in later.collect()} == set(range(1, 40))
+    reach = _compared(frame.drop("low", "high"), 100, 2)
+    assert {r["id"]: r["most"] for r in reach.groupBy("id").agg(F.max("ahead").alias("most")).collect()}[39] >= 68
