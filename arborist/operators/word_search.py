@@ -6,6 +6,7 @@ words without comparing every word with every other.
 
 A node must meet every word of a search.  So only nodes that meet the search's
 rarest word are looked at, however many nodes its common words would bring.
+They lie in blocks, of which a search takes only the best names.
 """
 
 from __future__ import annotations
@@ -19,6 +20,9 @@ from arborist.session import materialize
 # Shorter words must be spelt right.
 LEAST_LENGTH = 4
 
+# Names with the same word that a search looks through at a time.
+BLOCK = 1_000
+
 
 def _variants(word: Column) -> Column:
     """The word and all words that lack one of its characters."""
@@ -61,27 +65,48 @@ def search_nodes(searches: DataFrame, nodes: DataFrame, *, count: int = 10) -> D
     nodes with fewer words, then smaller ids.  Texts without words take no part.
     """
     wanted = materialize(searches.select("Id", words("text").alias("wanted")).filter(F.size("wanted") > 0))
-    held = materialize(nodes.select(F.col("Id").alias("node_id"), words("text").alias("held")).filter(F.size("held") > 0))
-    postings = held.select("node_id", F.explode("held").alias("met"))
-    known = postings.groupBy(F.col("met").alias("word")).agg(F.count(F.lit(1)).alias("nodes"))
-    single = wanted.select("Id", F.explode("wanted").alias("word"))
+    held = nodes.select(F.col("Id").alias("node_id"), words("text").alias("held")).filter("node_id is not null AND size(held) > 0")
+    # Nodes with the same words differ in their id alone, so the first ones stand for all.
+    alike = Window.partitionBy("held").orderBy("node_id")
+    names = materialize(
+        held.withColumn("n", F.row_number().over(alike)).filter(F.col("n") <= count)
+        .groupBy("held").agg(F.collect_list("node_id").alias("node_ids"))
+    )
+    postings = names.select(F.explode("held").alias("met"), "held", "node_ids")
+    known = postings.groupBy(F.col("met").alias("word")).agg(F.count(F.lit(1)).alias("names"))
+    single = wanted.select("wanted").distinct().select("wanted", F.explode("wanted").alias("word"))
     matches = materialize(word_matches(single.select("word").distinct(), known.select("word")))
     reach = matches.join(known.withColumnRenamed("word", "met"), "met").groupBy("word").agg(
-        F.sum("nodes").alias("nodes"), F.collect_list("met").alias("met")
+        F.sum("names").alias("names"), F.collect_list("met").alias("met")
     )
-    terms = single.join(reach, "word", "left").groupBy("Id").agg(
+    terms = single.join(reach, "word", "left").groupBy("wanted").agg(
         F.collect_list(F.struct("word", F.coalesce("met", F.array().cast("array<string>")).alias("met"))).alias("terms"),
-        F.min(F.struct(F.coalesce("nodes", F.lit(0)).alias("nodes"), "word")).alias("rarest"),
+        F.min(F.struct(F.coalesce("names", F.lit(0)).alias("names"), "word", "met")).alias("rarest"),
     )
     # A word that no node holds or nearly holds leaves the search without hits.
-    candidates = (
-        terms.filter("rarest.nodes > 0").join(matches.withColumnRenamed("word", "first"), F.col("rarest.word") == F.col("first"))
-        .join(postings, "met").select("Id", "terms", "node_id").dropDuplicates(["Id", "node_id"])
-        .join(held, "node_id")
+    sought = terms.filter("rarest.names > 0").select("wanted", "terms", F.col("rarest.met").alias("first"), F.explode("rarest.met").alias("met"))
+    # Each search takes the best names of every block, so its many other hits are never moved.
+    blocks = (
+        postings.join(known.withColumnRenamed("word", "met"), "met")
+        .groupBy("met", F.pmod(F.xxhash64("held"), F.ceil(F.col("names") / BLOCK)).alias("block"))
+        .agg(F.collect_list(F.struct("held", "node_ids")).alias("block_names"))
     )
-    hits = candidates.filter(F.forall("terms", lambda t: F.arrays_overlap(t["met"], F.col("held")))).select(
-        "Id", "node_id", F.size("held").alias("length"),
-        F.size(F.filter("terms", lambda t: ~F.array_contains(F.col("held"), t["word"]))).alias("misspelt_words"),
+
+    def is_hit(name: Column) -> Column:
+        """Whether a name meets all words; one that meets the rarest by several words counts under the first."""
+        once = F.array_min(F.array_intersect("first", name["held"])) == F.col("met")
+        return once & F.forall("terms", lambda t: F.arrays_overlap(t["met"], name["held"]))
+
+    def ranked(name: Column) -> Column:
+        return F.struct(
+            F.size(F.array_except("wanted", name["held"])).alias("misspelt_words"), F.size(name["held"]).alias("length"), name["node_ids"].alias("node_ids")
+        )
+
+    hits = (
+        sought.join(blocks, "met")
+        .select("wanted", F.explode(F.slice(F.array_sort(F.transform(F.filter("block_names", is_hit), ranked)), 1, count)).alias("hit"))
+        .select("wanted", "hit.misspelt_words", "hit.length", F.explode("hit.node_ids").alias("node_id"))
     )
-    best = Window.partitionBy("Id").orderBy("misspelt_words", "length", "node_id")
-    return hits.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= count).select("Id", "rank", "node_id", "misspelt_words")
+    best = Window.partitionBy("wanted").orderBy("misspelt_words", "length", "node_id")
+    found = hits.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= count)
+    return wanted.join(found, "wanted").select("Id", "rank", "node_id", "misspelt_words")

@@ -30,6 +30,15 @@ def test_misspelt_names_find_their_nodes_in_order(spark):
     }
 
 
+def test_common_words_bring_the_best_names_of_all_blocks(spark, monkeypatch):
+    monkeypatch.setattr("arborist.operators.word_search.BLOCK", 3)
+    names = [(f"{i:03}", "pain " + " ".join(f"w{j}" for j in range(40 - i % 40))) for i in range(120)]
+    nodes = spark.createDataFrame(names, "Id string, text string")
+    searches = spark.createDataFrame([("x", "Pain"), ("y", "pain, PAIN"), ("z", "pian")], "Id string, text string")
+    found = sorted(tuple(r) for r in search_nodes(searches, nodes, count=4).collect())
+    assert found == [(s, i + 1, n, int(s == "z")) for s in "xyz" for i, n in enumerate(["039", "079", "119", "038"])]
+
+
 def test_overlap_of_large_cohorts_is_close(spark):
     persons = spark.range(150_000).select(F.col("id").alias("person_id"), F.when(F.col("id") < 90_000, 1).otherwise(2).cast("long").alias("condition_concept_id"))
     facts = persons.unionByName(spark.range(60_000, 90_000).select(F.col("id").alias("person_id"), F.lit(2).cast("long").alias("condition_concept_id")))
