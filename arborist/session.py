@@ -15,6 +15,12 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Rows that one partition of a stored table holds, about; small tables have one partition.
+ROWS_PER_PARTITION = 50_000
+
+# Spark setting that lets a cached query end in fewer partitions than its last shuffle has.
+FEWER_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 OUTPUT_DIR_CONF = "spark.arborist.outputDir"
 
 
@@ -42,6 +48,28 @@ def checkpoint_root(spark: SparkSession) -> str:
     return folder
 
 
+def _cache(df: DataFrame) -> DataFrame:
+    """Cache ``df``, with its small partitions joined by adaptive execution as in other queries."""
+    spark = df.sparkSession
+    before = spark.conf.get(FEWER_CACHED_PARTITIONS)
+    spark.conf.set(FEWER_CACHED_PARTITIONS, "true")
+    try:
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
+    finally:
+        spark.conf.set(FEWER_CACHED_PARTITIONS, before)
+
+
+def _store(cached: DataFrame, rows: int) -> DataFrame:
+    """Checkpoint cached rows in as many partitions as they need, and drop the cache.
+
+    A walk unites what it stored before with what it finds next.  If each part kept
+    the partitions of its joins, their number would grow with every level.
+    """
+    stored = cached.coalesce(1 + rows // ROWS_PER_PARTITION).checkpoint(eager=True)
+    cached.unpersist()
+    return stored
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once, store it in the checkpoint folder and cut its lineage.
 
@@ -50,10 +78,8 @@ def materialize(df: DataFrame) -> DataFrame:
     The stored copy survives the loss of executors, unlike a local checkpoint.
     """
     checkpoint_root(df.sparkSession)
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    stored = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return stored
+    cached = _cache(df)
+    return _store(cached, cached.count())
 
 
 def store_level_counts(
@@ -68,15 +94,13 @@ def store_level_counts(
     when omitted).
     """
     checkpoint_root(df.sparkSession)
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    cached = _cache(df)
     flagged = F.count(F.when(flag, 1)) if flag is not None else F.lit(0)
     counts = {
         r[0]: (r[1], r[2])
         for r in cached.groupBy(level).agg(F.count(F.lit(1)), flagged).collect()
     }
-    stored = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return stored, counts
+    return _store(cached, sum(n for n, _ in counts.values())), counts
 
 
 def fresh_location(spark: SparkSession, label: str) -> str:

@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from arborist.operators import numbering, pruning
+from arborist.operators.graph import walk_levels
 from arborist.plans import catalog as C
 from arborist.plans import facts as Fa
 from arborist.plans import imports as I
 from arborist.plans import vocabulary as V
+from arborist.session import materialize
 
 from .conftest import data_dir
 
@@ -61,3 +63,10 @@ def test_scans_prune_columns(spark):
     assert "PushedFilters" in text or "ReadSchema" in text
     closure_scan = [line for line in text.splitlines() if "vocab_ancestor" in line]
     assert all("min_levels_of_separation" not in line for line in closure_scan)
+
+
+def test_stored_tables_have_no_more_partitions_than_their_rows_need(spark):
+    edges = spark.range(60).selectExpr("id AS parent", "id + 1 AS child").repartition(30)
+    walk = walk_levels(edges, spark.range(1).withColumnRenamed("id", "node"))
+    assert walk.depth == 60 and walk.levels.rdd.getNumPartitions() <= 8
+    assert materialize(edges).rdd.getNumPartitions() == 1
