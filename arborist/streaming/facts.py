@@ -204,6 +204,9 @@ def stream_cohort_membership(
     )
 
 
+# Rows that one task writes of a part of the fact table, about.
+ROWS_PER_FILE = 500_000
+
 FACT_COLUMNS = tuple(f.name for f in CONDITION_OCCURRENCE.fields)
 
 # Why a delivery is kept out of the fact table.
@@ -235,7 +238,9 @@ def merge_deliveries(batch: DataFrame, batch_id: int, folder: str, buckets: int)
             touched = [r["bucket"] for r in arrived.select("bucket").distinct().collect()]
             arrived = _latest(arrived.unionByName(held.filter(F.col("bucket").isin(touched)).select(arrived.columns)))
         arrived.write.mode("overwrite").parquet(staged)
-    merged = spark.read.parquet(staged).repartition("bucket")
+    merged = spark.read.parquet(staged)
+    files = 1 + merged.count() // (buckets * ROWS_PER_FILE)
+    merged = merged.repartition(buckets * files, "bucket", F.pmod(F.hash("condition_occurrence_id"), F.lit(files)))
     merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table)
 
 

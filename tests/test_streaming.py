@@ -143,6 +143,14 @@ def test_ingest_rewrites_only_what_a_delivery_touches(spark, tmp_path):
     assert {r[0]: r[2] for r in facts.collect()} == {i: 777 if i == 7 else 501 for i in range(200)}
 
 
+def test_ingest_writes_a_large_part_in_several_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("arborist.streaming.facts.ROWS_PER_FILE", 10)
+    many = [(i, 1, 501, D(2024, 1, 1), None, T(2024, 1, 2)) for i in range(400)]
+    merge_deliveries(spark.createDataFrame(_rows(many), CONDITION_OCCURRENCE), 0, str(tmp_path), 2)
+    assert len(_files(f"{tmp_path}/winners")) > 10
+    assert ingested_facts(spark, str(tmp_path))[0].count() == 400
+
+
 def test_ingest_completes_a_half_replaced_table(spark, tmp_path):
     output = str(tmp_path / "output")
     rows = [(i, 1, 501, D(2024, 1, 1), None, T(2024, 1, 2)) for i in range(50)]
