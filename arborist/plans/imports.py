@@ -478,6 +478,6 @@ walk(node, level) AS (
 )
 SELECT TRUE AS node_ok, TRUE AS root_ok,
        (SELECT count(*) FROM s WHERE parent = {IMPORT_ROOT} OR parent IN (SELECT node FROM walk)) AS reached_edges,
-       FALSE AS has_cycle, max(level) AS max_depth, 0 AS null_labels, FALSE AS would_fail
+       FALSE AS has_cycle, coalesce(max(level), 0) AS max_depth, 0 AS null_labels, FALSE AS would_fail
 FROM walk
 """
