@@ -34,7 +34,7 @@ RUN = 1 << 16
 
 def running_total(rows: DataFrame, order: list[Column | str], value: str, name: str) -> DataFrame:
     """Add ``name``, the sum of ``value`` over all rows before this one in the order given, and a row id ``row``."""
-    ordered = materialize(rows.orderBy(*order)).withColumn("row", F.monotonically_increasing_id())
+    ordered = materialize(rows.orderBy(*order), ordered=True).withColumn("row", F.monotonically_increasing_id())
     parted = ordered.withColumn("_part", F.shiftright("row", 33))
     earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     shifts = parted.groupBy("_part").agg(F.sum(value).alias("_sum")).select("_part", F.sum("_sum").over(earlier).alias("_shift"))

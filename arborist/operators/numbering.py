@@ -20,7 +20,7 @@ _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in its
 
 def number_rows(df: DataFrame, order: list[str | Column], name: str = "row_id") -> DataFrame:
     """Add ``name``, numbering rows 1..n without gaps in the order given."""
-    ordered = materialize(df.orderBy(*order))
+    ordered = materialize(df.orderBy(*order), ordered=True)
     positioned = ordered.withColumn("_mid", F.monotonically_increasing_id()).withColumn(
         "_part", F.shiftright("_mid", _POSITION_BITS)
     )

@@ -70,14 +70,20 @@ def _store(cached: DataFrame, rows: int) -> DataFrame:
     return stored
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, *, ordered: bool = False) -> DataFrame:
     """Compute ``df`` once, store it in the checkpoint folder and cut its lineage.
 
     The rows are cached first so that writing the checkpoint does not compute
     them a second time; the cache is dropped once the stored copy exists.
     The stored copy survives the loss of executors, unlike a local checkpoint.
+    With ``ordered``, the partitions and their order stay as they are.
     """
     checkpoint_root(df.sparkSession)
+    if ordered:
+        cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+        stored = cached.checkpoint(eager=True)
+        cached.unpersist()
+        return stored
     cached = _cache(df)
     return _store(cached, cached.count())
 
