@@ -197,19 +197,36 @@ def _least_shared(percent: int, a: Column, b: Column) -> Column:
 
 
 def _met_by_all(open_lists: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a``, ``b`` of different groups in one list, where both share enough lists with others to link."""
+    """Pairs ``a``, ``b`` of different groups that share as many lists as two linked sets of their sizes.
+
+    The lists of a set are put in one order for all sets, short lists first.  Two
+    sets that share enough lists meet in one that has enough others behind it in
+    both sets, so a set is left out of the lists that come last.  These are the
+    long ones, which a whole group of variants has in common.
+    """
     size = F.col("size")
-    ends = open_lists.groupBy("list").agg(F.min("size").alias("short"), F.max("size").alias("long"))
+    ends = open_lists.groupBy("list").agg(
+        F.min("size").alias("short"), F.max("size").alias("long"), F.count(F.lit(1)).alias("length"),
+        F.min("component").alias("low"), F.max("component").alias("high"),
+    )
     # Of all sizes between the ends, an end asks for the fewest shared shingles.
-    able = F.col("lists") >= F.least(_least_shared(percent, size, F.col("short")), _least_shared(percent, size, F.col("long")))
-    rest = open_lists.join(ends, "list").filter(able)
-    several = rest.groupBy("list").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-    rest = stored(rest.join(several.select("list"), "list", "left_semi"), "open-lists")
-    member = F.struct("id", "size", "place", "lists")
+    least = F.least(_least_shared(percent, size, F.col("short")), _least_shared(percent, size, F.col("long")))
+    able = open_lists.join(ends.filter("low < high").drop("low", "high"), "list").withColumn("least", least).filter("lists >= least")
+    entry = F.struct("length", "list", "place", "least")
+    own = able.groupBy("id", "size", "component").agg(F.sort_array(F.collect_list(entry)).alias("own"))
+    rest = (
+        own.select("id", "size", "component", F.col("own.list").alias("own"), F.posexplode("own").alias("before", "x"))
+        .withColumn("behind", F.when(F.col("x.place") < 0, PROOF).otherwise(F.size("own") - F.col("before")))
+        .filter(F.col("behind") >= F.col("x.least"))
+        .select(F.col("x.list").alias("list"), "id", "size", F.col("x.place").alias("place"), "component", "own", "behind")
+    )
+    rest = stored(rest, "open-lists")
+    member = F.struct("id", "size", "place", "own", "behind")
     other = rest.select("list", member.alias("b"), F.col("component").alias("other"))
-    enough = F.least("a.lists", "b.lists") >= _least_shared(percent, F.col("a.size"), F.col("b.size"))
+    least = _least_shared(percent, F.col("a.size"), F.col("b.size"))
+    enough = (F.col("a.place") < 0) | (F.size(F.array_intersect("a.own", "b.own")) >= least)
     met = rest.select("list", member.alias("a"), "component").join(other, "list")
-    return met.filter((F.col("component") < F.col("other")) & enough).select("a", "b")
+    return met.filter((F.col("component") < F.col("other")) & (F.least("a.behind", "b.behind") >= least) & enough).select("a", "b")
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -285,16 +302,16 @@ def _link_lists(lists: DataFrame, source: DataFrame, words: int, percent: int) -
                 F.max("component").alias("high"),
             ).filter("low < high")
             met = open_lists.join(several.select("list", "hub"), "list").filter(F.col("component") != F.col("hub.component"))
-            met, least = met.select(F.col("hub.m").alias("a"), member.alias("b")), F.lit(SHARED)
+            met, least = met.select(F.col("hub.m").alias("a"), member.alias("b")), SHARED
         else:
-            met, least = _met_by_all(open_lists, percent), _least_shared(percent, F.col("a.size"), F.col("b.size"))
+            met, least = _met_by_all(open_lists, percent), 1
         proof = F.when(F.col("a.place") < 0, PROOF).otherwise(1)
         pairs = (
             met.filter(_may_link(percent))
-            .select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b"), proof.alias("proof"), least.alias("least"))
+            .select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b"), proof.alias("proof"))
             .groupBy("a", "b")
-            .agg(F.sum("proof").alias("proof"), F.first("least").alias("least"))
-            .filter(F.col("proof") >= F.col("least"))
+            .agg(F.sum("proof").alias("proof"))
+            .filter(F.col("proof") >= least)
             .select("a", "b")
         )
         pairs = stored(pairs.join(tried, ["a", "b"], "left_anti"), "text-pairs")

@@ -30,7 +30,7 @@ BUCKETS = 1 << 18
 RUNS = (3, 5)
 
 # Bytes of text that are hashed at a time, which bounds the memory of a task.
-_CHUNK = 1 << 20
+_CHUNK = 1 << 17
 
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 

@@ -8,7 +8,7 @@ from functools import lru_cache
 import numpy as np
 
 # Bytes of text that are hashed at a time, which bounds the memory of a task.
-CHUNK = 1 << 20
+CHUNK = 1 << 17
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -25,9 +25,12 @@ def random_odd(count: int) -> np.ndarray:
 
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread every bit of 64-bit hashes over the whole number."""
-    h = (h ^ (h >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    h = (h ^ (h >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return h ^ (h >> np.uint64(31))
+    h = h ^ (h >> np.uint64(30))
+    h *= np.uint64(0xBF58476D1CE4E5B9)
+    h ^= h >> np.uint64(27)
+    h *= np.uint64(0x94D049BB133111EB)
+    h ^= h >> np.uint64(31)
+    return h
 
 
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from arborist.llm import jaccard_join
 from arborist.llm.components import connected_components
 from arborist.llm.jaccard_join import link_texts
 
@@ -54,6 +55,28 @@ def test_matches_every_pair_compared(spark, size, percent):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in linked.collect()} == expected(rows, size, percent)
 
 
+def test_variants_that_hardly_link_are_not_paired_in_every_list(spark, monkeypatch):
+    # Invented words; every text changes one to three words of the same text.
+    pick = random.Random(3)
+    origin, rows = [f"w{i}" for i in range(150)], []
+    for i in range(120):
+        text = list(origin)
+        for place in pick.sample(range(4, 146), 1 + i % 3):
+            text[place] = f"own{i}x{place}"
+        rows.append((i, " ".join(text)))
+    met, every = [], jaccard_join._met_by_all
+
+    def counted(*args):
+        pairs = every(*args)
+        met.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(jaccard_join, "_met_by_all", counted)
+    linked = link_texts(spark.createDataFrame(rows, "doc_id long, text string"), words=4, percent=85)
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in linked.collect()} == expected(rows, 4, 85)
+    assert len(met) == 1 and met[0] < len(rows) * (len(rows) - 1) // 2
+
+
 def test_rows_without_id_and_empty_tables(spark):
     frame = spark.createDataFrame([(None, "a b c d e"), (7, "a b c d e"), (7, "a b c d e")], "doc_id long, text string")
     assert sorted((str(r["doc_id"]), r["component_id"]) for r in link_texts(frame).collect())[:2] == [("7", 7), ("7", 7)]
