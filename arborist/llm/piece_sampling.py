@@ -21,6 +21,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -109,21 +110,35 @@ class Pieces:
         bounds = ids.offsets.to_numpy().astype(np.int64)
         pieces = ids.values.to_numpy()[bounds[0]:bounds[-1]]
         bounds = bounds - bounds[0]
-        length = np.array([len(t) for t in self.text])
-        begin, length = (np.cumsum(length) - length)[pieces], length[pieces]
+        spelling, begin, length = self._spelling
+        begin, length = begin[pieces], length[pieces]
         first = bounds[:-1][np.diff(bounds) > 0]
         begin[first] += 1
         length[first] -= 1
         ends = np.cumsum(length)
-        data = np.frombuffer(b"".join(self.text), np.uint8)[np.repeat(begin - ends + length, length) + np.arange(length.sum())]
+        data = spelling[np.repeat(begin - ends + length, length) + np.arange(length.sum())]
         offsets = np.concatenate([[0], ends])[bounds].astype(np.int32)
         texts = pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
         return pc.if_else(ids.is_null(), None, texts) if ids.null_count else texts
 
+    @cached_property
+    def _spelling(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The bytes of all pieces end to end, and where each piece begins and how long it is."""
+        length = np.array([len(t) for t in self.text])
+        return np.frombuffer(b"".join(self.text), np.uint8), np.cumsum(length) - length, length
+
+    @cached_property
+    def _short(self) -> tuple[np.ndarray, np.ndarray]:
+        """Where each byte, and each two bytes, stand in the index; -1 if no piece begins so."""
+        byte = np.arange(1, 257, dtype=np.uint64)
+        one = byte * _STEP + np.uint64(977)
+        two = (one[:, None] ^ byte) * _STEP + np.uint64(977)
+        return self._find(one), self._find(two.ravel())
+
     def _find(self, h: np.ndarray) -> np.ndarray:
         """Where each hash stands in the index; -1 if it is no beginning of a piece."""
-        found = self.slots[0][_slot(h, 0)]
-        missed = np.flatnonzero(self.hashes[found] != h)
+        found = self.slots[0].take(_slot(h, 0))
+        missed = np.flatnonzero(self.hashes.take(found, mode="wrap") != h)
         for number, table in enumerate(self.slots[1:], 1):
             taken = missed[found[missed] >= 0]
             found[taken] = table[_slot(h[taken], number)]
@@ -133,19 +148,31 @@ class Pieces:
 
     def edges(self, data: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All places where a piece fits: first byte, length and id; ``stop`` ends each byte's word."""
-        active, h = np.arange(len(data), dtype=np.int32), np.zeros(len(data), np.uint64)
+        active, h = np.arange(len(data)), None
+        room, value = stop - active, data.astype(np.uint64) + np.uint64(1)
         found, whole = [], np.zeros(len(data), bool)
         lead = np.select([data < 0x80, data >= 0xF0, data >= 0xE0, data >= 0xC0], [1, 4, 3, 2], 0)
         for length in range(1, self.longest + 1):
-            fits = active + length <= stop[active]
-            active, h = active[fits], h[fits]
-            if not len(active):
+            if length == 1:
+                place = self._short[0].take(data)
+            elif length == 2:
+                fits = np.flatnonzero(room.take(active) >= 2)
+                active = active.take(fits)
+                place = self._short[1].take(data.take(active).astype(np.int64) << 8 | data.take(active + 1))
+                h = ((value.take(active) * _STEP + np.uint64(977)) ^ value.take(active + 1)) * _STEP + np.uint64(977)
+            else:
+                fits = np.flatnonzero(room.take(active) >= length)
+                active = active.take(fits)
+                h = (h.take(fits) ^ value.take(active + (length - 1))) * _STEP + np.uint64(977)
+                place = self._find(h)
+            known = np.flatnonzero(place >= 0)
+            if not len(known):
                 break
-            h = (h ^ (data[active + length - 1].astype(np.uint64) + np.uint64(1))) * _STEP + np.uint64(977)
-            place = self._find(h)
-            active, h, place = active[place >= 0], h[place >= 0], place[place >= 0]
-            ids = self.ids[place]
-            at, ids = active[ids >= 0], ids[ids >= 0]
+            active, place = active.take(known), place.take(known)
+            h = h.take(known) if length > 1 else h
+            ids = self.ids.take(place)
+            ends = np.flatnonzero(ids >= 0)
+            at, ids = active.take(ends), ids.take(ends)
             found.append((at, np.full(len(at), length), ids))
             whole[at[lead[at] == length]] = True
         # Characters without a piece of their own are spelled byte by byte.
@@ -188,12 +215,12 @@ class Lattices:
         self.start = self.stop - lengths
         begin, length, ids = pieces.edges(data, np.repeat(self.stop, lengths))
         # Node numbers leave room for the start node of every word.
-        word = np.repeat(np.arange(len(words), dtype=np.int32), lengths)[begin]
+        word = np.repeat(np.arange(len(words)), lengths).take(begin)
         self.first, self.last = self.start + np.arange(len(words)), self.stop + np.arange(len(words))
         source = begin + word
         depth = source + length - self.first[word]
         order = np.argsort((depth * (len(data) + len(words) + 1) + source + length) * (pieces.longest + 1) + length)
-        source, length, ids, depth = source[order], length[order], ids[order], depth[order]
+        source, length, ids, depth = (x.take(order) for x in (source, length, ids, depth))
         target = source + length
         new = np.flatnonzero(np.diff(target, prepend=-1))
         group = np.repeat(np.arange(len(new)), np.diff(np.append(new, len(target))))
@@ -228,18 +255,19 @@ class Lattices:
 
     def sample(self, words: np.ndarray, key: np.ndarray) -> Way:
         """Cut each of ``words`` once, from its end to its start; ``key`` seeds each word."""
-        node, step = self.last[words].copy(), 0
+        node, first, step = self.last[words], self.first[words], 0
         active, found = np.arange(len(words)), []
         while len(active):
-            group = self.group[node[active]]
-            edge, chosen = self.ends[group], _uniform(key[active], step)
-            late = np.flatnonzero(self.before[edge] >= chosen)
+            at = node.take(active)
+            edge, chosen = self.ends.take(self.group.take(at)), _uniform(key.take(active), step)
+            late = np.flatnonzero(self.before.take(edge) >= chosen)
             while len(late):  # long pieces come last and are likeliest
                 edge[late] -= 1
                 late = late[self.before[edge[late]] >= chosen[late]]
-            found.append((active, edge, node[active]))
-            node[active] -= self.length[edge]
-            active = active[node[active] > self.first[words[active]]]
+            found.append((active, edge, at))
+            at = at - self.length.take(edge)
+            node[active] = at
+            active = active.take(np.flatnonzero(at > first.take(active)))
             step += 1
         counts = np.bincount(np.concatenate([a for a, _, _ in found]), minlength=len(words))
         bounds = np.concatenate([[0], np.cumsum(counts)])
