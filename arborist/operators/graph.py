@@ -32,6 +32,10 @@ MAX_DEPTH = 101
 # one broadcast or sort-merge semi-join, so a batch stays a short plan.
 LEVELS_PER_JOB = 8
 
+# Levels that a walk without a limit goes before it looks for a cycle.  Real
+# hierarchies end earlier, and the search costs more than their whole walk.
+LEVELS_BEFORE_SEARCH = 32
+
 # Levels of (ancestor, descendant) pairs per job; each is deduplicated.
 PAIR_LEVELS_PER_JOB = 4
 
@@ -70,8 +74,9 @@ def walk_levels(
 
     No visited set is kept: a frontier still alive past ``max_depth`` levels
     means a cycle or a path that is too long, and raises ``HierarchyError``.
-    With ``max_depth=None`` the walk goes as deep as the graph does; the
-    edges it can reach are checked for a cycle first.
+    With ``max_depth=None`` the walk goes as deep as the graph does; if it has
+    not ended after ``LEVELS_BEFORE_SEARCH`` levels, the edges it can reach are
+    checked for a cycle once.
 
     Levels are not deduplicated: the next level is a semi-join from the
     edge side, which yields each edge at most once however often a node
@@ -83,8 +88,7 @@ def walk_levels(
     e = edges.select("parent", F.col("child").alias("node"))
     start = start.select("node").distinct()
     frontier = start
-    if max_depth is None and has_reachable_cycle(edges, start):
-        raise HierarchyError(f"{what}: a cycle is reachable from the start")
+    searched = max_depth is not None
     parts: list[DataFrame] = []
     level = 0
     while True:
@@ -106,6 +110,10 @@ def walk_levels(
             )
         if len(present) < levels_per_job:
             break
+        if not searched and level >= LEVELS_BEFORE_SEARCH:
+            if has_reachable_cycle(edges, start):
+                raise HierarchyError(f"{what}: a cycle is reachable from the start")
+            searched = True
         frontier = stored.filter(F.col("level") == level).select("node")
     result = _union(parts) if parts else start.limit(0).withColumn("level", F.lit(None).cast("int"))
     return LevelWalk(levels=result, depth=level)

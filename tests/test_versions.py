@@ -89,6 +89,17 @@ def test_an_unlimited_walk_fails_on_a_small_cycle_at_once(spark, monkeypatch):
     assert counts[0] == counts[1] < 15
 
 
+def test_a_walk_that_ends_early_needs_no_search_for_cycles(spark, monkeypatch):
+    searched, original = [], graph.has_reachable_cycle
+    monkeypatch.setattr(graph, "has_reachable_cycle", lambda *args: searched.append(1) or original(*args))
+    start = spark.createDataFrame([(0,)], "node long")
+    for depth, searches in ((12, 0), (45, 1)):
+        searched.clear()
+        chain = spark.createDataFrame([(i, i + 1) for i in range(depth)], "parent long, child long")
+        assert graph.walk_levels(chain, start, max_depth=None).depth == depth
+        assert len(searched) == searches
+
+
 def test_indexed_words_are_letters_and_digits(spark):
     text = spark.createDataFrame([("(caf\u00e9-au-lait) Stage 2, stage",), ("--",), (None,)], "t string")
     assert [r[0] for r in text.select(search_index.words("t")).collect()] == [["2", "au", "caf\u00e9", "lait", "stage"], [], []]
