@@ -21,23 +21,24 @@ def shortest_paths(edges: DataFrame, nodes: DataFrame, targets: DataFrame) -> Da
     where they first differ is taken.
 
     The walk goes backwards from the targets and keeps one path for each pair.
-    The best path from a node is the node before the best of its children's
-    paths, so nothing else is ever needed.  Cycles end by themselves, as a
+    The best path from a node is the node before the path of its smallest child
+    among those found last, so only ids are compared and a path is moved once.  Cycles end by themselves, as a
     pair that has a path is not entered again.
     """
-    labelled = edges.select("parent", "child").distinct().join(nodes.withColumnRenamed("node", "parent"), "parent", "left")
-    steps = materialize(labelled.select(F.col("child").alias("node"), F.struct(F.col("parent").alias("node"), "label").alias("step")))
+    steps = materialize(edges.select("parent", F.col("child").alias("node")).distinct())
     start = targets.select("node").distinct().join(nodes, "node", "left")
     frontier = materialize(start.select("node", F.col("node").alias("target"), F.array(F.struct("node", "label")).alias("path")))
     found = [frontier]
     while not frontier.isEmpty():
-        longer = (
-            steps.join(frontier, "node")
-            .groupBy(F.col("step").alias("step"), "target")
-            .agg(F.min("path").alias("path"))
-            .select(F.col("step.node").alias("node"), "target", F.concat(F.array("step"), "path").alias("path"))
-        )
         known = reduce(DataFrame.unionByName, [f.select("node", "target") for f in found])
-        frontier = materialize(longer.join(known, ["node", "target"], "left_anti"))
+        entered = (
+            steps.join(frontier.select("node", "target"), "node")
+            .groupBy(F.col("parent").alias("node"), "target")
+            .agg(F.min("node").alias("next"))
+            .join(known, ["node", "target"], "left_anti")
+        )
+        rest = frontier.select(F.col("node").alias("next"), "target", "path")
+        longer = entered.join(rest, ["next", "target"]).join(nodes, "node", "left")
+        frontier = materialize(longer.select("node", "target", F.concat(F.array(F.struct("node", "label")), "path").alias("path")))
         found.append(frontier)
     return reduce(DataFrame.unionByName, found)
