@@ -93,10 +93,11 @@ def test_a_walk_that_ends_early_needs_no_search_for_cycles(spark, monkeypatch):
     searched, original = [], graph.has_reachable_cycle
     monkeypatch.setattr(graph, "has_reachable_cycle", lambda *args: searched.append(1) or original(*args))
     start = spark.createDataFrame([(0,)], "node long")
-    for depth, searches in ((12, 0), (45, 1)):
+    chain = spark.createDataFrame([(i, i + 1) for i in range(9)], "parent long, child long")
+    for limit, searches in ((graph.LEVELS_BEFORE_SEARCH, 0), (8, 1)):
+        monkeypatch.setattr(graph, "LEVELS_BEFORE_SEARCH", limit)
         searched.clear()
-        chain = spark.createDataFrame([(i, i + 1) for i in range(depth)], "parent long, child long")
-        assert graph.walk_levels(chain, start, max_depth=None).depth == depth
+        assert graph.walk_levels(chain, start, max_depth=None).depth == 9
         assert len(searched) == searches
 
 
