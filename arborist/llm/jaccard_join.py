@@ -28,7 +28,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arborist.llm.components import connected_components
@@ -53,6 +53,9 @@ PROOF = 1 << 20
 # Rounds in which the members of a list are compared with one hub.
 HUB_ROUNDS = 2
 
+# Numbers of 64 bits that sketch the lists of a set.
+SKETCH = 8
+
 
 def least_overlap(a: int, b: int, percent: int) -> int:
     """Shingles that two sets of these sizes share at least when they link."""
@@ -196,6 +199,26 @@ def _least_shared(percent: int, a: Column, b: Column) -> Column:
     return overlap - F.greatest(*behind, F.lit(0))
 
 
+def _sketch() -> list[Column]:
+    """Aggregates ``bits0``, ``bits1``, ... with one bit for each list of a set; two lists may share one."""
+    bit = F.expr("shiftleft(1L, cast(pmod(shiftright(list, 8), 64) as int))")
+    return [F.bit_or(F.when(F.pmod("list", F.lit(SKETCH)) == k, bit).otherwise(0)).alias(f"bits{k}") for k in range(SKETCH)]
+
+
+def _ones(*numbers: Column) -> Column:
+    return sum((F.bit_count(n) for n in numbers[1:]), F.bit_count(numbers[0]))
+
+
+def _most_common(a: str, b: str) -> Column:
+    """Lists that two sets have in common, at most, by their sketches.
+
+    Common lists lie behind common bits.  Lists of one set that share a bit hide
+    each other there, so as many are added as either set has more lists than bits.
+    """
+    common = _ones(*[F.col(f"{a}.bits{k}").bitwiseAND(F.col(f"{b}.bits{k}")) for k in range(SKETCH)])
+    return common + F.least(f"{a}.hidden", f"{b}.hidden")
+
+
 def _met_by_all(open_lists: DataFrame, percent: int) -> DataFrame:
     """Pairs ``a``, ``b`` of different groups that share as many lists as two linked sets of their sizes.
 
@@ -203,6 +226,9 @@ def _met_by_all(open_lists: DataFrame, percent: int) -> DataFrame:
     sets that share enough lists meet in one that has enough others behind it in
     both sets, so a set is left out of the lists that come last.  These are the
     long ones, which a whole group of variants has in common.
+
+    How many lists two sets share is bounded by sketches of a fixed size, so what is
+    moved grows with the entries of the lists.  A few pairs that share less may come back.
     """
     size = F.col("size")
     ends = open_lists.groupBy("list").agg(
@@ -213,18 +239,20 @@ def _met_by_all(open_lists: DataFrame, percent: int) -> DataFrame:
     least = F.least(_least_shared(percent, size, F.col("short")), _least_shared(percent, size, F.col("long")))
     able = open_lists.join(ends.filter("low < high").drop("low", "high"), "list").withColumn("least", least).filter("lists >= least")
     entry = F.struct("length", "list", "place", "least")
-    own = able.groupBy("id", "size", "component").agg(F.sort_array(F.collect_list(entry)).alias("own"))
+    bits = [f"bits{k}" for k in range(SKETCH)]
+    own = able.groupBy("id", "size", "component").agg(F.sort_array(F.collect_list(entry)).alias("own"), *_sketch())
+    own = own.withColumn("count", F.size("own")).withColumn("hidden", F.col("count") - _ones(*map(F.col, bits)))
     rest = (
-        own.select("id", "size", "component", F.col("own.list").alias("own"), F.posexplode("own").alias("before", "x"))
-        .withColumn("behind", F.when(F.col("x.place") < 0, PROOF).otherwise(F.size("own") - F.col("before")))
+        own.select("id", "size", "component", "count", "hidden", *bits, F.posexplode("own").alias("before", "x"))
+        .withColumn("behind", F.when(F.col("x.place") < 0, PROOF).otherwise(F.col("count") - F.col("before")))
         .filter(F.col("behind") >= F.col("x.least"))
-        .select(F.col("x.list").alias("list"), "id", "size", F.col("x.place").alias("place"), "component", "own", "behind")
+        .select(F.col("x.list").alias("list"), "id", "size", F.col("x.place").alias("place"), "component", "behind", "hidden", *bits)
     )
     rest = stored(rest, "open-lists")
-    member = F.struct("id", "size", "place", "own", "behind")
+    member = F.struct("id", "size", "place", "behind", "hidden", *bits)
     other = rest.select("list", member.alias("b"), F.col("component").alias("other"))
     least = _least_shared(percent, F.col("a.size"), F.col("b.size"))
-    enough = (F.col("a.place") < 0) | (F.size(F.array_intersect("a.own", "b.own")) >= least)
+    enough = (F.col("a.place") < 0) | (_most_common("a", "b") >= least)
     met = rest.select("list", member.alias("a"), "component").join(other, "list")
     return met.filter((F.col("component") < F.col("other")) & (F.least("a.behind", "b.behind") >= least) & enough).select("a", "b")
 
@@ -264,10 +292,11 @@ def link_texts(
         posted.join(first.select(F.col("first").alias("id")), "id", "left_semi")
         .select("id", F.col("size").cast("int").alias("size"), F.explode(F.arrays_zip("keys", "places")).alias("x"))
         .select(F.col("x.keys").alias("list"), "id", "size", F.col("x.places").alias("place"))
-        .repartition("list")  # serves both the count and the join
     )
-    shared = entries.groupBy("list").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high")
-    lists = stored(entries.join(shared.select("list"), "list", "left_semi"), "shared-lists")
+    # Most lists have one member.  A window finds the others while every entry is moved once.
+    members = Window.partitionBy("list")
+    ends = {"low": F.min("id").over(members), "high": F.max("id").over(members)}
+    lists = stored(entries.withColumns(ends).filter("low < high").drop("low", "high"), "shared-lists")
     links = _link_lists(lists, source, words, percent)
     groups = connected_components(links)
     summary = (

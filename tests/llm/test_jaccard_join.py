@@ -77,6 +77,26 @@ def test_variants_that_hardly_link_are_not_paired_in_every_list(spark, monkeypat
     assert len(met) == 1 and met[0] < len(rows) * (len(rows) - 1) // 2
 
 
+def test_entries_of_lists_have_a_fixed_width(spark, monkeypatch):
+    # Invented words; texts of 40 and of 400 words with one word changed near either end.
+    texts = []
+    for length in (40, 400):
+        text = [f"w{length}x{i}" for i in range(length)]
+        texts += [" ".join([*text[:i], f"own{i}", *text[i + 1:]]) for i in (0, 1, length - 2, length - 1)]
+    rows = list(enumerate(texts))
+    moved, store = {}, jaccard_join.stored
+
+    def noted(df, label):
+        moved[label] = df.dtypes
+        return store(df, label)
+
+    monkeypatch.setattr(jaccard_join, "stored", noted)
+    monkeypatch.setattr(jaccard_join, "HUB_ROUNDS", 0)
+    linked = link_texts(spark.createDataFrame(rows, "doc_id long, text string"), words=4, percent=85)
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in linked.collect()} == expected(rows, 4, 85)
+    assert moved["open-lists"] and not [name for name, kind in moved["open-lists"] if kind.startswith(("array", "struct"))]
+
+
 def test_rows_without_id_and_empty_tables(spark):
     frame = spark.createDataFrame([(None, "a b c d e"), (7, "a b c d e"), (7, "a b c d e")], "doc_id long, text string")
     assert sorted((str(r["doc_id"]), r["component_id"]) for r in link_texts(frame).collect())[:2] == [("7", 7), ("7", 7)]
