@@ -117,18 +117,32 @@ class QualityModel:
         return chance(text.cast("binary"))
 
 
-def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each row's label with its distinct feature buckets and how often each occurs."""
+def pack(buckets: np.ndarray) -> bytes:
+    """Sorted buckets, with repeats, as the gaps between them: mostly a byte for each."""
+    gaps = np.diff(buckets, prepend=0)
+    ends = np.cumsum(gaps // 255 + 1)
+    packed = np.full(ends[-1] if len(ends) else 0, 255, np.uint8)
+    packed[ends - 1] = gaps % 255
+    return packed.tobytes()
+
+
+def unpack(packed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct buckets that :func:`pack` was given, and how often each occurs."""
+    buckets = np.cumsum(packed, dtype=np.int32)[packed < 255]
+    new = np.flatnonzero(np.diff(buckets, prepend=-1))
+    return buckets[new], np.diff(new, append=len(buckets))
+
+
+def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each row's label with its packed feature buckets."""
     for batch in batches:
         data, offsets = flat_bytes(batch.column(0))
-        buckets, counts = [], []
+        packed = []
         for i in range(batch.num_rows):
             text = data[offsets[i]:offsets[i + 1]]
             kinds = [b for b, _ in subword_features(text, np.array([0, len(text)]))]
-            own, often = np.unique(np.concatenate([*kinds, np.zeros(0, np.int32)]), return_counts=True)
-            buckets.append(own.astype(np.int32))
-            counts.append(often.astype(np.int32))
-        yield pa.record_batch({"label": batch.column(1), "buckets": pa.array(buckets, pa.list_(pa.int32())), "counts": pa.array(counts, pa.list_(pa.int32()))})
+            packed.append(pack(np.sort(np.concatenate([*kinds, np.zeros(0, np.int32)]))))
+        yield pa.record_batch({"label": batch.column(1), "features": pa.array(packed, pa.binary())})
 
 
 def train_quality(
@@ -153,7 +167,7 @@ def train_quality(
     chosen = labels.filter(F.col(label).isin(0, 1)).select(key, F.col(label).cast("int").alias("label"))
     chosen = F.broadcast(chosen.orderBy(F.xxhash64(key), key).limit(sample))
     chosen = documents.select(key, F.col(text).cast("binary").alias("text")).join(chosen, key).select("text", "label")
-    rows = chosen.mapInArrow(_count_features, "label int, buckets array<int>, counts array<int>").toArrow()
+    rows = chosen.mapInArrow(_features, "label int, features binary").toArrow()
     labels = rows.column("label").to_numpy()
     share = (labels.sum() + 0.5) / (len(labels) + 1)
     random = np.random.default_rng(seed)
@@ -162,12 +176,12 @@ def train_quality(
     bias = np.log([1 - share, share])
     if len(set(labels.tolist())) < 2:
         return QualityModel(np.zeros(BUCKETS, np.float32), float(bias[1] - bias[0]))
-    # Views of the collected rows: the sample is held once.
-    bags = [(b.values.to_numpy(), c.values.to_numpy()) for b, c in zip(rows.column("buckets"), rows.column("counts"))]
+    # Views of the collected rows: the sample is held once, and packed.
+    bags = [np.frombuffer(b.as_buffer(), np.uint8) for b in rows.column("features")]
     for epoch in range(epochs):
         step = rate * (1 - epoch / epochs)
         for i in random.permutation(len(bags)):
-            buckets, counts = bags[i]
+            buckets, counts = unpack(bags[i])
             shares = (counts / max(1, counts.sum())).astype(np.float32)
             own = vectors[buckets]
             mean = shares @ own

@@ -8,7 +8,7 @@ import time
 import numpy as np
 import pytest
 
-from arborist.llm.quality import train_quality
+from arborist.llm.quality import pack, train_quality, unpack
 from arborist.llm.toxicity import DISGUISED, CharacterModel, _word_features, train_toxicity
 
 SYLLABLES = ["ra", "mi", "ton", "el", "sa", "ver", "lo", "qui", "den", "po"]
@@ -89,3 +89,12 @@ def test_words_that_differ_late_are_different_words():
     buckets, _ = _word_features(data, np.array([0, len(data)]))
     whole = buckets[-len(words):]
     assert whole[0] == whole[2] and len(set(whole.tolist())) == 4
+
+
+@pytest.mark.parametrize("count", [0, 1, 3000, 200_000])
+def test_packed_features_come_back_in_little_memory(count):
+    buckets = np.sort(np.random.default_rng(count).integers(0, 1 << 18, count) // 2 * 2)
+    packed = pack(buckets)
+    distinct, counts = np.unique(buckets, return_counts=True)
+    assert [x.tolist() for x in unpack(np.frombuffer(packed, np.uint8))] == [distinct.tolist(), counts.tolist()]
+    assert len(packed) <= count + (1 << 18) // 255
