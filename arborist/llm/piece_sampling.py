@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
@@ -34,8 +34,8 @@ from arborist.llm.tables import schema_with, without
 
 _STEP = np.uint64(0x100000001B3)
 
-# Bytes of text whose lattices are built at a time.
-_BLOCK = 1 << 18
+# Bytes of text whose lattices are built at a time, which bounds the memory of a task.
+_BLOCK = 1 << 16
 
 SAMPLES = "array<struct<ids:array<int>,log_chance:double,log_inclusion:double>>"
 
@@ -105,6 +105,11 @@ class Pieces:
             left = left[table[slot] != left]
         return cls(text, byte_ids, hashes, ids, slots, weights, max(map(len, text)))
 
+    def without_index(self) -> Pieces:
+        """The same pieces for decoding only, which needs a small part of the memory."""
+        none = np.zeros(0, np.int64)
+        return replace(self, byte_ids=none, hashes=none, ids=none, slots=[], weights=none)
+
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The texts that lists of pieces spell, each without the blank put before it."""
         bounds = ids.offsets.to_numpy().astype(np.int64)
@@ -389,23 +394,22 @@ def distinct_samples(lattices: Lattices, key: int, draws: list[Way]) -> list[tup
 def _encode(pieces: Pieces, count: int):
     """A task that appends the samples to its rows; the last two columns are the text and the key's hash."""
 
-    def blocks(texts: list[bytes]) -> Iterator[tuple[int, int]]:
-        start = size = 0
-        for i, text in enumerate(texts):
-            size += len(text)
-            if size > _BLOCK:
-                yield start, i + 1
-                start, size = i + 1, 0
-        yield start, len(texts)
+    def blocks(texts: pa.Array) -> Iterator[tuple[int, int]]:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        start = 0
+        while start < len(ends):
+            before = ends[start - 1] if start else 0
+            stop = min(len(ends), int(np.searchsorted(ends, before + _BLOCK, "right")) + 1)
+            yield start, stop
+            start = stop
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [b" " + t if t else b"" for t in batch.column(batch.num_columns - 2).to_pylist()]
+            column = batch.column(batch.num_columns - 2)
             keys = batch.column(batch.num_columns - 1).to_numpy().view(np.uint64)
-            for start, stop in blocks(texts):
-                if start == stop:
-                    continue
-                distinct, words, bounds = split_words(texts[start:stop])
+            for start, stop in blocks(column):
+                texts = [b" " + t if t else b"" for t in column.slice(start, stop - start).to_pylist()]
+                distinct, words, bounds = split_words(texts)
                 samples = _samples(distinct, words, bounds, keys[start:stop])
                 kept = [c.slice(start, stop - start) for c in batch.columns[:-2]]
                 yield pa.record_batch([*kept, samples], names=[*batch.schema.names[:-2], "samples"])
@@ -457,7 +461,7 @@ def sample_pieces(documents: DataFrame, model_file: str, *, key: str = "doc_id",
 
 def decode_pieces(model_file: str, ids: Column) -> Column:
     """The text that an array of piece ids spells; null for a null array."""
-    pieces = Pieces.load(model_file)
+    pieces = Pieces.load(model_file).without_index()
 
     @F.arrow_udf("binary")
     def spell(arrays: pa.Array) -> pa.Array:

@@ -7,9 +7,11 @@ import os
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from arborist.llm import piece_sampling
 from arborist.llm.jobs import sampled_segmentations
 from arborist.llm.piece_sampling import Lattices, Pieces, decode_pieces, distinct_samples, sample_pieces
 
@@ -33,6 +35,16 @@ def test_samples_spell_the_text_and_differ(spark):
     assert sample_pieces(frame.limit(0), MODEL).count() == 0
 
 
+def test_lattices_are_built_for_few_texts_at_a_time(monkeypatch):
+    sizes, build = [], piece_sampling.Lattices
+    monkeypatch.setattr(piece_sampling, "Lattices", lambda pieces, words: sizes.append(sum(map(len, words))) or build(pieces, words))
+    texts = [" ".join(f"w{i}x{n}" for n in range(300)) for i in range(150)] + [None, ""]
+    batch = pa.record_batch({"doc_id": range(152), "_text": pa.array(texts, pa.string()).cast(pa.binary()), "_key": range(152)})
+    found = pa.Table.from_batches(piece_sampling._encode(Pieces.load(MODEL), 2)(iter([batch])))
+    assert found.column("doc_id").to_pylist() == list(range(152)) and max(sizes) < 80_000
+    assert [len(s) for s in found.column("samples").to_pylist()] == [2] * 150 + [0] * 2
+
+
 def test_texts_without_pieces_keep_a_row(spark, tmp_path):
     texts = spark.createDataFrame([(1, "the cat sat"), (2, ""), (3, None)], "doc_id long, text string")
     texts.write.parquet(str(tmp_path / "documents.parquet"))
