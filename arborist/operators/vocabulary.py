@@ -62,7 +62,8 @@ def subsumes_edges(
 
 def label_edges(pairs: DataFrame, concept: DataFrame) -> DataFrame:
     """Attach id, name and code of both ends to (``parent``, ``child``) pairs."""
-    names = concept.select("concept_id", "concept_name", "concept_code")
+    # Names are long: a table that is small when compressed would be a large broadcast.
+    names = concept.select("concept_id", "concept_name", "concept_code").hint("merge")
     p = names.select(
         F.col("concept_id").alias("parent"),
         F.col("concept_name").alias("parent_concept_name"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from arborist.operators import numbering, pruning
 from arborist.operators.graph import walk_levels
+from arborist.operators.vocabulary import label_edges
 from arborist.plans import catalog as C
 from arborist.plans import facts as Fa
 from arborist.plans import imports as I
@@ -70,3 +71,11 @@ def test_stored_tables_have_no_more_partitions_than_their_rows_need(spark):
     walk = walk_levels(edges, spark.range(1).withColumnRenamed("id", "node"))
     assert walk.depth == 60 and walk.levels.rdd.getNumPartitions() <= 8
     assert materialize(edges).rdd.getNumPartitions() == 1
+
+
+def test_concept_names_are_not_sent_to_every_task(spark):
+    concept = spark.range(50).selectExpr("id AS concept_id", "'name ' || id AS concept_name", "'c' AS concept_code")
+    labelled = label_edges(spark.range(9).selectExpr("id AS parent", "id + 1 AS child"), concept)
+    text = plan_text(labelled)
+    assert "Broadcast" not in text and "SortMergeJoin" in text
+    assert sorted(r["child_concept_name"] for r in labelled.collect()) == [f"name {i}" for i in range(1, 10)]
