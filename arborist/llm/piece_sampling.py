@@ -18,10 +18,13 @@ the text, so a row gets the same samples in any partition and on any retry.
 
 from __future__ import annotations
 
+import math
 import re
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +35,6 @@ from pyspark.sql import functions as F
 from arborist.llm.shingles import mix, random_odd
 from arborist.llm.tables import schema_with, without
 
-_STEP = np.uint64(0x100000001B3)
-
 # Bytes of text whose lattices are built at a time, which bounds the memory of a task.
 _BLOCK = 1 << 16
 
@@ -50,8 +51,41 @@ def _uniform(key: np.ndarray, place: np.ndarray | int) -> np.ndarray:
     return ((_seed(key, place) >> np.uint64(11)).astype(np.float64) + 0.5) / 2.0**53
 
 
-def _slot(h: np.ndarray, table: int) -> np.ndarray:
-    return (h >> np.uint64(44 - 9 * table) & np.uint64(0xFFFFF)).astype(np.int64)
+def _trie(pieces: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All beginnings of pieces, packed into arrays: ``base``, ``parent`` and the piece's id or -1.
+
+    A beginning is a place in the arrays, the empty one is place 0.  With one more
+    byte it is at its ``base`` plus that byte, if the place there has it as ``parent``.
+    """
+    rows: dict[bytes, list[int]] = {b"": []}
+    for start in sorted({piece[:k] for piece in pieces for k in range(1, len(piece) + 1)}):
+        rows[start] = []
+        rows[start[:-1]].append(start[-1])
+    free = np.ones(2 * len(rows) + 1024, bool)
+    free[:257] = False
+    base, size, low = {b"": 1}, 0, 257
+    # Rows with many bytes are the hardest to fit in, so they choose first.
+    for start in sorted((r for r in rows if r and len(rows[r]) > 1), key=lambda r: -len(rows[r])):
+        row, fits = np.array(rows[start]), ()
+        if len(row) != size:  # places without room for a row are passed over by all others of its size
+            size, low = len(row), 257
+        while not len(fits):
+            if low + 512 > len(free):
+                free = np.append(free, np.ones(len(free), bool))
+            places = low + np.flatnonzero(free[low:low + 128]) - row[0]
+            fits = places[free[places[:, None] + row].all(1)]
+            low += 0 if len(fits) else 128
+        base[start] = int(fits[0])
+        free[fits[0] + row] = False
+    single = [r for r in rows if r and len(rows[r]) == 1]
+    free = np.append(free, np.ones(len(single), bool))
+    base.update((r, place - rows[r][0]) for r, place in zip(single, np.flatnonzero(free).tolist()))
+    place = {r: base[r[:-1]] + r[-1] if r else 0 for r in rows}
+    bases, parents, ids = (np.full(max(base.values()) + 256, x, np.int32) for x in (0, -1, -1))
+    for start, at in place.items():
+        bases[at], ids[at] = base.get(start, 0), pieces.get(start, -1)
+        parents[at] = place[start[:-1]] if start else -1
+    return bases, parents, ids
 
 
 @dataclass(frozen=True)
@@ -60,9 +94,9 @@ class Pieces:
 
     text: list[bytes]
     byte_ids: np.ndarray
-    hashes: np.ndarray
+    base: np.ndarray
+    parent: np.ndarray
     ids: np.ndarray
-    slots: list[np.ndarray]
     weights: np.ndarray
     longest: int
 
@@ -77,7 +111,7 @@ class Pieces:
 
         model = sentencepiece.SentencePieceProcessor(model_file=model_file)
         text, weights, byte_ids = [], np.full(model.vocab_size(), -np.inf), np.zeros(256, np.int64)
-        index: dict[int, int] = {}
+        index: dict[bytes, int] = {}
         for i in range(model.vocab_size()):
             piece = b""
             if model.is_byte(i):
@@ -87,28 +121,14 @@ class Pieces:
                 piece = model.id_to_piece(i).replace("▁", " ").encode()
                 if re.search(rb"[^ ] ", piece):
                     raise ValueError(f"piece {i} crosses the end of a word")
-                weights[i] = -np.log(1 - model.get_score(i))
-                h = 0
-                for k, byte in enumerate(piece):
-                    h = ((h ^ (byte + 1)) * int(_STEP) + 977) % 2**64
-                    whole = k == len(piece) - 1
-                    index[h] = i if whole else index.get(h, -1)
+                weights[i], index[piece] = -np.log(1 - model.get_score(i)), i
             text.append(piece)
-        hashes = np.array(sorted(index), np.uint64)
-        ids = np.array([index[int(h)] for h in hashes], np.int64)
-        slots, left = [], np.arange(len(hashes))
-        while len(left):  # what shares a slot goes to the next table
-            table = np.full(1 << 20, -1, np.int32)
-            slot = _slot(hashes[left], len(slots))
-            table[slot] = left
-            slots.append(table)
-            left = left[table[slot] != left]
-        return cls(text, byte_ids, hashes, ids, slots, weights, max(map(len, text)))
+        return cls(text, byte_ids, *_trie(index), weights, max(map(len, text)))
 
     def without_index(self) -> Pieces:
         """The same pieces for decoding only, which needs a small part of the memory."""
         none = np.zeros(0, np.int64)
-        return replace(self, byte_ids=none, hashes=none, ids=none, slots=[], weights=none)
+        return replace(self, byte_ids=none, base=none, parent=none, ids=none, weights=none)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The texts that lists of pieces spell, each without the blank put before it."""
@@ -132,49 +152,20 @@ class Pieces:
         length = np.array([len(t) for t in self.text])
         return np.frombuffer(b"".join(self.text), np.uint8), np.cumsum(length) - length, length
 
-    @cached_property
-    def _short(self) -> tuple[np.ndarray, np.ndarray]:
-        """Where each byte, and each two bytes, stand in the index; -1 if no piece begins so."""
-        byte = np.arange(1, 257, dtype=np.uint64)
-        one = byte * _STEP + np.uint64(977)
-        two = (one[:, None] ^ byte) * _STEP + np.uint64(977)
-        return self._find(one), self._find(two.ravel())
-
-    def _find(self, h: np.ndarray) -> np.ndarray:
-        """Where each hash stands in the index; -1 if it is no beginning of a piece."""
-        found = self.slots[0].take(_slot(h, 0))
-        missed = np.flatnonzero(self.hashes.take(found, mode="wrap") != h)
-        for number, table in enumerate(self.slots[1:], 1):
-            taken = missed[found[missed] >= 0]
-            found[taken] = table[_slot(h[taken], number)]
-            missed = missed[self.hashes[found[missed]] != h[missed]]
-        found[missed] = -1
-        return found
-
     def edges(self, data: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All places where a piece fits: first byte, length and id; ``stop`` ends each byte's word."""
-        active, h = np.arange(len(data)), None
-        room, value = stop - active, data.astype(np.uint64) + np.uint64(1)
+        active, place = np.arange(len(data)), np.zeros(len(data), np.int32)
+        room = stop - active
         found, whole = [], np.zeros(len(data), bool)
         lead = np.select([data < 0x80, data >= 0xF0, data >= 0xE0, data >= 0xC0], [1, 4, 3, 2], 0)
         for length in range(1, self.longest + 1):
-            if length == 1:
-                place = self._short[0].take(data)
-            elif length == 2:
-                fits = np.flatnonzero(room.take(active) >= 2)
-                active = active.take(fits)
-                place = self._short[1].take(data.take(active).astype(np.int64) << 8 | data.take(active + 1))
-                h = ((value.take(active) * _STEP + np.uint64(977)) ^ value.take(active + 1)) * _STEP + np.uint64(977)
-            else:
-                fits = np.flatnonzero(room.take(active) >= length)
-                active = active.take(fits)
-                h = (h.take(fits) ^ value.take(active + (length - 1))) * _STEP + np.uint64(977)
-                place = self._find(h)
-            known = np.flatnonzero(place >= 0)
+            fits = np.flatnonzero(room.take(active) >= length)
+            active, before = active.take(fits), place.take(fits)
+            place = self.base.take(before) + data.take(active + (length - 1))
+            known = np.flatnonzero(self.parent.take(place) == before)
             if not len(known):
                 break
             active, place = active.take(known), place.take(known)
-            h = h.take(known) if length > 1 else h
             ids = self.ids.take(place)
             ends = np.flatnonzero(ids >= 0)
             at, ids = active.take(ends), ids.take(ends)
@@ -187,7 +178,27 @@ class Pieces:
         return tuple(np.concatenate(x) for x in zip(*found))
 
 
-def split_words(texts: list[bytes]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+@dataclass(frozen=True)
+class Words:
+    """Words laid end to end: all their bytes, and the length of each."""
+
+    data: np.ndarray
+    lengths: np.ndarray
+
+    @classmethod
+    def of(cls, words: Iterable[bytes]) -> Words:
+        words = list(words)
+        return cls(np.frombuffer(b"".join(words), np.uint8), np.array([len(w) for w in words], np.int64))
+
+    def __len__(self) -> int:
+        return len(self.lengths)
+
+    def __iter__(self) -> Iterator[bytes]:
+        ends = np.cumsum(self.lengths)
+        return (self.data[a:b].tobytes() for a, b in zip(ends - self.lengths, ends))
+
+
+def split_words(texts: list[bytes]) -> tuple[Words, np.ndarray, np.ndarray]:
     """The distinct words of texts, each word's number among them, and the bounds between texts.
 
     A word here has the blanks before it; the words of a text make up all of it.
@@ -200,22 +211,23 @@ def split_words(texts: list[bytes]) -> tuple[list[bytes], np.ndarray, np.ndarray
     first[offsets[:-1][offsets[:-1] < len(data)]] = True
     starts = np.flatnonzero(first)
     if not len(starts):
-        return [], np.zeros(0, np.int64), np.zeros(len(offsets), np.int64)
+        return Words.of([]), np.zeros(0, np.int64), np.zeros(len(offsets), np.int64)
     lengths = np.diff(np.append(starts, len(data)))
     place = np.arange(len(data)) - np.repeat(starts, lengths)
     values = (data.astype(np.uint64) + np.uint64(1)) * random_odd(1 << max(10, int(lengths.max()).bit_length()))[place]
     _, example, words = np.unique(mix(np.add.reduceat(values, starts)), return_index=True, return_inverse=True)
-    whole = data.tobytes()
-    distinct = [whole[a:b] for a, b in zip(starts[example].tolist(), (starts + lengths)[example].tolist())]
-    return distinct, words, np.searchsorted(starts, offsets)
+    begins, lengths = starts[example], lengths[example]
+    ends = np.cumsum(lengths)
+    distinct = data.take(np.arange(ends[-1]) + np.repeat(begins - ends + lengths, lengths))
+    return Words(distinct, lengths), words, np.searchsorted(starts, offsets)
 
 
 class Lattices:
     """The lattices of many different words, laid end to end, ready to be sampled."""
 
-    def __init__(self, pieces: Pieces, words: list[bytes]):
-        data = np.frombuffer(b"".join(words), np.uint8)
-        lengths = np.fromiter(map(len, words), np.int64, len(words))
+    def __init__(self, pieces: Pieces, words: Words | list[bytes]):
+        words = words if isinstance(words, Words) else Words.of(words)
+        data, lengths = words.data, words.lengths
         self.stop = np.cumsum(lengths)
         self.start = self.stop - lengths
         begin, length, ids = pieces.edges(data, np.repeat(self.stop, lengths))
@@ -249,14 +261,10 @@ class Lattices:
         # The chances of the edges before each one that end at the same node.
         before = np.cumsum(value) - value
         self.before = before - before[new][group]
-        self.ends = np.append(new[1:], len(target)) - 1
-        self.group = np.zeros(len(total), np.int64)
-        self.group[target[new]] = np.arange(len(new))
-
-    def incoming(self, node: int) -> slice:
-        """The edges that end at a node."""
-        group = self.group[node]
-        return slice(0 if group == 0 else self.ends[group - 1] + 1, self.ends[group] + 1)
+        # The edges that end at a node are ``choices`` in a row, and ``edge`` is the last of them.
+        self.edge, self.choices = np.zeros(len(total), np.int64), np.zeros(len(total), np.int64)
+        self.edge[target[new]] = np.append(new[1:], len(target)) - 1
+        self.choices[target[new]] = np.diff(np.append(new, len(target)))
 
     def sample(self, words: np.ndarray, key: np.ndarray) -> Way:
         """Cut each of ``words`` once, from its end to its start; ``key`` seeds each word."""
@@ -264,7 +272,7 @@ class Lattices:
         active, found = np.arange(len(words)), []
         while len(active):
             at = node.take(active)
-            edge, chosen = self.ends.take(self.group.take(at)), _uniform(key.take(active), step)
+            edge, chosen = self.edge.take(at), _uniform(key.take(active), step)
             late = np.flatnonzero(self.before.take(edge) >= chosen)
             while len(late):  # long pieces come last and are likeliest
                 edge[late] -= 1
@@ -278,7 +286,8 @@ class Lattices:
         bounds = np.concatenate([[0], np.cumsum(counts)])
         edges, nodes = np.zeros(bounds[-1], np.int64), np.zeros(bounds[-1], np.int64)
         for step, (active, edge, at) in enumerate(found):
-            edges[bounds[active + 1] - 1 - step], nodes[bounds[active + 1] - 1 - step] = edge, at
+            place = bounds.take(active + 1) - (1 + step)
+            edges[place], nodes[place] = edge, at
         return Way(edges, nodes, np.repeat(np.arange(len(words)), counts))
 
 
@@ -290,35 +299,92 @@ class Way:
     nodes: np.ndarray
     words: np.ndarray
 
-    def part(self, start: int, stop: int, first_word: int = 0) -> Way:
-        return Way(self.edges[start:stop], self.nodes[start:stop], self.words[start:stop] - first_word)
+    def part(self, start: int, stop: int) -> Way:
+        return Way(self.edges[start:stop], self.nodes[start:stop], self.words[start:stop])
 
 
-def _top(log_mass: np.ndarray, below: float, uniform: np.ndarray) -> np.ndarray:
+def _top(log_mass: np.ndarray, below: np.ndarray, uniform: np.ndarray) -> np.ndarray:
     """The best value of sets with this total log chance, given that it lies below a value."""
     return -np.logaddexp(-below, -(log_mass - np.log(-np.log(uniform))))
 
 
-def _branch(lattices: Lattices, way: Way, at: int, taken: list[int], draw: Way, key: np.ndarray, number: int) -> Way:
+class _Search:
+    """The search for the different ways of one text: those found, and the sets of all others.
+
+    The newest way, ``ways[-1]``, was branched off at the place ``at`` from the
+    ``origin``, a way's number and a place in it.  The first way has no such place.
+    """
+
+    def __init__(self, draws: list[Way], best: float):
+        self.draws, self.best = draws, best
+        self.ways: list[Way] = [draws[0]]
+        self.at, self.origin = len(draws[0].edges), (-1, -1)
+        self.chances: list[float] = []
+        self.sets: list[tuple[int, np.ndarray]] = []
+        self.tops: list[float] = []
+        self.taken: dict[tuple[int, int], list[int]] = {}
+
+    def measure(self, lattices: Lattices) -> None:
+        """Sum up the newest way from its end, and find what its branching place leaves."""
+        way = self.ways[-1]
+        self.log = lattices.log_chance.take(way.edges)
+        self.after = np.zeros(len(self.log) + 1)
+        np.cumsum(self.log[::-1], out=self.after[-2::-1])
+        self.chances.append(float(self.after[0]))
+        if len(self.ways) > 1:
+            number, place = self.origin
+            gone = self.taken.get(self.origin, [int(self.ways[number].edges[place])])
+            gone = self.taken[len(self.ways) - 1, self.at] = [*gone, int(way.edges[self.at])]
+            self.left = sum(_left(lattices, int(way.nodes[self.at]), gone)[1])
+
+    def branch(self, lattices: Lattices, seed: np.ndarray) -> bool:
+        """Take the best way out of the set that holds it; false if no more ways are wanted or left."""
+        parent = max(range(len(self.tops)), key=self.tops.__getitem__)
+        self.best, number = self.tops[parent], len(self.ways)
+        if number == len(self.draws) or self.best == -np.inf:
+            return False
+        low, values = self.sets[parent]
+        at = low + int(values.argmax())
+        values[at - low], self.origin = -np.inf, (parent, at)
+        self.tops[parent] = float(values.max())
+        old = self.ways[parent]
+        gone = self.taken.get(self.origin, [int(old.edges[at])])
+        self.ways.append(_branch(lattices, old, at, gone, self.draws[number], seed, number))
+        self.at = at + len(self.ways[-1].edges) - len(old.edges)
+        return True
+
+    def results(self) -> list[tuple[np.ndarray, float, float]]:
+        found = []  # ``best`` is now the highest value that was not drawn.
+        for way, chance in zip(self.ways, self.chances):
+            above = chance - self.best
+            found.append((way.edges, chance, above if above < -30 else math.log(-math.expm1(-math.exp(min(above, 5.0))))))
+        return found
+
+
+def _left(lattices: Lattices, node: int, taken: list[int]) -> tuple[int, list[float]]:
+    """The first edge that ends at a node, and the chances of all of them; those ``taken`` have none."""
+    stop = int(lattices.edge[node]) + 1
+    start = stop - int(lattices.choices[node])
+    chances = lattices.chance[start:stop].tolist()
+    for edge in taken:
+        chances[edge - start] = 0.0
+    return start, chances
+
+
+def _branch(lattices: Lattices, way: Way, at: int, taken: list[int], draw: Way, seed: np.ndarray, number: int) -> Way:
     """A way that keeps all pieces after ``at`` and has an edge there that is not ``taken``."""
-    node, start = int(way.nodes[at]), None
-    edges, nodes, step = [], [], 0
-    word = int(way.words[at])
-    before = int(way.nodes[at]) - 1
-    first = int(lattices.first[np.searchsorted(lattices.first, before, "right") - 1])
-    chosen = _uniform(_seed(key, 1000 + number), np.arange(node - first))
-    while node > first:
-        here = lattices.incoming(node)
-        chance = lattices.chance[here].copy()
-        if start is None:
-            chance[np.array(taken) - here.start] = 0
-        running = np.cumsum(chance)
-        start = here.start + int(np.searchsorted(running, running[-1] * chosen[step]))
-        edges.append(start)
+    node, word = int(way.nodes[at]), int(way.words[at])
+    first = int(lattices.first[lattices.first.searchsorted(node - 1, "right") - 1])
+    edges, nodes = [], []
+    for chosen in _uniform(_seed(seed, 1000 + number), np.arange(node - first)).tolist():
+        start, chances = _left(lattices, node, [] if edges else taken)
+        running = list(accumulate(chances))
+        edges.append(start + bisect_left(running, running[-1] * chosen))
         nodes.append(node)
-        node -= int(lattices.length[start])
-        step += 1
-    kept = int(np.searchsorted(draw.words, word))
+        node -= int(lattices.length[edges[-1]])
+        if node == first:
+            break
+    kept = int(draw.words.searchsorted(word))
     return Way(
         np.concatenate([draw.edges[:kept], edges[::-1], way.edges[at + 1:]]),
         np.concatenate([draw.nodes[:kept], nodes[::-1], way.nodes[at + 1:]]),
@@ -326,20 +392,48 @@ def _branch(lattices: Lattices, way: Way, at: int, taken: list[int], draw: Way,
     )
 
 
-def _best_of_sets(lattices, way, log, after, low, at, taken, below, seed) -> np.ndarray:
-    """The best value of each set of ways that keep all pieces after a place and differ there.
+def _value_sets(lattices: Lattices, searches: list[_Search], seeds: np.ndarray, reach: float) -> list[bool]:
+    """Draw the best value of each set of ways that keep all of a newest way after a place and differ there.
 
-    Places run from ``low`` to ``at``.  At ``at`` itself, edges that are ``taken``
-    are out; a way that was not branched off (``taken`` is None) has no set there.
+    Only sets within ``reach`` of the likeliest are looked at.  Tells for each
+    search whether one of the others might still hold the best way.
     """
-    group = lattices.group[way.nodes[low:at]]
-    choices = lattices.ends[group] - np.where(group > 0, lattices.ends[group - 1], -1)
-    mass = after[low + 1:at + 1] + np.where(choices > 1, np.log(np.maximum(-np.expm1(log[low:at]), 1e-18)), -np.inf)
-    if taken is not None:
-        here = lattices.incoming(int(way.nodes[at]))
-        left = np.delete(lattices.chance[here], np.array(taken) - here.start).sum()
-        mass = np.append(mass, after[at + 1] + np.log(left))
-    return _top(mass, below, _uniform(seed, np.arange(low, low + len(mass))))
+    branched = len(searches[0].ways) > 1
+    lows = [int(s.after[1:s.at + 1].searchsorted(s.after[s.at] - reach)) for s in searches]
+    spans = [(s, low, s.at + branched) for s, low in zip(searches, lows)]
+    sizes = np.array([stop - low for _, low, stop in spans])
+    ends = np.cumsum(sizes)
+    log = np.concatenate([s.log[low:stop] for s, low, stop in spans])
+    choices = lattices.choices.take(np.concatenate([s.ways[-1].nodes[low:stop] for s, low, stop in spans]))
+    others = np.where(choices > 1, np.log(np.maximum(-np.expm1(log), 1e-18)), -np.inf)
+    if branched:  # the set that the newest way was taken from lacks all ways taken from it before
+        others[ends - 1] = np.log([s.left for s in searches])
+    mass = np.concatenate([s.after[low + 1:stop + 1] for s, low, stop in spans]) + others
+    place = np.arange(ends[-1]) + np.repeat(np.array(lows) - ends + sizes, sizes)
+    values = _top(mass, np.repeat([s.best for s in searches], sizes), _uniform(np.repeat(seeds, sizes), place))
+    tops = np.maximum.reduceat(values, ends - sizes).tolist()
+    for s, low, top, size, end in zip(searches, lows, tops, sizes.tolist(), ends.tolist()):
+        number = len(s.ways) - 1
+        s.sets[number:], s.tops[number:] = [(low, values[end - size:end])], [top]
+    return [low > 0 and top <= s.after[s.at] - reach / 2 for s, low, top in zip(searches, lows, tops)]
+
+
+def distinct_samples_of_texts(
+    lattices: Lattices, keys: np.ndarray, draws: list[list[Way]]
+) -> list[list[tuple[np.ndarray, float, float]]]:
+    """What :func:`distinct_samples` finds for each of several texts, searched side by side."""
+    searches = [_Search(d, best) for d, best in zip(draws, (-np.log(-np.log(_uniform(keys, 1)))).tolist())]
+    active, number = list(range(len(searches))), 0
+    with np.errstate(divide="ignore", over="ignore"):
+        while active:
+            for i in active:
+                searches[i].measure(lattices)
+            seeds, wanted, reach = _seed(keys, 2 + number), active, 60.0
+            while wanted:
+                more = _value_sets(lattices, [searches[i] for i in wanted], seeds[wanted], reach)
+                wanted, reach = [i for i, m in zip(wanted, more) if m], reach * 8
+            active, number = [i for i in active if searches[i].branch(lattices, keys[i:i + 1])], number + 1
+    return [s.results() for s in searches]
 
 
 def distinct_samples(lattices: Lattices, key: int, draws: list[Way]) -> list[tuple[np.ndarray, float, float]]:
@@ -350,45 +444,7 @@ def distinct_samples(lattices: Lattices, key: int, draws: list[Way]) -> list[tup
     log inclusion chance.  Fewer come back only if there are no more.  Sets with
     a share of less than e^-30 cannot win and are looked at only if no others are left.
     """
-    seed = np.array([key], np.uint64)
-    best = float(-np.log(-np.log(_uniform(seed, 1)[0])))
-    ways: list[Way] = []
-    chances, sets, taken = [], [], {}
-    way, at, origin = draws[0], len(draws[0].edges), (-1, -1)
-    with np.errstate(divide="ignore", over="ignore"):
-        while True:
-            number = len(ways)
-            log = lattices.log_chance[way.edges]
-            after = np.append(np.cumsum(log[::-1])[::-1], 0.0)
-            ways.append(way)
-            chances.append(float(after[0]))
-            if number:
-                taken[number, at] = [*taken.get(origin, [int(ways[origin[0]].edges[origin[1]])]), int(way.edges[at])]
-            reach = 60.0
-            while True:
-                low = int(np.searchsorted(after[1:at + 1], after[at] - reach))
-                values = _best_of_sets(lattices, way, log, after, low, at, taken.get((number, at)), best, _seed(seed, 2 + number))
-                if low == 0 or values.max(initial=-np.inf) > after[at] - reach / 2:
-                    break
-                reach *= 8
-            sets.append((low, values))
-            tops = [float(v.max(initial=-np.inf)) for _, v in sets]
-            parent = int(np.argmax(tops))
-            best = tops[parent]
-            if len(ways) == len(draws) or best == -np.inf:
-                break
-            low, values = sets[parent]
-            at = low + int(np.argmax(values))
-            values[at - low], origin = -np.inf, (parent, at)
-            gone = taken.get(origin, [int(ways[parent].edges[at])])
-            way, old = _branch(lattices, ways[parent], at, gone, draws[len(ways)], seed, len(ways)), len(ways[parent].edges)
-            at += len(way.edges) - old
-    # ``best`` is now the highest value that was not drawn.
-    found = []
-    for way, chance in zip(ways, chances):
-        above = chance - best
-        found.append((way.edges, chance, above if above < -30 else float(np.log(-np.expm1(-np.exp(min(above, 5.0)))))))
-    return found
+    return distinct_samples_of_texts(lattices, np.array([key], np.uint64), [draws])[0]
 
 
 def _encode(pieces: Pieces, count: int):
@@ -414,18 +470,19 @@ def _encode(pieces: Pieces, count: int):
                 kept = [c.slice(start, stop - start) for c in batch.columns[:-2]]
                 yield pa.record_batch([*kept, samples], names=[*batch.schema.names[:-2], "samples"])
 
-    def _samples(distinct: list[bytes], words: np.ndarray, bounds: np.ndarray, keys: np.ndarray) -> pa.Array:
+    def _samples(distinct: Words, words: np.ndarray, bounds: np.ndarray, keys: np.ndarray) -> pa.Array:
         found: list[list] = [[] for _ in keys]
         ids = np.zeros(0, np.int32)
-        if distinct:
+        if len(distinct):
             lattices = Lattices(pieces, distinct)
             text = np.repeat(np.arange(len(keys)), np.diff(bounds))
             own = _seed(keys[text], np.arange(len(words)) - bounds[text])
             draws = [lattices.sample(words, _seed(own, n)) for n in range(count)]
             cuts = [np.searchsorted(d.words, bounds) for d in draws]
-            for i in np.flatnonzero(np.diff(bounds)):
-                own = [d.part(c[i], c[i + 1], bounds[i]) for d, c in zip(draws, cuts)]
-                found[i] = distinct_samples(lattices, int(keys[i]), own)
+            some = np.flatnonzero(np.diff(bounds))
+            parts = [[d.part(c[i], c[i + 1]) for d, c in zip(draws, cuts)] for i in some]
+            for i, ways in zip(some, distinct_samples_of_texts(lattices, keys[some], parts)):
+                found[i] = ways
             ids = lattices.ids[np.concatenate([edges for f in found for edges, _, _ in f])].astype(np.int32)
         flat = [s for f in found for s in f]
         offsets = np.concatenate([[0], np.cumsum([len(edges) for edges, _, _ in flat])]).astype(np.int32)

@@ -45,6 +45,28 @@ def test_lattices_are_built_for_few_texts_at_a_time(monkeypatch):
     assert [len(s) for s in found.column("samples").to_pylist()] == [2] * 150 + [0] * 2
 
 
+def test_texts_are_searched_side_by_side(monkeypatch):
+    rounds, top = [], piece_sampling._top
+    monkeypatch.setattr(piece_sampling, "_top", lambda *args: rounds.append(1) or top(*args))
+    texts = [" ".join(f"w{i}x{n}" for n in range(i % 7 + 2)).encode() for i in range(200)] + [b"a", b"z" * 3000]
+    batch = pa.record_batch({"doc_id": range(202), "_text": texts, "_key": range(202)})
+    encode = piece_sampling._encode(Pieces.load(MODEL), 3)
+    together = pa.Table.from_batches(encode(iter([batch]))).column("samples").to_pylist()
+    assert len(rounds) <= 10  # about one for each sample, not for each sample of each text
+    alone = pa.Table.from_batches(encode(batch.slice(i, 1) for i in range(202))).column("samples").to_pylist()
+    assert together == alone and [len(s) for s in together] == [3] * 200 + [2, 3]
+
+
+def test_every_place_where_a_piece_fits_is_found():
+    pieces = Pieces.load(MODEL)
+    ids = {t: i for i, t in enumerate(pieces.text) if t and i not in pieces.byte_ids}
+    word = " internationalisation<déçà漢字>\n\tzz".encode()
+    begin, length, found = pieces.edges(np.frombuffer(word, np.uint8), np.full(len(word), len(word)))
+    fits = {(a, b - a, ids[word[a:b]]) for a in range(len(word)) for b in range(a + 1, len(word) + 1) if word[a:b] in ids}
+    got = set(zip(begin.tolist(), length.tolist(), found.tolist()))
+    assert fits == {e for e in got if e[2] not in pieces.byte_ids} and len(got) == len(begin)
+
+
 def test_texts_without_pieces_keep_a_row(spark, tmp_path):
     texts = spark.createDataFrame([(1, "the cat sat"), (2, ""), (3, None)], "doc_id long, text string")
     texts.write.parquet(str(tmp_path / "documents.parquet"))
